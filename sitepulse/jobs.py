@@ -376,3 +376,14 @@ def processed_ledger(spark, tables_dir):
 
 def sample_quality_report(spark, tables_dir):
     return intake.sample_quality_report(_t(spark, tables_dir, "samples"))
+
+
+# ---- SQL surface -----------------------------------------------------------------------
+
+
+def sql_uptime_functions(spark, tables_dir):
+    """Register the uptime table functions and call the streak function with its default."""
+    from sitepulse.plans.sql_functions import register_uptime_functions
+
+    register_uptime_functions(spark, _t(spark, tables_dir, "readings"))
+    return spark.sql("SELECT * FROM compute_uptime_series()")

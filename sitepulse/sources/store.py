@@ -9,6 +9,7 @@ and scanned.
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,10 @@ def store_root(spark: SparkSession) -> str:
     root = spark.conf.get(STORE_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session may keep its tables in a scratch folder of its own.
+        root = tempfile.mkdtemp(prefix="sitepulse-")
+        spark.conf.set(STORE_CONF, root)
     if not root:
         raise RuntimeError(
             f"no shared folder to write to: set {STORE_CONF} or spark.checkpoint.dir"
