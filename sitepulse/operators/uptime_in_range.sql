@@ -1,0 +1,27 @@
+-- Credited seconds per device in grid form over the whole table's range: the first slot
+-- earns 60 s when present (non-NULL temperature), a later slot its gap when present at
+-- both slots and the gap is under an hour; share of the observed span, 2 decimals.
+WITH rows AS (SELECT * FROM readings),
+slots AS (
+  SELECT datetime, row_number() OVER (ORDER BY datetime) AS rn
+  FROM (SELECT DISTINCT datetime FROM rows)),
+devices AS (SELECT DISTINCT du_id FROM readings),
+g AS (
+  SELECT s.datetime, s.rn, d.du_id, r.du_id IS NOT NULL AS present
+  FROM slots s CROSS JOIN devices d
+  LEFT JOIN rows r ON r.datetime = s.datetime AND r.du_id = d.du_id AND r.temperature IS NOT NULL),
+g2 AS (
+  SELECT *, lag(present) OVER w AS prev_present, lag(datetime) OVER w AS prev_dt
+  FROM g WINDOW w AS (PARTITION BY du_id ORDER BY datetime)),
+earned AS (
+  SELECT du_id,
+         CASE WHEN rn = 1 THEN (CASE WHEN present THEN 60000000 ELSE 0 END)
+              WHEN present AND prev_present AND epoch_us(datetime) - epoch_us(prev_dt) < 3600000000
+              THEN epoch_us(datetime) - epoch_us(prev_dt) ELSE 0 END AS us
+  FROM g2),
+span AS (SELECT (epoch_us(max(datetime)) - epoch_us(min(datetime))) + 60000000 AS span_us FROM rows),
+tot AS (SELECT du_id, sum(us) AS us FROM earned GROUP BY du_id)
+SELECT d.du_id AS du,
+       CAST(CAST(coalesce(t.us, 0) AS DECIMAL(20,0)) / 1000000 AS DECIMAL(20,6)) AS uptime_seconds,
+       CAST(round(CAST(coalesce(t.us, 0) AS DECIMAL(38,0)) * 100 / CAST(sp.span_us AS DECIMAL(38,0)), 2) AS DECIMAL(20,2)) AS uptime_percentage
+FROM devices d CROSS JOIN span sp LEFT JOIN tot t ON t.du_id = d.du_id
