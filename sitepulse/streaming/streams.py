@@ -237,8 +237,8 @@ class ReadingsRollup:
     """Upserts each micro-batch of decoded samples into a day-partitioned readings table.
 
     Folders under ``folder``: ``readings`` (the table), ``samples`` (every sample
-    received, by UTC day), ``base`` (the stored row of each key as it was before the
-    stream first touched it). For the (minute, device) keys of a batch, the rollup is
+    received, by UTC day), ``base`` (for each key the stream touched, the stored row as
+    it was before, or a mark that there was none). For the (minute, device) keys of a batch, the rollup is
     recomputed from all samples of those keys and merged into the base rows, so a
     key's row never counts a sample twice, whatever batch carried it or how late."""
 
@@ -265,13 +265,18 @@ class ReadingsRollup:
         )
         rollup = rollup_readings(samples.select("ts", "du_id", "temperature", "voltage", "file_name"))
         stored = loads._stored_days(spark, self.readings, days).select(*READINGS_COLUMNS)
+        # Keys touched for the first time: remember their stored row, or that they had
+        # none, so rows this stream wrote are never taken for original ones.
         base = _read_or_none(spark, self.base)
-        known = base.select(*KEY) if base is not None else None
-        untouched = stored.join(keys.select(*KEY), KEY, "left_semi")
-        if known is not None:
-            untouched = untouched.join(known, KEY, "left_anti")
-        loads._stage(untouched, f"{staging}/new_base").write.mode("append").parquet(self.base)
-        base_rows = spark.read.parquet(self.base).join(keys.select(*KEY), KEY, "left_semi")
+        first_touch = keys.select(*KEY)
+        if base is not None:
+            first_touch = first_touch.join(base.select(*KEY), KEY, "left_anti")
+        originals = stored.withColumn("_stored", F.lit(True))
+        new_base = first_touch.join(originals, KEY, "left").withColumn("_stored", F.coalesce("_stored", F.lit(False)))
+        loads._stage(new_base, f"{staging}/new_base").write.mode("append").parquet(self.base)
+        base_rows = (
+            spark.read.parquet(self.base).filter("_stored").join(keys.select(*KEY), KEY, "left_semi")
+        )
         merged = loads._stage(merge_readings(base_rows.select(*READINGS_COLUMNS), rollup), f"{staging}/merged")
         rest = stored.join(keys.select(*KEY), KEY, "left_anti")
         new_days = loads._stage(rest.unionByName(merged.select(*READINGS_COLUMNS)), f"{staging}/days")
