@@ -21,7 +21,6 @@ from sitepulse.functions.timefn import (
     bucket_start,
     round_half_away,
     to_micros,
-    ts_lit,
     width_for,
 )
 from sitepulse.operators.ranges import grid, resolve_range, small, time_range
@@ -57,13 +56,15 @@ def metric_series(
         (t >= F.timestamp_micros(F.lit(lo_us))) & (t < F.timestamp_micros(F.lit(hi_us)))
     )
     per_bucket = scanned.groupBy(bucket_start("datetime", w).alias("time"), "du_id").agg(
-        F.avg(metric).alias("_mean"),
-        F.max(((t >= ts_lit(start)) & (t <= ts_lit(end))).cast("int")).alias("_in_range"),
+        F.avg(metric).alias("_mean")
     )
-    buckets = per_bucket.filter("_in_range = 1").select("time").distinct()
+    # Buckets holding an in-range row: a one-column pass whose partial aggregation keeps
+    # at most one row per bucket and task.
+    in_range = time_range(readings, start, end, "closed")
+    buckets = in_range.select(bucket_start("datetime", w).alias("time")).distinct()
     devices = antennas.select(F.col("du_id").cast("bigint")).distinct()
     cells = grid(buckets, devices)
-    out = cells.join(per_bucket.select("time", "du_id", "_mean"), ["time", "du_id"], "left")
+    out = cells.join(per_bucket, ["time", "du_id"], "left")
     return out.select("time", "du_id", round_half_away("_mean").alias(metric))
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from sitepulse.functions.ordered import with_neighbours, with_running_max
 from sitepulse.functions.timefn import HOUR_US, seconds_between, ts_lit, utc
 from sitepulse.operators.ranges import LOOKBACK, grid, resolve_range, time_range
+from sitepulse.sources.store import materialize
 from sitepulse.sources.tables import READINGS_COLUMNS, from_epoch_us
 
 # Default start of the streak function.
@@ -83,24 +84,28 @@ def observation_span(readings: DataFrame, start=None, end=None) -> DataFrame:
     return agg.select(duration.cast(DEC).alias("duration"), "min_time", "max_time")
 
 
+def slot_sequence(rows: DataFrame) -> DataFrame:
+    """Distinct slot times of ``rows`` with the previous slot, written once because the
+    grid and the run computation both read it (one row per slot, far fewer than rows)."""
+    return materialize(with_neighbours(_slots(rows), [], "datetime", prev_col="prev_slot"))
+
+
 def run_uptime(rows: DataFrame, slots: DataFrame) -> DataFrame:
     """Seconds since each row's unbroken run began.
 
-    ``rows`` holds (datetime, du_id) of present device rows, ``slots`` the distinct
-    slot times. A row continues the run when the device's previous row is at the
+    ``rows`` holds (datetime, du_id) of present device rows, ``slots`` the output of
+    ``slot_sequence``. A row continues the run when the device's previous row is at the
     fleet's previous slot; the first slot always starts a run. Adds ``run_start`` and
-    ``uptime`` (decimal seconds)."""
-    slot_prev = with_neighbours(slots, [], "datetime", prev_col="prev_slot")
+    ``uptime`` (decimal seconds). The rows with their break marks are written once
+    before the running maximum, which reads them twice (rows and day summary)."""
     dev = with_neighbours(rows, ["du_id"], "datetime", prev_col="prev_row")
-    dev = dev.join(slot_prev, "datetime", "inner")
+    dev = dev.join(slots, "datetime", "inner")
     breaks = F.col("prev_slot").isNull() | F.col("prev_row").isNull() | (
         F.col("prev_row") != F.col("prev_slot")
     )
-    dev = dev.withColumn("_break_at", F.when(breaks, F.col("datetime")))
+    dev = materialize(dev.select("datetime", "du_id", F.when(breaks, F.col("datetime")).alias("_break_at")))
     dev = with_running_max(dev, ["du_id"], "datetime", "_break_at", "run_start")
-    return dev.withColumn("uptime", seconds_between("datetime", "run_start")).drop(
-        "_break_at", "prev_row"
-    )
+    return dev.withColumn("uptime", seconds_between("datetime", "run_start")).drop("_break_at")
 
 
 def uptime_streaks(readings: DataFrame, start=STREAK_START) -> DataFrame:
@@ -108,9 +113,9 @@ def uptime_streaks(readings: DataFrame, start=STREAK_START) -> DataFrame:
     grid. Slots are strictly after start - 15 minutes; devices come from the whole
     table; absent cells are 0."""
     rows = time_range(readings, start, bounds="lookback").select("datetime", "du_id")
-    slots = _slots(rows)
+    slots = slot_sequence(rows)
     runs = run_uptime(rows, slots).select("datetime", "du_id", "uptime")
-    cells = grid(slots, _devices(readings))
+    cells = grid(slots.select("datetime"), _devices(readings))
     out = cells.join(runs, ["datetime", "du_id"], "left")
     return out.select(
         F.col("datetime").alias("dt"),
@@ -122,7 +127,7 @@ def uptime_streaks(readings: DataFrame, start=STREAK_START) -> DataFrame:
 def present_streaks(readings: DataFrame, start=STREAK_START) -> DataFrame:
     """The present cells of ``uptime_streaks`` only, keyed like readings."""
     rows = time_range(readings, start, bounds="lookback").select("datetime", "du_id")
-    return run_uptime(rows, _slots(rows)).select("datetime", "du_id", "uptime")
+    return run_uptime(rows, slot_sequence(rows)).select("datetime", "du_id", "uptime")
 
 
 def uptime_in_range(readings: DataFrame, start=None, end=None) -> DataFrame:
@@ -181,7 +186,7 @@ def refreshed_uptime(readings: DataFrame, start) -> DataFrame:
     latest non-NULL uptime at or before ``start``. Returns (datetime, du_id, uptime)."""
     start = utc(start)
     rows = time_range(readings, start, bounds="from").select("datetime", "du_id")
-    slots = _slots(rows)
+    slots = slot_sequence(rows)
     first_slot = slots.agg(F.min("datetime").alias("_first_slot"))
     runs = run_uptime(rows, slots)
     base = uptime_baseline(readings, start).select("du_id", "base_uptime")

@@ -43,6 +43,20 @@ def store_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's reliable checkpoint folder and continue from there.
+
+    Used where one intermediate result feeds several branches of a plan, so the branches
+    read the written files instead of each recomputing it (and a lost executor recomputes
+    from the files, not from the start). The checkpoint folder is the session's; only
+    when it has none is one set under the store root."""
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        conf_dir = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        sc.setCheckpointDir(conf_dir or f"{store_root(df.sparkSession)}/checkpoints")
+    return df.checkpoint(eager=True)
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the store root for one run of a job."""
     return f"{store_root(spark)}/{name}/{uuid.uuid4().hex}"
