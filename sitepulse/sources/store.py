@@ -82,8 +82,10 @@ def write_by_day(
     in ``df``; refuses the write if a key repeats."""
     refuse_repeated_keys(df, keys, what)
     staged = with_day(df, time_col) if "day" not in df.columns else df
+    # Range partitioning on (day, time): each task writes one or two day folders, and a
+    # large day is split over several tasks instead of landing in one.
     (
-        staged.repartition("day")
+        staged.repartitionByRange("day", time_col)
         .sortWithinPartitions(time_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
