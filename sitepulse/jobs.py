@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 from sitepulse.operators import availability, health, intake, loader, ranges, series, spectra, uptime
 from sitepulse.plans import loads
 from sitepulse.sources import store
-from sitepulse.sources.tables import READINGS_COLUMNS, SPECTRA_COLUMNS, ensure_utc, read_table
+from sitepulse.sources.tables import (
+    READINGS,
+    READINGS_COLUMNS,
+    SPECTRA,
+    SPECTRA_COLUMNS,
+    ensure_utc,
+    read_table,
+)
 
 KEY = ["datetime", "du_id"]
 
@@ -158,14 +165,14 @@ def uptime_refresh(spark, tables_dir):
     """Recompute stored uptime from the first row without one and write it back."""
     folder, path = _stored_readings(spark, tables_dir, "uptime_refresh")
     loads.refresh_uptime(spark, path, f"{folder}/staging")
-    return spark.read.parquet(path).select(*READINGS_COLUMNS)
+    return store.read_stored(spark, path, READINGS).select(*READINGS_COLUMNS)
 
 
 def keyed_uptime_update(spark, tables_dir):
     """Write the streak uptimes into the stored readings of the days they cover."""
     folder, path = _stored_readings(spark, tables_dir, "keyed_uptime_update")
     loads.update_uptime_from_streaks(spark, path, f"{folder}/staging")
-    return spark.read.parquet(path).select(*READINGS_COLUMNS)
+    return store.read_stored(spark, path, READINGS).select(*READINGS_COLUMNS)
 
 
 def time_partitioned_store(spark, tables_dir):
@@ -175,9 +182,9 @@ def time_partitioned_store(spark, tables_dir):
     folder = store.new_folder(spark, "time_partitioned_store")
     store.write_by_day(readings, f"{folder}/readings", KEY, what="readings")
     if lo is None:
-        return spark.read.parquet(f"{folder}/readings")
+        return store.read_stored(spark, f"{folder}/readings", READINGS)
     span = hi - lo
-    out = store.read_range(spark, f"{folder}/readings", lo + span * 0.25, lo + span * 0.75)
+    out = store.read_range(spark, f"{folder}/readings", lo + span * 0.25, lo + span * 0.75, schema=READINGS)
     return out.select(*READINGS_COLUMNS, "day")
 
 
@@ -294,7 +301,7 @@ def environment_load(spark, tables_dir):
     """Load the decoded samples into a stored copy of readings; returns the table after."""
     folder, path = _stored_readings(spark, tables_dir, "environment_load")
     loads.load_environment(spark, path, _t(spark, tables_dir, "samples"), f"{folder}/staging")
-    return spark.read.parquet(path).select(*READINGS_COLUMNS)
+    return store.read_stored(spark, path, READINGS).select(*READINGS_COLUMNS)
 
 
 def spectra_load(spark, tables_dir):
@@ -304,7 +311,7 @@ def spectra_load(spark, tables_dir):
     store.write_by_day(_t(spark, tables_dir, "spectra"), path, KEY, what="spectra")
     _t(spark, tables_dir, "frequencies").write.parquet(f"{folder}/frequencies")
     loads.load_spectra(spark, path, f"{folder}/frequencies", _t(spark, tables_dir, "traces"), f"{folder}/staging")
-    return spark.read.parquet(path).select(*SPECTRA_COLUMNS)
+    return store.read_stored(spark, path, SPECTRA).select(*SPECTRA_COLUMNS)
 
 
 def registry_load(spark, tables_dir):

@@ -29,7 +29,9 @@ PERCENT_STEPS = [50, 80]
 DEVICE_COUNT_STEPS = [30, 60]
 
 
-def _minutes(start: dt.datetime, end: dt.datetime) -> int:
+def _minutes(start: dt.datetime | None, end: dt.datetime | None) -> int:
+    if start is None or end is None:
+        return 0
     return (to_micros(trunc_minute(end)) - to_micros(trunc_minute(start))) // MINUTE_US
 
 
@@ -79,7 +81,8 @@ def uptime_pct_minute_count(readings: DataFrame, start=None, end=None):
     """Uncapped temperature readings per minute of range, for every seen device; the
     bounds are cut to the minute first."""
     start, end = resolve_range(readings, start, end)
-    s, e = trunc_minute(start), trunc_minute(end)
+    s = trunc_minute(start) if start is not None else None
+    e = trunc_minute(end) if end is not None else None
     m1 = _minutes(start, end) + 1
     rows = time_range(readings, s, e).filter(F.col("temperature").isNotNull())
     counts = rows.groupBy("du_id").agg(F.count("*").alias("_n"))
@@ -92,7 +95,7 @@ def uptime_pct_minute_count(readings: DataFrame, start=None, end=None):
 def uptime_pct_half_open(readings: DataFrame, start=None, end=None):
     """Rows per exact minute of [start, end) for every seen device; 0 for an empty range."""
     start, end = resolve_range(readings, start, end)
-    total = (to_micros(end) - to_micros(start)) / MINUTE_US
+    total = (to_micros(end) - to_micros(start)) / MINUTE_US if start is not None else 0.0
     rows = time_range(readings, start, end, "half_open")
     counts = rows.groupBy("du_id").agg(F.count("*").alias("_n"))
     up = F.coalesce(F.col("_n"), F.lit(0)).cast("bigint")

@@ -31,16 +31,18 @@ def resolve_range(df: DataFrame, start, end, col: str = "datetime"):
 def time_range(df: DataFrame, start, end=None, bounds: str = "closed", col: str = "datetime"):
     """Keep rows by one of the bound rules: 'closed' start <= t <= end, 'half_open'
     start <= t < end, 'from' t >= start, 'lookback' t > start - 15 minutes."""
+    if bounds not in BOUND_RULES:
+        raise ValueError(f"unknown bound rule {bounds!r}; expected one of {BOUND_RULES}")
+    # A missing end leaves that side open (defaults of an empty table are missing).
     t = F.col(col)
-    if bounds == "closed":
-        return df.filter((t >= ts_lit(start)) & (t <= ts_lit(end)))
-    if bounds == "half_open":
-        return df.filter((t >= ts_lit(start)) & (t < ts_lit(end)))
-    if bounds == "from":
-        return df.filter(t >= ts_lit(start))
-    if bounds == "lookback":
-        return df.filter(t > ts_lit(utc(start) - LOOKBACK))
-    raise ValueError(f"unknown bound rule {bounds!r}; expected one of {BOUND_RULES}")
+    if start is not None:
+        if bounds == "lookback":
+            df = df.filter(t > ts_lit(utc(start) - LOOKBACK))
+        else:
+            df = df.filter(t >= ts_lit(start))
+    if end is not None and bounds in ("closed", "half_open"):
+        df = df.filter(t <= ts_lit(end) if bounds == "closed" else t < ts_lit(end))
+    return df
 
 
 def readings_time_range(readings: DataFrame, start=None, end=None, bounds: str = "closed"):

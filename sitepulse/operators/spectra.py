@@ -111,7 +111,7 @@ def spectrum_hot_cold(
     start, end = resolve_range(spectra, start, end)
     if now is None:
         lo, hi = time_bounds(spectra)
-        now = add_months(lo + (hi - lo) / 2, 1)
+        now = add_months(lo + (hi - lo) / 2, 1) if lo is not None else dt.datetime(1970, 2, 1, tzinfo=dt.timezone.utc)
     split = add_months(utc(now), -1)
     rows = explode_spectra(spectra, frequencies, start, end).filter(F.col("freq") > MIN_FREQUENCY)
     half = F.when(F.col("datetime") >= ts_lit(split), "recent").otherwise("older")

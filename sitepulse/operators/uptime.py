@@ -68,7 +68,9 @@ def uptime_baseline(readings: DataFrame, at=None) -> DataFrame:
     """As-of lookup: each device's latest non-NULL stored uptime at or before ``at``."""
     if at is None:
         _, at = resolve_range(readings, None, None)
-    rows = readings.filter((F.col("datetime") <= ts_lit(at)) & F.col("uptime").isNotNull())
+    rows = readings.filter(F.col("uptime").isNotNull())
+    if at is not None:
+        rows = rows.filter(F.col("datetime") <= ts_lit(at))
     return rows.groupBy("du_id").agg(
         F.max("datetime").alias("base_time"),
         F.max_by("uptime", "datetime").alias("base_uptime"),

@@ -25,8 +25,17 @@ from sitepulse.operators.uptime import (
     present_streaks,
     refreshed_uptime,
 )
-from sitepulse.sources.store import write_by_day
-from sitepulse.sources.tables import READINGS_COLUMNS, SPECTRA_COLUMNS
+from sitepulse.sources.store import read_stored, write_by_day
+from sitepulse.sources.tables import (
+    ANTENNAS,
+    FREQUENCIES,
+    PROCESSED_FILES,
+    READINGS,
+    READINGS_COLUMNS,
+    SPECTRA,
+    SPECTRA_COLUMNS,
+)
+from pyspark.sql import types as T
 
 KEY = ["datetime", "du_id"]
 
@@ -36,10 +45,14 @@ def _stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _stored_days(spark: SparkSession, table_path: str, days: DataFrame) -> DataFrame:
+def _schema_of(columns: list[str]):
+    return SPECTRA if columns == SPECTRA_COLUMNS else READINGS
+
+
+def _stored_days(spark: SparkSession, table_path: str, days: DataFrame, columns=READINGS_COLUMNS) -> DataFrame:
     """Stored rows of the given days; the semi join on the partition column lets
     dynamic partition pruning skip the other day folders."""
-    stored = spark.read.parquet(table_path)
+    stored = read_stored(spark, table_path, _schema_of(columns))
     return stored.join(F.broadcast(days), "day", "left_semi")
 
 
@@ -55,7 +68,7 @@ def upsert_days(
     """Merge ``incoming`` into the stored rows of its days and rewrite only those days."""
     incoming = _stage(incoming, f"{staging}/incoming")
     days = _stage(incoming.select(day_of("datetime").alias("day")).distinct(), f"{staging}/days")
-    stored = _stored_days(spark, table_path, days).select(*columns)
+    stored = _stored_days(spark, table_path, days, columns).select(*columns)
     merged = _stage(merge(stored, incoming).select(*columns), f"{staging}/merged")
     write_by_day(merged, table_path, KEY, what=what)
 
@@ -80,8 +93,8 @@ def load_spectra(
     upsert_days(
         spark, spectra_path, trace_power_spectra(traces), merge_spectra, SPECTRA_COLUMNS, staging, "spectra"
     )
-    spectra = spark.read.parquet(spectra_path)
-    axes = spark.read.parquet(frequencies_path)
+    spectra = read_stored(spark, spectra_path, SPECTRA)
+    axes = read_stored(spark, frequencies_path, FREQUENCIES, by_day=False)
     new_axes = _stage(frequency_axes(spectra, axes, rate), f"{staging}/new_axes")
     new_axes.write.mode("append").parquet(frequencies_path)
 
@@ -98,7 +111,7 @@ def rewrite_uptime(spark: SparkSession, readings_path: str, new_uptime: DataFram
 
 def refresh_uptime(spark: SparkSession, readings_path: str, staging: str, start=None) -> None:
     """Recompute stored uptime from ``start`` (default: the first row with none)."""
-    readings = spark.read.parquet(readings_path).select(*READINGS_COLUMNS)
+    readings = read_stored(spark, readings_path, READINGS).select(*READINGS_COLUMNS)
     if start is None:
         start = default_refresh_start(readings)
     if start is None:
@@ -108,7 +121,7 @@ def refresh_uptime(spark: SparkSession, readings_path: str, staging: str, start=
 
 def update_uptime_from_streaks(spark: SparkSession, readings_path: str, staging: str, start=None) -> None:
     """Overwrite stored uptime with the streak values of the present cells."""
-    readings = spark.read.parquet(readings_path).select(*READINGS_COLUMNS)
+    readings = read_stored(spark, readings_path, READINGS).select(*READINGS_COLUMNS)
     args = {} if start is None else {"start": start}
     rewrite_uptime(spark, readings_path, present_streaks(readings, **args), staging)
 
@@ -143,7 +156,7 @@ def load_registry(spark: SparkSession, antennas: DataFrame, folder: str) -> Data
     checked.filter(F.col("rule").isNotNull()).write.mode("overwrite").parquet(f"{folder}/refused")
     valid = checked.filter(F.col("rule").isNull()).drop("rule")
     valid.write.mode("overwrite").parquet(f"{folder}/antennas")
-    return spark.read.parquet(f"{folder}/antennas")
+    return read_stored(spark, f"{folder}/antennas", ANTENNAS, by_day=False)
 
 
 def import_ledger(
@@ -151,7 +164,7 @@ def import_ledger(
 ) -> DataFrame:
     """Append names of a text ledger that the ledger table lacks; returns those names.
     A second import of the same lines appends nothing."""
-    ledger = spark.read.parquet(ledger_path)
+    ledger = read_stored(spark, ledger_path, PROCESSED_FILES, by_day=False)
     names = _stage(ledger_import(ledger_lines, ledger), f"{staging}/names")
     append_to_ledger(spark, ledger_path, names, imported_at)
     return names
@@ -159,7 +172,7 @@ def import_ledger(
 
 def append_to_ledger(spark: SparkSession, ledger_path: str, names: DataFrame, recorded_at: dt.datetime) -> None:
     """Append each name once, skipping names the ledger already holds."""
-    ledger = spark.read.parquet(ledger_path)
+    ledger = read_stored(spark, ledger_path, PROCESSED_FILES, by_day=False)
     fresh = names.select("filename").distinct().join(ledger.select("filename"), "filename", "left_anti")
     stamp = F.timestamp_micros(F.lit(int(utc(recorded_at).timestamp() * 1_000_000)))
     fresh = _stage(fresh.select("filename", stamp.alias("date_record")), f"{ledger_path}_staging/{uuid.uuid4().hex}")
@@ -184,20 +197,26 @@ def record_intake(
 
 
 AUDIT_COLUMNS = ["logged_at", "path", "status", "message", "line"]
+# Stored audit log; ``status`` is the partition column.
+AUDIT = T.StructType(
+    [
+        T.StructField("logged_at", T.TimestampType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("message", T.StringType()),
+        T.StructField("line", T.StringType()),
+        T.StructField("status", T.StringType()),
+    ]
+)
 
 
 def write_audit(spark: SparkSession, audit_path: str, entries: DataFrame) -> None:
     """Append audit entries partitioned by status, skipping (path, status) pairs that
     are already recorded."""
-    try:
-        existing = spark.read.parquet(audit_path).select("path", "status")
-        entries = entries.join(existing, ["path", "status"], "left_anti")
-    except Exception as exc:  # the audit folder does not exist before the first entry
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
+    existing = read_stored(spark, audit_path, AUDIT, by_day=False).select("path", "status")
+    entries = entries.join(existing, ["path", "status"], "left_anti")
     staged = _stage(entries.select(*AUDIT_COLUMNS), f"{audit_path}_staging/{uuid.uuid4().hex}")
     staged.write.mode("append").partitionBy("status").parquet(audit_path)
 
 
 def read_audit(spark: SparkSession, audit_path: str) -> DataFrame:
-    return spark.read.parquet(audit_path).select(*AUDIT_COLUMNS)
+    return read_stored(spark, audit_path, AUDIT, by_day=False).select(*AUDIT_COLUMNS)

@@ -12,8 +12,10 @@ import datetime as dt
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sitepulse.functions.timefn import day_of, ts_lit, utc
 
@@ -100,11 +102,12 @@ def read_range(
     start: dt.datetime | None = None,
     end: dt.datetime | None = None,
     time_col: str = "datetime",
+    schema: T.StructType | None = None,
 ) -> DataFrame:
     """Read a day-partitioned table, keeping ``start <= time <= end``.
 
     The ``day`` predicate prunes folders; the timestamp predicate is pushed to Parquet."""
-    df = spark.read.parquet(path)
+    df = spark.read.parquet(path) if schema is None else read_stored(spark, path, schema)
     if start is not None:
         df = df.filter(F.col("day") >= F.lit(utc(start).date())).filter(
             F.col(time_col) >= ts_lit(start)
@@ -116,5 +119,18 @@ def read_range(
     return df
 
 
+def read_stored(spark: SparkSession, path: str, schema: T.StructType, by_day: bool = True) -> DataFrame:
+    """Read a table this package stored, under its known schema (plus ``day`` when it is
+    day-partitioned). A folder that holds no rows yet, or does not exist yet, reads as an
+    empty table."""
+    full = T.StructType([*schema.fields, T.StructField("day", T.DateType())]) if by_day else schema
+    try:
+        return spark.read.schema(full).parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], full)
+
+
 def affected_days(df: DataFrame, time_col: str = "datetime") -> DataFrame:
     return df.select(day_of(time_col).alias("day")).distinct()

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sitepulse.sources import store
-from sitepulse.sources.tables import READINGS_COLUMNS, ensure_utc, read_table
+from sitepulse.sources.tables import READINGS, READINGS_COLUMNS, ensure_utc, read_table
 from sitepulse.streaming import streams
 
 KEY = ["datetime", "du_id"]
@@ -48,14 +48,14 @@ def stream_readings_rollup_job(spark: SparkSession, tables_dir: str) -> DataFram
     store.write_by_day(read_table(spark, tables_dir, "readings"), f"{folder}/readings", KEY, what="readings")
     source = streams.table_stream(spark, tables_dir, "samples")
     streams.run_readings_rollup(source, folder, f"{folder}/checkpoint")
-    return spark.read.parquet(f"{folder}/readings").select(*READINGS_COLUMNS)
+    return store.read_stored(spark, f"{folder}/readings", READINGS).select(*READINGS_COLUMNS)
 
 
 def uptime_stream_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = _folder(spark, "uptime_stream_refresh")
     source = streams.table_stream(spark, tables_dir, "readings")
     streams.run_uptime_refresh(source, f"{folder}/readings", folder, f"{folder}/checkpoint")
-    return spark.read.parquet(f"{folder}/readings").select(*READINGS_COLUMNS)
+    return store.read_stored(spark, f"{folder}/readings", READINGS).select(*READINGS_COLUMNS)
 
 
 def raw_file_intake_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from sitepulse.operators.intake import (
 )
 from sitepulse.operators.loader import merge_readings, rollup_readings
 from sitepulse.plans import loads
-from sitepulse.sources.store import write_by_day
+from sitepulse.sources.store import read_stored, write_by_day
 from sitepulse.sources.tables import READINGS_COLUMNS, SCHEMAS
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -53,7 +53,7 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def _append_changelog(df: DataFrame, batch_id: int, path: str) -> None:
-    df.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(path)
+    df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
 
 
 def latest_per_key(changelog: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
@@ -92,8 +92,44 @@ def run_active_devices(readings_stream: DataFrame, out: str, checkpoint: str) ->
     q.awaitTermination()
 
 
+COUNTS_LOG = T.StructType(
+    [
+        T.StructField("time", T.TimestampType()),
+        T.StructField("count", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+ARRIVALS_LOG = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("first_seen_at", T.TimestampType()),
+        T.StructField("n_events", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+STABILITY_LOG = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("decided_at", T.TimestampType()),
+        T.StructField("size", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+OUTCOMES = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("filename", T.StringType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("decided_at", T.TimestampType()),
+        T.StructField("converted_name", T.StringType()),
+        T.StructField("bucket", T.LongType()),
+    ]
+)
+
+
 def read_active_devices(spark: SparkSession, out: str) -> DataFrame:
-    log = spark.read.parquet(out)
+    log = read_stored(spark, out, COUNTS_LOG, by_day=False)
     return log.groupBy("time").agg(F.max("count").cast("bigint").alias("count"))
 
 
@@ -130,7 +166,7 @@ def run_file_arrivals(arrivals_stream: DataFrame, out: str, checkpoint: str) ->
 
 
 def read_file_arrivals(spark: SparkSession, out: str) -> DataFrame:
-    log = spark.read.parquet(out)
+    log = read_stored(spark, out, ARRIVALS_LOG, by_day=False)
     return latest_per_key(log, ["path"], ["first_seen_at", "n_events"]).select(
         "path", "first_seen_at", F.col("n_events").cast("bigint")
     )
@@ -227,7 +263,8 @@ def run_file_stability(polls_stream: DataFrame, out: str, checkpoint: str) -> No
 
 
 def read_file_stability(spark: SparkSession, out: str) -> DataFrame:
-    return latest_per_key(spark.read.parquet(out), ["path"], ["status", "decided_at", "size"])
+    log = read_stored(spark, out, STABILITY_LOG, by_day=False)
+    return latest_per_key(log, ["path"], ["status", "decided_at", "size"])
 
 
 # ---- readings rollup ---------------------------------------------------------------
@@ -389,7 +426,7 @@ class FileIntake:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark, folder = self.spark, self.folder
         staging = f"{folder}/staging/{batch_id}-{uuid.uuid4().hex}"
-        bucket = F.pmod(F.xxhash64("path"), F.lit(OUTCOME_BUCKETS))
+        bucket = F.pmod(F.xxhash64("path"), F.lit(OUTCOME_BUCKETS)).cast("bigint")
         batch = loads._stage(batch.withColumn("bucket", bucket), f"{staging}/batch")
         batch.filter("kind = 'arrival'").select("path", "reason", "seen_at", "bucket").write.mode(
             "append"
@@ -450,6 +487,6 @@ def run_file_intake(events: DataFrame, folder: str, checkpoint: str, pattern: st
 
 
 def read_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/outcomes").select(
+    return read_stored(spark, f"{folder}/outcomes", OUTCOMES, by_day=False).select(
         "path", "filename", "status", "decided_at", "converted_name"
     )
