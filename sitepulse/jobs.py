@@ -221,6 +221,10 @@ def temperature_quantiles_daily(spark, tables_dir):
     return health.temperature_quantiles_daily(_t(spark, tables_dir, "readings"))
 
 
+def voltage_dropouts(spark, tables_dir):
+    return health.voltage_dropouts(_t(spark, tables_dir, "readings"))
+
+
 def device_anomaly_scores(spark, tables_dir):
     return health.device_anomaly_scores(
         _t(spark, tables_dir, "readings"), _t(spark, tables_dir, "spectra"), _t(spark, tables_dir, "frequencies")

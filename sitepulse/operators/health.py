@@ -156,6 +156,21 @@ def temperature_quantiles_daily(readings: DataFrame, accuracy: int = 10_000) ->
     )
 
 
+def voltage_dropouts(readings: DataFrame) -> DataFrame:
+    """Per device and UTC day with a voltage of exactly 0.0: readings with a voltage,
+    how many of them read 0.0 (a supply dropout, not a missing value), and the first
+    and last dropout time."""
+    v = F.col("voltage")
+    zero = v == 0.0
+    agg = readings.filter(v.isNotNull()).groupBy("du_id", day_of("datetime").alias("day")).agg(
+        F.count("*").alias("n_voltage"),
+        F.sum(zero.cast("bigint")).alias("n_zero"),
+        F.min(F.when(zero, F.col("datetime"))).alias("first_zero"),
+        F.max(F.when(zero, F.col("datetime"))).alias("last_zero"),
+    )
+    return agg.filter(F.col("n_zero") > 0)
+
+
 def device_anomaly_scores(
     readings: DataFrame, spectra: DataFrame, frequencies: DataFrame
 ) -> DataFrame:
