@@ -111,12 +111,17 @@ def rewrite_uptime(spark: SparkSession, readings_path: str, new_uptime: DataFram
 
 def refresh_uptime(spark: SparkSession, readings_path: str, staging: str, start=None) -> None:
     """Recompute stored uptime from ``start`` (default: the first row with none)."""
-    readings = read_stored(spark, readings_path, READINGS).select(*READINGS_COLUMNS)
+    stored = read_stored(spark, readings_path, READINGS)
     if start is None:
-        start = default_refresh_start(readings)
+        start = default_refresh_start(stored)
     if start is None:
         return
-    rewrite_uptime(spark, readings_path, refreshed_uptime(readings, start), staging)
+    # Day predicates prune folders: the runs read only days from the start on, the
+    # baselines only days up to it.
+    start_day = F.lit(utc(start).date())
+    recent = stored.filter(F.col("day") >= start_day).select(*READINGS_COLUMNS)
+    history = stored.filter(F.col("day") <= start_day).select(*READINGS_COLUMNS)
+    rewrite_uptime(spark, readings_path, refreshed_uptime(recent, start, history), staging)
 
 
 def update_uptime_from_streaks(spark: SparkSession, readings_path: str, staging: str, start=None) -> None:

@@ -31,6 +31,7 @@ from sitepulse.sources.tables import READINGS_COLUMNS, SCHEMAS
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 KEY = ["datetime", "du_id"]
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, files: str | None = None, files_per_batch: int | None = None):
@@ -348,16 +349,20 @@ class UptimeRefresh:
         spark = self.spark
         staging = f"{self.folder}/staging/{batch_id}-{uuid.uuid4().hex}"
         batch = loads._stage(batch.select(*READINGS_COLUMNS).dropDuplicates(KEY), f"{staging}/batch")
-        first = batch.agg(F.min("datetime").alias("t")).first()["t"]
-        if first is None:
-            return
         first_us = batch.agg(F.min(F.unix_micros("datetime")).alias("t")).first()["t"]
+        if first_us is None:
+            return
+        first_day = (EPOCH + dt.timedelta(microseconds=first_us)).date()
         stored = _read_or_none(spark, self.readings)
         start_us = first_us
         if stored is not None:
-            before = stored.filter(F.unix_micros("datetime") < first_us).agg(
-                F.max(F.unix_micros("datetime")).alias("t")
-            ).first()["t"]
+            # The last slot before the batch: look in the batch's first day and the day
+            # before (pruned by day) and only fall back to all earlier days if needed.
+            earlier = stored.filter(F.unix_micros("datetime") < first_us)
+            near = earlier.filter(F.col("day") >= F.lit(first_day - dt.timedelta(days=1)))
+            before = near.agg(F.max(F.unix_micros("datetime")).alias("t")).first()["t"]
+            if before is None:
+                before = earlier.agg(F.max(F.unix_micros("datetime")).alias("t")).first()["t"]
             if before is not None:
                 start_us = before
         days = batch.select(day_of("datetime").alias("day")).distinct()
@@ -368,7 +373,7 @@ class UptimeRefresh:
         else:
             upserted = batch
         write_by_day(upserted, self.readings, KEY, what="readings")
-        start = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=start_us)
+        start = EPOCH + dt.timedelta(microseconds=start_us)
         loads.refresh_uptime(spark, self.readings, f"{staging}/refresh", start)
 
 

@@ -92,3 +92,20 @@ def test_file_intake_in_batches(spark, tables):
     compare(streams.read_outcomes(spark, folder), tables, sql_for("raw_file_intake"))
     accepted = streams.read_outcomes(spark, folder).filter("status = 'accepted'").select("filename").distinct().count()
     assert spark.read.parquet(f"{folder}/ledger").count() == ledger.count() + accepted
+
+
+def test_uptime_stream_matches_full_recompute(spark, tables):
+    from sitepulse.operators.uptime import refreshed_uptime
+    from sitepulse.sources.tables import READINGS_COLUMNS
+
+    folder = scratch()
+    src = split_table(spark, tables, "readings", 3, folder)
+    source = streams.table_stream(spark, src, "readings", files="part-*", files_per_batch=1)
+    streams.run_uptime_refresh(source, f"{folder}/readings", folder, f"{folder}/cp")
+    got = spark.read.parquet(f"{folder}/readings").select("datetime", "du_id", "uptime")
+    # The stored uptime at the first slot is the baseline the stream continues from.
+    readings = read_table(spark, tables, "readings")
+    first = readings.agg(F.min("datetime")).first()[0]
+    want = refreshed_uptime(readings.select(*READINGS_COLUMNS), first)
+    assert got.count() == readings.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
