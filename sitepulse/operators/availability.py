@@ -115,8 +115,10 @@ def band(value, steps=PERCENT_STEPS):
     return F.when(v.isNull(), F.lit(None).cast("int")).otherwise(count.cast("int"))
 
 
-def threshold_bands(percentages: DataFrame, value: str = "uptime_percentage", steps=PERCENT_STEPS):
-    return percentages.select("du_id", value, band(value, steps).alias("band"))
+def threshold_bands(df: DataFrame, value: str = "uptime_percentage", steps=PERCENT_STEPS):
+    """``df`` with a ``band`` column for ``value``: percentages use steps 50/80, device
+    counts (``DEVICE_COUNT_STEPS``) 30/60."""
+    return df.withColumn("band", band(value, steps))
 
 
 def _hours(spark, start: dt.datetime, end: dt.datetime) -> DataFrame:

@@ -26,7 +26,7 @@ from sitepulse.operators.intake import (
 from sitepulse.operators.loader import merge_readings, rollup_readings
 from sitepulse.plans import loads
 from sitepulse.sources.store import read_stored, write_by_day
-from sitepulse.sources.tables import READINGS_COLUMNS, SCHEMAS
+from sitepulse.sources.tables import PROCESSED_FILES, READINGS_COLUMNS, SCHEMAS
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -421,12 +421,25 @@ class FileIntake:
     every path the batch touched from all of its events, upsert the outcomes (bucketed
     by path hash, only touched buckets rewritten), append newly accepted names to the
     ledger once, audit rejected and unstable files once and extend the cleanup
-    manifest. Outcomes judge 'done_before' against the ledger as it was at start."""
-
-    def __init__(self, spark: SparkSession, folder: str, pattern: str = RAW_FILE_PATTERN):
+    manifest. Outcomes judge 'done_before' against the ledger as it was at start.
+
+    With ``readings_path``, newly accepted files are also decoded on the executors
+    (``decode``, default CSV samples) and loaded into that readings table; a file that
+    fails to decode is audited as 'failed', kept on disk and left out of the ledger."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        pattern: str = RAW_FILE_PATTERN,
+        readings_path: str | None = None,
+        reader=None,
+    ):
         self.spark = spark
         self.folder = folder
         self.pattern = pattern
+        self.readings_path = readings_path
+        self.reader = reader
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark, folder = self.spark, self.folder
@@ -471,7 +484,10 @@ class FileIntake:
             .parquet(f"{folder}/outcomes")
         )
         now = dt.datetime.now(dt.timezone.utc)
-        loads.append_to_ledger(spark, f"{folder}/ledger", fresh.filter("status = 'accepted'"), now)
+        accepted = fresh.filter("status = 'accepted'")
+        if self.readings_path is not None:
+            accepted = self._load(accepted, staging, now)
+        loads.append_to_ledger(spark, f"{folder}/ledger", accepted, now)
         loads.write_audit(spark, f"{folder}/audit", audit_entries(fresh))
         manifest = cleanup_manifest(fresh)
         old_manifest = _read_or_none(spark, f"{folder}/manifest")
@@ -480,11 +496,40 @@ class FileIntake:
         loads._stage(manifest, f"{staging}/manifest").write.mode("append").parquet(f"{folder}/manifest")
 
 
-def run_file_intake(events: DataFrame, folder: str, checkpoint: str, pattern: str = RAW_FILE_PATTERN) -> None:
+    def _load(self, accepted: DataFrame, staging: str, now: dt.datetime) -> DataFrame:
+        """Decode and load the accepted files the ledger does not hold yet; returns the
+        accepted files minus those that failed."""
+        from sitepulse.sources import raw_files
+
+        ledger = read_stored(self.spark, f"{self.folder}/ledger", PROCESSED_FILES, by_day=False)
+        new = accepted.join(ledger.select("filename"), "filename", "left_anti")
+        args = {} if self.reader is None else {"reader": self.reader}
+        decoded = loads._stage(raw_files.decode_files(new, **args), f"{staging}/decoded")
+        loads.load_environment(self.spark, self.readings_path, raw_files.samples_of(decoded), f"{staging}/load")
+        failed = loads._stage(raw_files.failures_of(decoded), f"{staging}/failed")
+        entries = failed.join(new.select("path", "filename", "decided_at"), "path").select(
+            F.timestamp_micros(F.lit(int(now.timestamp() * 1_000_000))).alias("logged_at"),
+            "path",
+            F.lit("failed").alias("status"),
+            F.col("error").alias("message"),
+            F.concat(F.lit(now.strftime("%Y-%m-%dT%H:%M:%S+00:00")), F.lit(" | "), F.col("path"), F.lit(" | "), F.col("error")).alias("line"),
+        )
+        loads.write_audit(self.spark, f"{self.folder}/audit", entries)
+        return accepted.join(failed.select("path"), "path", "left_anti")
+
+
+def run_file_intake(
+    events: DataFrame,
+    folder: str,
+    checkpoint: str,
+    pattern: str = RAW_FILE_PATTERN,
+    readings_path: str | None = None,
+    reader=None,
+) -> None:
     spark = events.sparkSession
     q = (
         events.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(FileIntake(spark, folder, pattern))
+        .foreachBatch(FileIntake(spark, folder, pattern, readings_path, reader))
         .trigger(availableNow=True)
         .start()
     )

@@ -109,3 +109,53 @@ def test_uptime_stream_matches_full_recompute(spark, tables):
     want = refreshed_uptime(readings.select(*READINGS_COLUMNS), first)
     assert got.count() == readings.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_file_intake_decodes_and_loads_accepted_files(spark):
+    import datetime as dt
+
+    from sitepulse.operators.loader import rollup_readings
+    from sitepulse.sources.tables import ARRIVALS, POLLS, PROCESSED_FILES
+
+    folder = scratch()
+    raw = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # made-up raw files: two good ones, one corrupt one and one with a rejected name
+    good = [f"{raw}/GP80_20240101_MD_UD5-10s-{k}.bin" for k in (1, 2)]
+    for k, path in enumerate(good):
+        with open(path, "w") as fh:
+            fh.write("ts,du_id,temperature,voltage\n")
+            for s in range(5):
+                fh.write(f"2024-01-01T00:0{k}:{10 * s:02d}Z,5,{20 + s},12.5\n")
+    broken = f"{raw}/GP80_20240101_MD_UD5-10s-3.bin"
+    with open(broken, "w") as fh:
+        fh.write("not,a,sample,file\n1,2\n")
+    rejected = f"{raw}/calibration.txt"
+    with open(rejected, "w") as fh:
+        fh.write("ts,du_id,temperature,voltage\n")
+    paths = [*good, broken, rejected]
+    t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    spark.createDataFrame([(p, "created", t0) for p in paths], ARRIVALS).write.parquet(f"{folder}/src_a")
+    polls = [(p, t0 + dt.timedelta(seconds=1 + s), 100) for p in paths for s in range(4)]
+    spark.createDataFrame(polls, POLLS).write.parquet(f"{folder}/src_p")
+    empty = spark.createDataFrame([], PROCESSED_FILES)
+    empty.write.parquet(f"{folder}/ledger_at_start")
+    empty.write.parquet(f"{folder}/ledger")
+    events = streams.intake_events(
+        streams.table_stream(spark, f"{folder}/src_a", "arrivals", files="part-*"),
+        streams.table_stream(spark, f"{folder}/src_p", "polls", files="part-*"),
+    )
+    streams.run_file_intake(events, folder, f"{folder}/cp", readings_path=f"{folder}/readings")
+    status = {r["path"]: r["status"] for r in streams.read_outcomes(spark, folder).collect()}
+    assert status == {good[0]: "accepted", good[1]: "accepted", broken: "accepted", rejected: "rejected"}
+    ledger = {r["filename"] for r in spark.read.parquet(f"{folder}/ledger").collect()}
+    assert ledger == {p.rsplit("/", 1)[1] for p in good}
+    audit = {(r["path"], r["status"]) for r in spark.read.parquet(f"{folder}/audit").collect()}
+    assert audit == {(broken, "failed"), (rejected, "rejected")}
+    loaded = spark.read.parquet(f"{folder}/readings").select("datetime", "du_id", "temperature", "weight")
+    rows = []
+    for k in range(2):
+        for s in range(5):
+            rows.append((t0 + dt.timedelta(minutes=k, seconds=10 * s), 5, 20.0 + s, 12.5, good[k].rsplit("/", 1)[1]))
+    want = rollup_readings(spark.createDataFrame(rows, "ts timestamp, du_id bigint, temperature double, voltage double, file_name string"))
+    assert loaded.exceptAll(want.select(*loaded.columns)).count() == 0
+    assert want.select(*loaded.columns).exceptAll(loaded).count() == 0
