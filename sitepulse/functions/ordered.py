@@ -2,8 +2,9 @@
 
 A window partitioned by device alone puts a device's whole history into one task;
 one busy device can hold a third of a table. These helpers partition windows by
-(key, UTC day) instead and stitch the day boundaries together through a small
-(key, day) summary, which has one row per key and day whatever the row count.
+(key, UTC day) instead (by hour when there is no key) and stitch the slice boundaries
+together through a small (key, slice) summary, which has one row per key and slice
+whatever the row count.
 The join back to the rows is on the same (key, day) columns the window already
 partitioned by, so the big side is not shuffled a second time.
 """
@@ -15,13 +16,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitepulse.functions.timefn import day_index
+from sitepulse.functions.timefn import DAY_US, HOUR_US, micros
 
 _DAY = "_sp_day"
+# Window slices: (key, UTC day) for per-key orders; for one order over the whole fleet
+# (no key) an hour, so a slice stays small even when every device stamps its own times.
+KEYED_SLICE_US = DAY_US
+UNKEYED_SLICE_US = HOUR_US
 
 
-def _with_day(df: DataFrame, time_col: str) -> DataFrame:
-    return df.withColumn(_DAY, day_index(time_col))
+def _with_day(df: DataFrame, time_col: str, keys) -> DataFrame:
+    width = KEYED_SLICE_US if keys else UNKEYED_SLICE_US
+    return df.withColumn(_DAY, F.floor(micros(time_col) / F.lit(width)))
 
 
 def with_neighbours(
@@ -37,7 +43,7 @@ def with_neighbours(
     previous value and its last row a NULL next value.
     """
     keys = list(keys)
-    d = _with_day(df, time_col)
+    d = _with_day(df, time_col, keys)
     w = Window.partitionBy(*keys, _DAY).orderBy(time_col)
     if prev_col:
         d = d.withColumn("_sp_prev_in", F.lag(time_col).over(w))
@@ -67,7 +73,7 @@ def with_running_max(
     """Add the running maximum of ``value_col`` over the key's rows up to and including
     this one, in ``time_col`` order (NULL values are ignored)."""
     keys = list(keys)
-    d = _with_day(df, time_col)
+    d = _with_day(df, time_col, keys)
     w = (
         Window.partitionBy(*keys, _DAY)
         .orderBy(time_col)
