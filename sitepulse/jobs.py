@@ -146,6 +146,10 @@ def uptime_in_range(spark, tables_dir):
     return uptime.uptime_in_range(_t(spark, tables_dir, "readings"))
 
 
+def uptime_daily(spark, tables_dir):
+    return uptime.uptime_daily(_t(spark, tables_dir, "readings"))
+
+
 def time_to_next_reading(spark, tables_dir):
     return uptime.time_to_next_reading(_t(spark, tables_dir, "readings"))
 

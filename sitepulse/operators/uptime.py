@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitepulse.functions.ordered import with_neighbours, with_running_max
-from sitepulse.functions.timefn import HOUR_US, seconds_between, ts_lit, utc
+from sitepulse.functions.timefn import HOUR_US, day_of, seconds_between, ts_lit, utc
 from sitepulse.operators.ranges import LOOKBACK, grid, resolve_range, time_range
 from sitepulse.sources.store import materialize
 from sitepulse.sources.tables import READINGS_COLUMNS, from_epoch_us
@@ -164,6 +164,37 @@ def uptime_in_range(readings: DataFrame, start=None, end=None) -> DataFrame:
     )
 
 
+def uptime_daily(readings: DataFrame) -> DataFrame:
+    """Daily availability: per device and UTC day on which it has a reading, the running
+    seconds credited with ``uptime_in_range``'s rules applied within the day (the day's
+    first slot earns 60 s, a later slot its gap when the device, with a temperature, was
+    also at the previous slot and the gap is under an hour), and their share of the
+    day's observed span (last - first slot of the day + 60 s), to 2 decimals."""
+    day = day_of("datetime")
+    slots = with_neighbours(_slots(readings), [], "datetime", prev_col="prev_slot")
+    present = readings.filter(F.col("temperature").isNotNull()).select("datetime", "du_id")
+    dev = with_neighbours(present, ["du_id"], "datetime", prev_col="prev_row").join(slots, "datetime", "inner")
+    first_of_day = F.col("prev_slot").isNull() | (day_of("prev_slot") != day)
+    gap_us = F.unix_micros("datetime") - F.unix_micros("prev_slot")
+    earned = (
+        F.when(first_of_day, F.lit(FIRST_SLOT_SECONDS).cast(DEC))
+        .when(
+            (F.col("prev_row") == F.col("prev_slot")) & (gap_us < LONGEST_CREDITED_GAP_US),
+            seconds_between("datetime", "prev_slot"),
+        )
+        .otherwise(F.lit(0).cast(DEC))
+    )
+    per_device = dev.groupBy("du_id", day.alias("day")).agg(F.sum(earned).alias("_sec"))
+    spans = readings.groupBy(day.alias("day")).agg(
+        (seconds_between(F.max("datetime"), F.min("datetime")) + F.lit(FIRST_SLOT_SECONDS)).alias("_span")
+    )
+    seen = readings.select("du_id", day.alias("day")).distinct()
+    out = seen.join(per_device, ["du_id", "day"], "left").join(spans, "day", "left")
+    sec = F.coalesce("_sec", F.lit(0).cast(DEC)).cast(DEC)
+    pct = F.round(sec * F.lit(100) / F.col("_span"), 2).cast("decimal(20,2)")
+    return out.select("du_id", "day", sec.alias("uptime_seconds"), pct.alias("uptime_percentage"))
+
+
 def time_to_next_reading(readings: DataFrame) -> DataFrame:
     """Seconds from each reading to the same device's next one; 0 for its last."""
     rows = readings.select("datetime", "du_id")
