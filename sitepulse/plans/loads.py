@@ -50,10 +50,16 @@ def _schema_of(columns: list[str]):
 
 
 def _stored_days(spark: SparkSession, table_path: str, days: DataFrame, columns=READINGS_COLUMNS) -> DataFrame:
-    """Stored rows of the given days; the semi join on the partition column lets
-    dynamic partition pruning skip the other day folders."""
+    """Stored rows of the given days. The distinct days are few (one per UTC day the
+    change touches), so they become a literal partition filter and every other day
+    folder is pruned before listing."""
     stored = read_stored(spark, table_path, _schema_of(columns))
-    return stored.join(F.broadcast(days), "day", "left_semi")
+    return stored.filter(F.col("day").isin(day_list(days)))
+
+
+def day_list(days: DataFrame) -> list:
+    """The distinct UTC days of a ``day`` column (one value per day touched)."""
+    return sorted({r["day"] for r in days.select("day").distinct().collect()})
 
 
 def upsert_days(
@@ -67,7 +73,7 @@ def upsert_days(
 ) -> None:
     """Merge ``incoming`` into the stored rows of its days and rewrite only those days."""
     incoming = _stage(incoming, f"{staging}/incoming")
-    days = _stage(incoming.select(day_of("datetime").alias("day")).distinct(), f"{staging}/days")
+    days = incoming.select(day_of("datetime").alias("day"))
     stored = _stored_days(spark, table_path, days, columns).select(*columns)
     merged = _stage(merge(stored, incoming).select(*columns), f"{staging}/merged")
     write_by_day(merged, table_path, KEY, what=what)
@@ -103,7 +109,7 @@ def rewrite_uptime(spark: SparkSession, readings_path: str, new_uptime: DataFram
     """Write new uptime values into the stored readings of the affected days only;
     rows without a matching key are not inserted."""
     new_uptime = _stage(new_uptime, f"{staging}/updates")
-    days = _stage(new_uptime.select(day_of("datetime").alias("day")).distinct(), f"{staging}/days")
+    days = new_uptime.select(day_of("datetime").alias("day"))
     stored = _stored_days(spark, readings_path, days).select(*READINGS_COLUMNS)
     updated = _stage(keyed_update(stored, new_uptime, KEY, ["uptime"]), f"{staging}/updated")
     write_by_day(updated, readings_path, KEY, what="readings")

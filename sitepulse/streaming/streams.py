@@ -297,7 +297,7 @@ class ReadingsRollup:
             f"{staging}/keys",
         )
         days = keys.select("day").distinct()
-        samples = spark.read.parquet(self.samples).join(F.broadcast(days), "day", "left_semi")
+        samples = spark.read.parquet(self.samples).filter(F.col("day").isin(loads.day_list(days)))
         samples = samples.withColumn("datetime", bucket_start("ts", MINUTE_US)).join(
             keys.select(*KEY), KEY, "left_semi"
         )
