@@ -218,10 +218,24 @@ STABILITY_STATE = T.StructType(
 )
 
 
-def _stability_update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _stability_updater(with_timeout: bool):
+    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        return _stability_update(key, batches, state, with_timeout)
+
+    return update
+
+
+def _stability_update(
+    key, batches: Iterator[pd.DataFrame], state: GroupState, with_timeout: bool = False
+) -> Iterator[pd.DataFrame]:
     # Per-path state: every poll seen so far (polling of a file stops once it is
     # decided, so this stays small); the decision is recomputed from all of them, which
     # makes the result independent of how polls were split into batches or ordered.
+    # With a watermark, the state is dropped once event time has passed the path's
+    # timeout: no poll that could still change the decision can arrive after that.
+    if state.hasTimedOut:
+        state.remove()
+        return
     times, sizes = ([], [])
     if state.exists:
         old = state.get
@@ -236,24 +250,34 @@ def _stability_update(key, batches: Iterator[pd.DataFrame], state: GroupState) -
             times.append(t)
             sizes.append(None if s is None or pd.isna(s) else int(s))
     state.update((times, sizes))
+    if with_timeout and times:
+        target = (min(times) + STABILITY_TIMEOUT_SECONDS * SECOND_US) // 1000 + 1
+        state.setTimeoutTimestamp(max(target, state.getCurrentWatermarkMs() + 1))
     status, at, size = decide_stability(times, sizes)
     yield pd.DataFrame({"path": [key[0]], "status": [status], "decided_at_us": [at], "size": [size]}).astype(
         {"decided_at_us": "Int64", "size": "Int64"}
     )
 
 
-def file_stability_stream(polls_stream: DataFrame) -> DataFrame:
-    """Streaming stability decisions per path, judged on poll times (event time)."""
-    polls = polls_stream.select("path", F.unix_micros("polled_at").alias("polled_us"), "size")
+def file_stability_stream(polls_stream: DataFrame, watermark: str | None = None) -> DataFrame:
+    """Streaming stability decisions per path, judged on poll times (event time).
+
+    Without a watermark every path's polls stay in state (no late poll is ever
+    refused); with one (e.g. '10 minutes'), polls later than the watermark are dropped
+    and a path's state is removed once event time passes its timeout."""
+    if watermark:
+        polls_stream = polls_stream.withWatermark("polled_at", watermark)
+    polls = polls_stream.select("path", "polled_at", F.unix_micros("polled_at").alias("polled_us"), "size")
+    timeout = GroupStateTimeout.EventTimeTimeout if watermark else GroupStateTimeout.NoTimeout
     out = polls.groupBy("path").applyInPandasWithState(
-        _stability_update, STABILITY_OUT, STABILITY_STATE, "update", GroupStateTimeout.NoTimeout
+        _stability_updater(bool(watermark)), STABILITY_OUT, STABILITY_STATE, "update", timeout
     )
     return out.select("path", "status", F.timestamp_micros("decided_at_us").alias("decided_at"), "size")
 
 
-def run_file_stability(polls_stream: DataFrame, out: str, checkpoint: str) -> None:
+def run_file_stability(polls_stream: DataFrame, out: str, checkpoint: str, watermark: str | None = None) -> None:
     q = (
-        file_stability_stream(polls_stream)
+        file_stability_stream(polls_stream, watermark)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(lambda df, batch_id: _append_changelog(df, batch_id, out))

@@ -159,3 +159,14 @@ def test_file_intake_decodes_and_loads_accepted_files(spark):
     want = rollup_readings(spark.createDataFrame(rows, "ts timestamp, du_id bigint, temperature double, voltage double, file_name string"))
     assert loaded.exceptAll(want.select(*loaded.columns)).count() == 0
     assert want.select(*loaded.columns).exceptAll(loaded).count() == 0
+
+
+def test_file_stability_with_watermark_drops_old_state(spark, tables):
+    folder = scratch()
+    src = split_table(spark, tables, "polls", 4, folder, order=F.lit(0))
+    source = streams.table_stream(spark, src, "polls", files="part-*", files_per_batch=1)
+    streams.run_file_stability(source, f"{folder}/out", f"{folder}/cp", watermark="1 hour")
+    got = streams.read_file_stability(spark, f"{folder}/out")
+    want = intake.file_stability(read_table(spark, tables, "polls"))
+    assert got.exceptAll(want.select(*got.columns)).count() == 0
+    assert want.select(*got.columns).exceptAll(got).count() == 0
