@@ -170,3 +170,20 @@ def test_file_stability_with_watermark_drops_old_state(spark, tables):
     want = intake.file_stability(read_table(spark, tables, "polls"))
     assert got.exceptAll(want.select(*got.columns)).count() == 0
     assert want.select(*got.columns).exceptAll(got).count() == 0
+
+
+def test_directory_events_emit_each_file_once(spark):
+    from sitepulse.sources.raw_directory import directory_events
+
+    folder = scratch()
+    raw = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for k in range(3):
+        with open(f"{raw}/GP80_20240101_MD_UD5-10s-{k}.bin", "w") as fh:
+            fh.write("x" * (k + 1))
+    for _ in range(2):  # the second run resumes and finds nothing new
+        streams.run_file_arrivals(directory_events(spark, raw), f"{folder}/out", f"{folder}/cp")
+    with open(f"{raw}/GP80_20240101_MD_UD5-10s-9.bin", "w") as fh:
+        fh.write("late")
+    streams.run_file_arrivals(directory_events(spark, raw), f"{folder}/out", f"{folder}/cp")
+    got = {r["path"].rsplit("/", 1)[1]: r["n_events"] for r in streams.read_file_arrivals(spark, f"{folder}/out").collect()}
+    assert got == {f"GP80_20240101_MD_UD5-10s-{k}.bin": 1 for k in (0, 1, 2, 9)}
