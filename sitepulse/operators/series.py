@@ -23,7 +23,7 @@ from sitepulse.functions.timefn import (
     to_micros,
     width_for,
 )
-from sitepulse.operators.ranges import grid, resolve_range, small, time_range
+from sitepulse.operators.ranges import grid, resolve_range, time_range
 
 
 def _width_us(start: dt.datetime, end: dt.datetime, ladder) -> int:
@@ -154,5 +154,4 @@ __all__ = [
     "series_matrix",
     "gauge_values",
     "device_ids",
-    "small",
 ]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sitepulse.functions.ordered import with_neighbours, with_running_max
 from sitepulse.functions.timefn import HOUR_US, day_of, seconds_between, ts_lit, utc
-from sitepulse.operators.ranges import LOOKBACK, grid, resolve_range, time_range
+from sitepulse.operators.ranges import grid, resolve_range, time_range
 from sitepulse.sources.store import materialize
 from sitepulse.sources.tables import READINGS_COLUMNS, from_epoch_us
 

@@ -1,7 +1,6 @@
 """Loads and write-backs: repeat loads change nothing, repeated keys are refused, and
 only the affected day folders are rewritten."""
 
-import os
 import tempfile
 import uuid
 from pathlib import Path
