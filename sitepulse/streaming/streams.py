@@ -321,7 +321,8 @@ class ReadingsRollup:
             f"{staging}/keys",
         )
         days = keys.select("day").distinct()
-        samples = spark.read.parquet(self.samples).filter(F.col("day").isin(loads.day_list(days)))
+        day_values = loads.day_list(days)
+        samples = spark.read.parquet(self.samples).filter(F.col("day").isin(day_values))
         samples = samples.withColumn("datetime", bucket_start("ts", MINUTE_US)).join(
             keys.select(*KEY), KEY, "left_semi"
         )
@@ -329,15 +330,21 @@ class ReadingsRollup:
         stored = loads._stored_days(spark, self.readings, days).select(*READINGS_COLUMNS)
         # Keys touched for the first time: remember their stored row, or that they had
         # none, so rows this stream wrote are never taken for original ones.
+        # The base folder is partitioned by day like the table, so only the batch's days
+        # are read.
         base = _read_or_none(spark, self.base)
-        first_touch = keys.select(*KEY)
+        first_touch = keys.select(*KEY, "day")
         if base is not None:
-            first_touch = first_touch.join(base.select(*KEY), KEY, "left_anti")
+            known = base.filter(F.col("day").isin(day_values)).select(*KEY)
+            first_touch = first_touch.join(known, KEY, "left_anti")
         originals = stored.withColumn("_stored", F.lit(True))
         new_base = first_touch.join(originals, KEY, "left").withColumn("_stored", F.coalesce("_stored", F.lit(False)))
-        loads._stage(new_base, f"{staging}/new_base").write.mode("append").parquet(self.base)
+        loads._stage(new_base, f"{staging}/new_base").write.mode("append").partitionBy("day").parquet(self.base)
         base_rows = (
-            spark.read.parquet(self.base).filter("_stored").join(keys.select(*KEY), KEY, "left_semi")
+            spark.read.parquet(self.base)
+            .filter(F.col("day").isin(day_values))
+            .filter("_stored")
+            .join(keys.select(*KEY), KEY, "left_semi")
         )
         merged = loads._stage(merge_readings(base_rows.select(*READINGS_COLUMNS), rollup), f"{staging}/merged")
         rest = stored.join(keys.select(*KEY), KEY, "left_anti")
