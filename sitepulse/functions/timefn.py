@@ -16,7 +16,7 @@ MINUTE_US = 60 * SECOND_US
 HOUR_US = 60 * MINUTE_US
 DAY_US = 24 * HOUR_US
 
-# Bucket widths of the environment panels, chosen from the length of the range.
+# Bucket widths of the environment series, chosen from the length of the range.
 # Each entry is (largest range length, inclusive, bucket width).
 SERIES_WIDTHS = [
     (dt.timedelta(hours=48), dt.timedelta(minutes=1)),
@@ -24,7 +24,7 @@ SERIES_WIDTHS = [
     (dt.timedelta(days=8), dt.timedelta(minutes=10)),
     (dt.timedelta(days=15), dt.timedelta(minutes=30)),
 ]
-# The older, commented-out ladder of the temperature panel.
+# The finer ladder of the sparse (in-range rows only) series.
 SPARSE_SERIES_WIDTHS = [
     (dt.timedelta(hours=6), dt.timedelta(minutes=1)),
     (dt.timedelta(hours=24), dt.timedelta(minutes=5)),
@@ -75,8 +75,9 @@ def whole_seconds_between(later: str | Column, earlier: str | Column) -> Column:
 
 
 def round_half_away(c: str | Column, places: int = 2) -> Column:
-    """Round a double the way the monitoring database did: first to 15 significant
-    digits, then to ``places`` decimals with halves away from zero.
+    """Round a double for display: first to 15 significant digits (dropping binary
+    noise such as 1.0049999999999997), then to ``places`` decimals with halves away
+    from zero.
 
     ``format_string('%.15g')`` gives the 15-digit text; ``try_cast`` keeps NULL
     (which formats as 'null') NULL; rounding a decimal is half-up in Spark.

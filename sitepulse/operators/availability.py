@@ -25,7 +25,7 @@ from sitepulse.operators.ranges import resolve_range, small, time_range
 FIVE_MINUTES_US = 5 * MINUTE_US
 # Threshold steps of the availability gauges (percent).
 PERCENT_STEPS = [50, 80]
-# Threshold steps of the active-device panel (device counts).
+# Threshold steps for active-device counts.
 DEVICE_COUNT_STEPS = [30, 60]
 
 

@@ -1,8 +1,8 @@
 """Raw file intake as table work.
 
-The watcher of a raw data directory sees file events, waits until each file stops
-growing, checks its name, converts and loads it, and records it in a ledger of
-processed names. Here each step is a DataFrame operation over tables of events
+Files arriving in a raw data directory are taken in once each: the intake waits until
+a file stops growing, checks its name, loads it and records it in a ledger of
+processed names. Each step is a DataFrame operation over tables of events
 (``arrivals``), size observations (``polls``) and the ledger (``processed_files``).
 Order of checks: hidden, already processed, stability, name pattern.
 """

@@ -1,6 +1,6 @@
 """Bucketed environment series and their reshaping.
 
-The series panels average a metric per device over epoch-aligned buckets whose width is
+The series average a metric per device over epoch-aligned buckets whose width is
 chosen from the length of the requested range. The plan aggregates first (one scan,
 partial aggregation per bucket and device) and only then joins the small aggregate to
 the grid of buckets x registered devices.

@@ -1,8 +1,8 @@
 """The raw data directory itself as a stream of file events.
 
 Spark's ``binaryFile`` source lists the directory and emits each new file once (its
-progress lives in the query checkpoint), which is what a directory watcher's
-create and move events amount to. Only path, modification time and length are
+progress lives in the query checkpoint), which is what create and move
+events of a directory amount to. Only path, modification time and length are
 selected, so file contents are not read. Note Spark's file source skips names that
 start with '.' or '_', and a file must be complete when it is listed: writers should
 rename files into place.
