@@ -69,33 +69,42 @@ def file_stability(
     A NULL size (file missing) neither counts nor resets. Equal consecutive sizes
     extend a run; the file is 'stable' at the first poll within t0 + timeout that
     brings the run to ``stable_polls``; else 'unstable' at the first poll after
-    t0 + timeout; else 'pending'. Polls of one path are bounded by the timeout, so a
-    window per path stays small."""
+    t0 + timeout; else 'pending'.
+
+    Only the polls inside a path's timeout window need an ordered pass, and polls come
+    a second apart, so the window per path is bounded however long a path keeps being
+    polled; everything after the window is reduced by grouped aggregations."""
     timeout_us = int(round(timeout_seconds * SECOND_US))
+    size = F.col("size")
+    p = polls.select("path", "polled_at", "size")
+    firsts = p.groupBy("path").agg(F.min("polled_at").alias("_t0"))
+    p = p.join(firsts, "path")
+    limit = F.timestamp_micros(F.unix_micros("_t0") + F.lit(timeout_us))
+    inside = p.filter(F.col("polled_at") <= limit)
     w = Window.partitionBy("path").orderBy("polled_at")
     upto_prev = w.rowsBetween(Window.unboundedPreceding, -1)
     upto_here = w.rowsBetween(Window.unboundedPreceding, 0)
-    size = F.col("size")
-    p = polls.select("path", "polled_at", "size")
-    p = p.withColumn("_t0", F.min("polled_at").over(Window.partitionBy("path")))
-    p = p.withColumn("_prev_size", F.last("size", ignorenulls=True).over(upto_prev))
-    p = p.withColumn("_last_size", F.last("size", ignorenulls=True).over(upto_here))
+    inside = inside.withColumn("_prev_size", F.last("size", ignorenulls=True).over(upto_prev))
     starts = size.isNotNull() & (F.col("_prev_size").isNull() | (size != F.col("_prev_size")))
-    p = p.withColumn("_run_id", F.sum(starts.cast("int")).over(upto_here))
+    inside = inside.withColumn("_run_id", F.sum(starts.cast("int")).over(upto_here))
     run_w = Window.partitionBy("path", "_run_id").orderBy("polled_at").rowsBetween(
         Window.unboundedPreceding, 0
     )
-    p = p.withColumn("_run_len", F.count("size").over(run_w))
-    limit = F.timestamp_micros(F.unix_micros("_t0") + F.lit(timeout_us))
-    stable_here = size.isNotNull() & (F.col("_run_len") == stable_polls) & (F.col("polled_at") <= limit)
-    late_here = F.col("polled_at") > limit
-    agg = p.groupBy("path").agg(
+    inside = inside.withColumn("_run_len", F.count("size").over(run_w))
+    stable_here = size.isNotNull() & (F.col("_run_len") == stable_polls)
+    in_window = inside.groupBy("path").agg(
         F.min(F.when(stable_here, F.col("polled_at"))).alias("_stable_at"),
         F.min_by("size", F.when(stable_here, F.col("polled_at"))).alias("_stable_size"),
-        F.min(F.when(late_here, F.col("polled_at"))).alias("_late_at"),
-        F.min_by("_last_size", F.when(late_here, F.col("polled_at"))).alias("_late_size"),
-        F.max_by("_last_size", "polled_at").alias("_final_size"),
+        F.max_by("size", F.when(size.isNotNull(), F.col("polled_at"))).alias("_window_size"),
+    )
+    after = p.filter(F.col("polled_at") > limit).groupBy("path").agg(
+        F.min("polled_at").alias("_late_at"),
+        F.min_by("size", "polled_at").alias("_late_poll_size"),
+    )
+    overall = p.groupBy("path").agg(
+        F.max_by("size", F.when(size.isNotNull(), F.col("polled_at"))).alias("_final_size")
     )
+    agg = overall.join(in_window, "path", "left").join(after, "path", "left")
     status = (
         F.when(F.col("_stable_at").isNotNull(), "stable")
         .when(F.col("_late_at").isNotNull(), "unstable")
@@ -106,7 +115,7 @@ def file_stability(
     )
     sized = (
         F.when(F.col("_stable_at").isNotNull(), F.col("_stable_size"))
-        .when(F.col("_late_at").isNotNull(), F.col("_late_size"))
+        .when(F.col("_late_at").isNotNull(), F.coalesce("_late_poll_size", "_window_size"))
         .otherwise(F.col("_final_size"))
     )
     return agg.select("path", status.alias("status"), decided.alias("decided_at"), sized.alias("size"))
