@@ -97,14 +97,13 @@ def file_stability(
         F.min_by("size", F.when(stable_here, F.col("polled_at"))).alias("_stable_size"),
         F.max_by("size", F.when(size.isNotNull(), F.col("polled_at"))).alias("_window_size"),
     )
-    after = p.filter(F.col("polled_at") > limit).groupBy("path").agg(
-        F.min("polled_at").alias("_late_at"),
-        F.min_by("size", "polled_at").alias("_late_poll_size"),
-    )
+    late = F.col("polled_at") > limit
     overall = p.groupBy("path").agg(
-        F.max_by("size", F.when(size.isNotNull(), F.col("polled_at"))).alias("_final_size")
+        F.min(F.when(late, F.col("polled_at"))).alias("_late_at"),
+        F.min_by("size", F.when(late, F.col("polled_at"))).alias("_late_poll_size"),
+        F.max_by("size", F.when(size.isNotNull(), F.col("polled_at"))).alias("_final_size"),
     )
-    agg = overall.join(in_window, "path", "left").join(after, "path", "left")
+    agg = overall.join(in_window, "path", "left")
     status = (
         F.when(F.col("_stable_at").isNotNull(), "stable")
         .when(F.col("_late_at").isNotNull(), "unstable")
