@@ -85,10 +85,13 @@ def write_by_day(
     refuse_repeated_keys(df, keys, what)
     staged = with_day(df, time_col) if "day" not in df.columns else df
     # Range partitioning on (day, time): each task writes one or two day folders, and a
-    # large day is split over several tasks instead of landing in one.
+    # large day is split over several tasks instead of landing in one. Sorting by
+    # device within a file gives tight du_id statistics, so device filters skip row
+    # groups as well.
+    sort_cols = [c for c in ("du_id", time_col) if c in staged.columns]
     (
         staged.repartitionByRange("day", time_col)
-        .sortWithinPartitions(time_col)
+        .sortWithinPartitions(*sort_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
