@@ -213,18 +213,22 @@ def default_refresh_start(readings: DataFrame):
     return from_epoch_us(row["t"])
 
 
-def refreshed_uptime(readings: DataFrame, start, history: DataFrame | None = None) -> DataFrame:
+def refreshed_uptime(
+    readings: DataFrame, start, history: DataFrame | None = None, baseline: DataFrame | None = None
+) -> DataFrame:
     """New uptime of every row at or after ``start`` (no look-back): runs as in
     ``run_uptime``; the run that begins at the first slot continues from the device's
     latest non-NULL uptime at or before ``start``, looked up in ``history`` (default:
-    ``readings``). Returns (datetime, du_id, uptime)."""
+    ``readings``) unless ``baseline`` (du_id, base_uptime) is given. Returns
+    (datetime, du_id, uptime)."""
     start = utc(start)
     history = readings if history is None else history
     rows = time_range(readings, start, bounds="from").select("datetime", "du_id")
     slots = slot_sequence(rows)
     first_slot = slots.agg(F.min("datetime").alias("_first_slot"))
     runs = run_uptime(rows, slots)
-    base = uptime_baseline(history, start).select("du_id", "base_uptime")
+    base = baseline if baseline is not None else uptime_baseline(history, start)
+    base = base.select("du_id", "base_uptime")
     runs = runs.crossJoin(F.broadcast(first_slot)).join(base, "du_id", "left")
     carried = F.when(
         F.col("run_start") == F.col("_first_slot"), F.coalesce("base_uptime", F.lit(0).cast(DEC))

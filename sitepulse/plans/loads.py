@@ -19,11 +19,13 @@ from sitepulse.functions.timefn import day_of, utc
 from sitepulse.operators.intake import audit_entries, cleanup_manifest, ledger_import
 from sitepulse.operators.loader import merge_readings, merge_spectra, rollup_readings, trace_power_spectra
 from sitepulse.operators.spectra import frequency_axes
+from sitepulse.operators.ranges import small, time_range
 from sitepulse.operators.uptime import (
     default_refresh_start,
     keyed_update,
     present_streaks,
     refreshed_uptime,
+    uptime_baseline,
 )
 from sitepulse.sources.store import read_stored, write_by_day
 from sitepulse.sources.tables import (
@@ -122,12 +124,43 @@ def refresh_uptime(spark: SparkSession, readings_path: str, staging: str, start=
         start = default_refresh_start(stored)
     if start is None:
         return
-    # Day predicates prune folders: the runs read only days from the start on, the
-    # baselines only days up to it.
-    start_day = F.lit(utc(start).date())
-    recent = stored.filter(F.col("day") >= start_day).select(*READINGS_COLUMNS)
-    history = stored.filter(F.col("day") <= start_day).select(*READINGS_COLUMNS)
-    rewrite_uptime(spark, readings_path, refreshed_uptime(recent, start, history), staging)
+    # Day predicates prune folders: the runs read only days from the start on.
+    day0 = utc(start).date()
+    recent = stored.filter(F.col("day") >= F.lit(day0)).select(*READINGS_COLUMNS)
+    baseline = refresh_baselines(stored, recent, start, staging)
+    if baseline is None:
+        return
+    rewrite_uptime(spark, readings_path, refreshed_uptime(recent, start, baseline=baseline), staging)
+
+
+# Days looked back for a baseline before searching the older history.
+BASELINE_LOOKBACK_DAYS = 7
+
+
+def refresh_baselines(stored: DataFrame, recent: DataFrame, start, staging: str) -> DataFrame | None:
+    """Baselines (du_id, base_uptime) for a refresh from ``start``.
+
+    Only devices present at the first slot at or after ``start`` continue an earlier
+    run. Their latest non-NULL uptime is looked up in the last few days first; only
+    devices not found there are searched in the older days (a semi join on those few
+    devices, whose files are sorted by device, so row groups of others are skipped).
+    Returns None when no row is at or after ``start``."""
+    day0 = utc(start).date()
+    first_us = time_range(recent, start, bounds="from").agg(F.min(F.unix_micros("datetime"))).first()[0]
+    if first_us is None:
+        return None
+    at_first = recent.filter(F.unix_micros("datetime") == F.lit(first_us)).select("du_id").distinct()
+    at_first = _stage(at_first, f"{staging}/first_slot_devices")
+    lookback = F.lit(day0 - dt.timedelta(days=BASELINE_LOOKBACK_DAYS))
+    near = stored.filter((F.col("day") >= lookback) & (F.col("day") <= F.lit(day0))).select(*READINGS_COLUMNS)
+    found = uptime_baseline(near.join(small(at_first), "du_id", "left_semi"), start).select("du_id", "base_uptime")
+    found = _stage(found, f"{staging}/baselines_near")
+    missing = at_first.join(found.select("du_id"), "du_id", "left_anti")
+    if missing.limit(1).count() == 0:
+        return found
+    older = stored.filter(F.col("day") < lookback).select(*READINGS_COLUMNS)
+    far = uptime_baseline(older.join(small(missing), "du_id", "left_semi"), start).select("du_id", "base_uptime")
+    return _stage(found.unionByName(far), f"{staging}/baselines")
 
 
 def update_uptime_from_streaks(spark: SparkSession, readings_path: str, staging: str, start=None) -> None:

@@ -118,3 +118,32 @@ def test_registry_refusals_are_reported(spark, tables):
     refused = {r["rule"] for r in spark.read.parquet(f"{base}/refused").collect()}
     assert refused == {"du_id_repeated", "latitude_range"}
     assert stored.count() == antennas.count() - 1
+
+
+def test_refresh_finds_old_baselines(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from sitepulse.sources.tables import READINGS
+
+    t0 = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)
+    rows = [
+        # device 1 last reported 10 days before the refresh start, device 2 the day before
+        (t0, 1, 20.0, 12.0, 1, Decimal("500"), None),
+        (t0 + dt.timedelta(days=9), 2, 20.0, 12.0, 1, Decimal("70"), None),
+    ]
+    start = t0 + dt.timedelta(days=10)
+    for k in range(3):
+        for d in (1, 2):
+            rows.append((start + dt.timedelta(minutes=k), d, 21.0, 12.0, 1, None, None))
+    base = folder()
+    store.write_by_day(spark.createDataFrame(rows, READINGS), f"{base}/readings", KEY)
+    loads.refresh_uptime(spark, f"{base}/readings", f"{base}/s", start)
+    out = spark.read.parquet(f"{base}/readings").filter(F.col("datetime") >= F.lit(start)).collect()
+    got = sorted((r["du_id"], r["datetime"], float(r["uptime"])) for r in out)
+    want = sorted(
+        (d, (start + dt.timedelta(minutes=k)).replace(tzinfo=None), base_up + 60.0 * k)
+        for d, base_up in ((1, 500.0), (2, 70.0))
+        for k in range(3)
+    )
+    assert got == want
