@@ -14,12 +14,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sitepulse.functions.timefn import day_of, utc
 from sitepulse.operators.intake import audit_entries, cleanup_manifest, ledger_import
 from sitepulse.operators.loader import merge_readings, merge_spectra, rollup_readings, trace_power_spectra
-from sitepulse.operators.spectra import frequency_axes
 from sitepulse.operators.ranges import small, time_range
+from sitepulse.operators.spectra import frequency_axes
 from sitepulse.operators.uptime import (
     default_refresh_start,
     keyed_update,
@@ -37,12 +38,12 @@ from sitepulse.sources.tables import (
     SPECTRA,
     SPECTRA_COLUMNS,
 )
-from pyspark.sql import types as T
 
 KEY = ["datetime", "du_id"]
 
 
-def _stage(df: DataFrame, path: str) -> DataFrame:
+def stage(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a staging folder and continue from the written files."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
@@ -74,10 +75,10 @@ def upsert_days(
     what: str,
 ) -> None:
     """Merge ``incoming`` into the stored rows of its days and rewrite only those days."""
-    incoming = _stage(incoming, f"{staging}/incoming")
+    incoming = stage(incoming, f"{staging}/incoming")
     days = incoming.select(day_of("datetime").alias("day"))
     stored = _stored_days(spark, table_path, days, columns).select(*columns)
-    merged = _stage(merge(stored, incoming).select(*columns), f"{staging}/merged")
+    merged = stage(merge(stored, incoming).select(*columns), f"{staging}/merged")
     write_by_day(merged, table_path, KEY, what=what)
 
 
@@ -103,17 +104,17 @@ def load_spectra(
     )
     spectra = read_stored(spark, spectra_path, SPECTRA)
     axes = read_stored(spark, frequencies_path, FREQUENCIES, by_day=False)
-    new_axes = _stage(frequency_axes(spectra, axes, rate), f"{staging}/new_axes")
+    new_axes = stage(frequency_axes(spectra, axes, rate), f"{staging}/new_axes")
     new_axes.write.mode("append").parquet(frequencies_path)
 
 
 def rewrite_uptime(spark: SparkSession, readings_path: str, new_uptime: DataFrame, staging: str) -> None:
     """Write new uptime values into the stored readings of the affected days only;
     rows without a matching key are not inserted."""
-    new_uptime = _stage(new_uptime, f"{staging}/updates")
+    new_uptime = stage(new_uptime, f"{staging}/updates")
     days = new_uptime.select(day_of("datetime").alias("day"))
     stored = _stored_days(spark, readings_path, days).select(*READINGS_COLUMNS)
-    updated = _stage(keyed_update(stored, new_uptime, KEY, ["uptime"]), f"{staging}/updated")
+    updated = stage(keyed_update(stored, new_uptime, KEY, ["uptime"]), f"{staging}/updated")
     write_by_day(updated, readings_path, KEY, what="readings")
 
 
@@ -150,17 +151,17 @@ def refresh_baselines(stored: DataFrame, recent: DataFrame, start, staging: str)
     if first_us is None:
         return None
     at_first = recent.filter(F.unix_micros("datetime") == F.lit(first_us)).select("du_id").distinct()
-    at_first = _stage(at_first, f"{staging}/first_slot_devices")
+    at_first = stage(at_first, f"{staging}/first_slot_devices")
     lookback = F.lit(day0 - dt.timedelta(days=BASELINE_LOOKBACK_DAYS))
     near = stored.filter((F.col("day") >= lookback) & (F.col("day") <= F.lit(day0))).select(*READINGS_COLUMNS)
     found = uptime_baseline(near.join(small(at_first), "du_id", "left_semi"), start).select("du_id", "base_uptime")
-    found = _stage(found, f"{staging}/baselines_near")
+    found = stage(found, f"{staging}/baselines_near")
     missing = at_first.join(found.select("du_id"), "du_id", "left_anti")
     if missing.limit(1).count() == 0:
         return found
     older = stored.filter(F.col("day") < lookback).select(*READINGS_COLUMNS)
     far = uptime_baseline(older.join(small(missing), "du_id", "left_semi"), start).select("du_id", "base_uptime")
-    return _stage(found.unionByName(far), f"{staging}/baselines")
+    return stage(found.unionByName(far), f"{staging}/baselines")
 
 
 def update_uptime_from_streaks(spark: SparkSession, readings_path: str, staging: str, start=None) -> None:
@@ -196,7 +197,7 @@ def registry_check(antennas: DataFrame) -> DataFrame:
 def load_registry(spark: SparkSession, antennas: DataFrame, folder: str) -> DataFrame:
     """Write valid registry rows to ``folder``/antennas and refused ones, with the rule
     they broke, to ``folder``/refused; returns the stored registry."""
-    checked = _stage(registry_check(antennas), f"{folder}/checked")
+    checked = stage(registry_check(antennas), f"{folder}/checked")
     checked.filter(F.col("rule").isNotNull()).write.mode("overwrite").parquet(f"{folder}/refused")
     valid = checked.filter(F.col("rule").isNull()).drop("rule")
     valid.write.mode("overwrite").parquet(f"{folder}/antennas")
@@ -209,7 +210,7 @@ def import_ledger(
     """Append names of a text ledger that the ledger table lacks; returns those names.
     A second import of the same lines appends nothing."""
     ledger = read_stored(spark, ledger_path, PROCESSED_FILES, by_day=False)
-    names = _stage(ledger_import(ledger_lines, ledger), f"{staging}/names")
+    names = stage(ledger_import(ledger_lines, ledger), f"{staging}/names")
     append_to_ledger(spark, ledger_path, names, imported_at)
     return names
 
@@ -219,7 +220,7 @@ def append_to_ledger(spark: SparkSession, ledger_path: str, names: DataFrame, re
     ledger = read_stored(spark, ledger_path, PROCESSED_FILES, by_day=False)
     fresh = names.select("filename").distinct().join(ledger.select("filename"), "filename", "left_anti")
     stamp = F.timestamp_micros(F.lit(int(utc(recorded_at).timestamp() * 1_000_000)))
-    fresh = _stage(fresh.select("filename", stamp.alias("date_record")), f"{ledger_path}_staging/{uuid.uuid4().hex}")
+    fresh = stage(fresh.select("filename", stamp.alias("date_record")), f"{ledger_path}_staging/{uuid.uuid4().hex}")
     fresh.write.mode("append").parquet(ledger_path)
 
 
@@ -233,7 +234,7 @@ def record_intake(
     """Side effects of an intake pass: stage the outcomes, append accepted names to the
     ledger (once), add audit entries for rejected and unstable files (once per path and
     status) and write the cleanup manifest. Returns the staged outcomes."""
-    staged = _stage(outcomes, f"{folder}/outcomes/{uuid.uuid4().hex}")
+    staged = stage(outcomes, f"{folder}/outcomes/{uuid.uuid4().hex}")
     append_to_ledger(spark, f"{folder}/ledger", staged.filter(F.col("status") == "accepted"), recorded_at)
     write_audit(spark, f"{folder}/audit", audit_entries(staged))
     cleanup_manifest(staged, out_dir).write.mode("overwrite").parquet(f"{folder}/manifest")
@@ -258,7 +259,7 @@ def write_audit(spark: SparkSession, audit_path: str, entries: DataFrame) -> Non
     are already recorded."""
     existing = read_stored(spark, audit_path, AUDIT, by_day=False).select("path", "status")
     entries = entries.join(existing, ["path", "status"], "left_anti")
-    staged = _stage(entries.select(*AUDIT_COLUMNS), f"{audit_path}_staging/{uuid.uuid4().hex}")
+    staged = stage(entries.select(*AUDIT_COLUMNS), f"{audit_path}_staging/{uuid.uuid4().hex}")
     staged.write.mode("append").partitionBy("status").parquet(audit_path)
 
 

@@ -316,7 +316,7 @@ class ReadingsRollup:
         staging = f"{self.folder}/staging/{batch_id}-{uuid.uuid4().hex}"
         batch = batch.withColumn("day", day_of(bucket_start("ts", MINUTE_US)))
         batch.write.mode("append").partitionBy("day").parquet(self.samples)
-        keys = loads._stage(
+        keys = loads.stage(
             batch.select(bucket_start("ts", MINUTE_US).alias("datetime"), "du_id", "day").distinct(),
             f"{staging}/keys",
         )
@@ -339,16 +339,16 @@ class ReadingsRollup:
             first_touch = first_touch.join(known, KEY, "left_anti")
         originals = stored.withColumn("_stored", F.lit(True))
         new_base = first_touch.join(originals, KEY, "left").withColumn("_stored", F.coalesce("_stored", F.lit(False)))
-        loads._stage(new_base, f"{staging}/new_base").write.mode("append").partitionBy("day").parquet(self.base)
+        loads.stage(new_base, f"{staging}/new_base").write.mode("append").partitionBy("day").parquet(self.base)
         base_rows = (
             spark.read.parquet(self.base)
             .filter(F.col("day").isin(day_values))
             .filter("_stored")
             .join(keys.select(*KEY), KEY, "left_semi")
         )
-        merged = loads._stage(merge_readings(base_rows.select(*READINGS_COLUMNS), rollup), f"{staging}/merged")
+        merged = loads.stage(merge_readings(base_rows.select(*READINGS_COLUMNS), rollup), f"{staging}/merged")
         rest = stored.join(keys.select(*KEY), KEY, "left_anti")
-        new_days = loads._stage(rest.unionByName(merged.select(*READINGS_COLUMNS)), f"{staging}/days")
+        new_days = loads.stage(rest.unionByName(merged.select(*READINGS_COLUMNS)), f"{staging}/days")
         write_by_day(new_days, self.readings, KEY, what="readings")
 
 
@@ -379,7 +379,7 @@ class UptimeRefresh:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         staging = f"{self.folder}/staging/{batch_id}-{uuid.uuid4().hex}"
-        batch = loads._stage(batch.select(*READINGS_COLUMNS).dropDuplicates(KEY), f"{staging}/batch")
+        batch = loads.stage(batch.select(*READINGS_COLUMNS).dropDuplicates(KEY), f"{staging}/batch")
         first_us = batch.agg(F.min(F.unix_micros("datetime")).alias("t")).first()["t"]
         if first_us is None:
             return
@@ -400,7 +400,7 @@ class UptimeRefresh:
         if stored is not None:
             current = loads._stored_days(spark, self.readings, days).select(*READINGS_COLUMNS)
             kept = current.join(batch.select(*KEY), KEY, "left_anti")
-            upserted = loads._stage(kept.unionByName(batch), f"{staging}/upserted")
+            upserted = loads.stage(kept.unionByName(batch), f"{staging}/upserted")
         else:
             upserted = batch
         write_by_day(upserted, self.readings, KEY, what="readings")
@@ -476,7 +476,7 @@ class FileIntake:
         spark, folder = self.spark, self.folder
         staging = f"{folder}/staging/{batch_id}-{uuid.uuid4().hex}"
         bucket = F.pmod(F.xxhash64("path"), F.lit(OUTCOME_BUCKETS)).cast("bigint")
-        batch = loads._stage(batch.withColumn("bucket", bucket), f"{staging}/batch")
+        batch = loads.stage(batch.withColumn("bucket", bucket), f"{staging}/batch")
         batch.filter("kind = 'arrival'").select("path", "reason", "seen_at", "bucket").write.mode(
             "append"
         ).partitionBy("bucket").parquet(f"{folder}/arrivals")
@@ -499,14 +499,14 @@ class FileIntake:
 
         ledger_at_start = spark.read.parquet(f"{folder}/ledger_at_start")
         fresh = intake_status(arrivals, file_stability(polls), ledger_at_start, self.pattern)
-        fresh = loads._stage(fresh.withColumn("bucket", bucket), f"{staging}/fresh")
+        fresh = loads.stage(fresh.withColumn("bucket", bucket), f"{staging}/fresh")
         old = _read_or_none(spark, f"{folder}/outcomes")
         if old is not None:
             old = old.join(F.broadcast(buckets), "bucket", "left_semi").join(fresh.select("path"), "path", "left_anti")
             merged = old.select(*fresh.columns).unionByName(fresh)
         else:
             merged = fresh
-        merged = loads._stage(merged, f"{staging}/merged")
+        merged = loads.stage(merged, f"{staging}/merged")
         (
             merged.repartition("bucket")
             .write.mode("overwrite")
@@ -524,7 +524,7 @@ class FileIntake:
         old_manifest = _read_or_none(spark, f"{folder}/manifest")
         if old_manifest is not None:
             manifest = manifest.join(old_manifest.select("raw_path"), "raw_path", "left_anti")
-        loads._stage(manifest, f"{staging}/manifest").write.mode("append").parquet(f"{folder}/manifest")
+        loads.stage(manifest, f"{staging}/manifest").write.mode("append").parquet(f"{folder}/manifest")
 
 
     def _load(self, accepted: DataFrame, staging: str, now: dt.datetime) -> DataFrame:
@@ -535,9 +535,9 @@ class FileIntake:
         ledger = read_stored(self.spark, f"{self.folder}/ledger", PROCESSED_FILES, by_day=False)
         new = accepted.join(ledger.select("filename"), "filename", "left_anti")
         args = {} if self.reader is None else {"reader": self.reader}
-        decoded = loads._stage(raw_files.decode_files(new, **args), f"{staging}/decoded")
+        decoded = loads.stage(raw_files.decode_files(new, **args), f"{staging}/decoded")
         loads.load_environment(self.spark, self.readings_path, raw_files.samples_of(decoded), f"{staging}/load")
-        failed = loads._stage(raw_files.failures_of(decoded), f"{staging}/failed")
+        failed = loads.stage(raw_files.failures_of(decoded), f"{staging}/failed")
         entries = failed.join(new.select("path", "filename", "decided_at"), "path").select(
             F.timestamp_micros(F.lit(int(now.timestamp() * 1_000_000))).alias("logged_at"),
             "path",
