@@ -204,6 +204,12 @@ def load_registry(spark: SparkSession, antennas: DataFrame, folder: str) -> Data
     return read_stored(spark, f"{folder}/antennas", ANTENNAS, by_day=False)
 
 
+def read_text_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """A ledger kept as a text file (one name per line) as rows of ``value``, ready for
+    ``import_ledger``; trimming and blank lines are handled there."""
+    return spark.read.text(path)
+
+
 def import_ledger(
     spark: SparkSession, ledger_path: str, ledger_lines: DataFrame, staging: str, imported_at: dt.datetime
 ) -> DataFrame:

@@ -147,3 +147,18 @@ def test_refresh_finds_old_baselines(spark):
         for k in range(3)
     )
     assert got == want
+
+
+def test_text_ledger_file_import(spark, tables):
+    import datetime as dt
+
+    base = folder()
+    text = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/processed.txt"
+    # made-up ledger lines: padding, CRLF endings, blank lines and a repeat
+    with open(text, "w", newline="") as fh:
+        fh.write("  GP80_a_MD_x-10s-1.bin\r\n\n\tGP80_a_MD_x-10s-2.bin \r\nGP80_a_MD_x-10s-1.bin\n   \n")
+    read_table(spark, tables, "processed_files").limit(0).write.parquet(f"{base}/ledger")
+    lines = loads.read_text_ledger(spark, text)
+    now = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    names = {r["filename"] for r in loads.import_ledger(spark, f"{base}/ledger", lines, f"{base}/s", now).collect()}
+    assert names == {"GP80_a_MD_x-10s-1.bin", "GP80_a_MD_x-10s-2.bin"}
