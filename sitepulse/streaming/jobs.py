@@ -32,6 +32,7 @@ def stream_active_devices_job(spark: SparkSession, tables_dir: str) -> DataFrame
 def stream_file_arrivals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = _folder(spark, "stream_file_arrivals")
     source = streams.table_stream(spark, tables_dir, "arrivals")
+    streams.run_new_files(source, f"{folder}/new_files", f"{folder}/checkpoint_new_files")
     streams.run_file_arrivals(source, f"{folder}/arrivals", f"{folder}/checkpoint")
     return streams.read_file_arrivals(spark, f"{folder}/arrivals")
 

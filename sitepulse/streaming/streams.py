@@ -166,6 +166,20 @@ def run_file_arrivals(arrivals_stream: DataFrame, out: str, checkpoint: str) ->
     q.awaitTermination()
 
 
+def run_new_files(arrivals_stream: DataFrame, out: str, checkpoint: str) -> None:
+    """Append each new path once to a Parquet folder. The file sink commits through its
+    own log, so a restart neither repeats nor loses a path."""
+    q = (
+        new_files(arrivals_stream)
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start(out)
+    )
+    q.awaitTermination()
+
+
 def read_file_arrivals(spark: SparkSession, out: str) -> DataFrame:
     log = read_stored(spark, out, ARRIVALS_LOG, by_day=False)
     return latest_per_key(log, ["path"], ["first_seen_at", "n_events"]).select(

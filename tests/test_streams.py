@@ -187,3 +187,15 @@ def test_directory_events_emit_each_file_once(spark):
     streams.run_file_arrivals(directory_events(spark, raw), f"{folder}/out", f"{folder}/cp")
     got = {r["path"].rsplit("/", 1)[1]: r["n_events"] for r in streams.read_file_arrivals(spark, f"{folder}/out").collect()}
     assert got == {f"GP80_20240101_MD_UD5-10s-{k}.bin": 1 for k in (0, 1, 2, 9)}
+
+
+def test_new_files_emitted_once_across_restarts(spark, tables):
+    folder = scratch()
+    src = split_table(spark, tables, "arrivals", 3, folder)
+    for per_batch in (1, 2):  # a restart with another batch size resumes from the checkpoint
+        source = streams.table_stream(spark, src, "arrivals", files="part-*", files_per_batch=per_batch)
+        streams.run_new_files(source, f"{folder}/emitted", f"{folder}/cp")
+    emitted = spark.read.parquet(f"{folder}/emitted")
+    want = read_table(spark, tables, "arrivals").filter(F.col("reason").isin("created", "moved")).select("path").distinct()
+    assert emitted.count() == want.count()
+    assert emitted.select("path").exceptAll(want).count() == 0
