@@ -51,3 +51,13 @@ def test_device_windows_are_split_by_day(spark, sf):
         assert specs
         for spec in specs:
             assert "_sp_day" in spec, spec
+
+
+def test_broadcast_only_below_checked_size(spark):
+    from sitepulse.operators.ranges import small
+
+    devices = spark.range(0, 50).withColumnRenamed("id", "du_id")
+    facts = spark.range(0, 1000).selectExpr("id % 50 AS du_id", "id AS v")
+    assert "BroadcastExchange" in plan(facts.join(small(devices, limit=100), "du_id"))
+    # above the limit the frame comes back unhinted and the planner picks the join
+    assert small(devices, limit=10) is devices
