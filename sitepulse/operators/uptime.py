@@ -139,7 +139,7 @@ def uptime_in_range(readings: DataFrame, start=None, end=None) -> DataFrame:
     the gap is under one hour."""
     start, end = resolve_range(readings, start, end)
     in_range = time_range(readings, start, end)
-    slots = with_neighbours(_slots(in_range), [], "datetime", prev_col="prev_slot")
+    slots = slot_sequence(in_range)
     present = in_range.filter(F.col("temperature").isNotNull()).select("datetime", "du_id")
     dev = with_neighbours(present, ["du_id"], "datetime", prev_col="prev_row")
     dev = dev.join(slots, "datetime", "inner")
@@ -153,7 +153,10 @@ def uptime_in_range(readings: DataFrame, start=None, end=None) -> DataFrame:
         .otherwise(F.lit(0).cast(DEC))
     )
     per_device = dev.groupBy("du_id").agg(F.sum(earned).alias("_sec"))
-    span = observation_span(readings, start, end).select("duration")
+    # The observed span is that of the in-range slots, read from the written sequence.
+    span = slots.agg(
+        (seconds_between(F.max("datetime"), F.min("datetime")) + F.lit(FIRST_SLOT_SECONDS)).cast(DEC).alias("duration")
+    )
     out = _devices(readings).join(per_device, "du_id", "left").crossJoin(F.broadcast(span))
     sec = F.coalesce("_sec", F.lit(0).cast(DEC)).cast(DEC)
     pct = F.when(
@@ -171,7 +174,7 @@ def uptime_daily(readings: DataFrame) -> DataFrame:
     also at the previous slot and the gap is under an hour), and their share of the
     day's observed span (last - first slot of the day + 60 s), to 2 decimals."""
     day = day_of("datetime")
-    slots = with_neighbours(_slots(readings), [], "datetime", prev_col="prev_slot")
+    slots = slot_sequence(readings)
     present = readings.filter(F.col("temperature").isNotNull()).select("datetime", "du_id")
     dev = with_neighbours(present, ["du_id"], "datetime", prev_col="prev_row").join(slots, "datetime", "inner")
     first_of_day = F.col("prev_slot").isNull() | (day_of("prev_slot") != day)
