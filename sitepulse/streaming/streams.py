@@ -81,9 +81,9 @@ def active_device_counts(readings_stream: DataFrame, watermark: str | None = Non
     return pairs.groupBy("time").agg(F.count("*").alias("count"))
 
 
-def run_active_devices(readings_stream: DataFrame, out: str, checkpoint: str) -> None:
+def run_active_devices(readings_stream: DataFrame, out: str, checkpoint: str, watermark: str | None = None) -> None:
     q = (
-        active_device_counts(readings_stream)
+        active_device_counts(readings_stream, watermark)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(lambda df, batch_id: _append_changelog(df, batch_id, out))

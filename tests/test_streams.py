@@ -199,3 +199,12 @@ def test_new_files_emitted_once_across_restarts(spark, tables):
     want = read_table(spark, tables, "arrivals").filter(F.col("reason").isin("created", "moved")).select("path").distinct()
     assert emitted.count() == want.count()
     assert emitted.select("path").exceptAll(want).count() == 0
+
+
+def test_active_devices_with_watermark(spark, tables):
+    folder = scratch()
+    src = split_table(spark, tables, "readings", 3, folder)
+    source = streams.table_stream(spark, src, "readings", files="part-*", files_per_batch=1)
+    # a watermark wider than the table's span drops nothing
+    streams.run_active_devices(source, f"{folder}/out", f"{folder}/cp", watermark="3650 days")
+    compare(streams.read_active_devices(spark, f"{folder}/out"), tables, sql_for("stream_active_devices"))
