@@ -8,7 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitepulse.llm import decontamination, fingerprints, packing, urls
+from sitepulse.llm import decontamination, fingerprints, jaccard, language_model, lines, packing, quality, strings, toxicity, urls
+from sitepulse.llm.labels import crc_bucket
 
 #: Rules of the URL job, as (verdict, host/path).
 URL_RULES = [
@@ -65,3 +66,47 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"),
     )
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document; a quarter of the labels is held out of the model."""
+    documents, held_out = table(spark, tables_dir, "documents"), crc_bucket(F.col("doc_id"), 4) == 2
+    model = quality.fit_quality(documents, table(spark, tables_dir, "labels").filter(~held_out))
+    return _judged(quality.score_quality(documents, model), held_out)
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; a third of the labels is held out of the model."""
+    documents, held_out = table(spark, tables_dir, "documents"), crc_bucket(F.col("doc_id"), 3) == 1
+    model = toxicity.fit_toxicity(documents, table(spark, tables_dir, "labels").filter(~held_out))
+    return _judged(toxicity.score_toxicity(documents, model), held_out)
+
+
+def _judged(scores: DataFrame, held_out) -> DataFrame:
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every text by a model of nine tenths of the documents."""
+    held_out = crc_bucket(F.col("doc_id"), 10) == 0
+    scores = language_model.score_texts(table(spark, tables_dir, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate component of every document."""
+    found = jaccard.near_duplicate_classes(table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_shingles", F.col("component").alias("component_id"))
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the runs of lines that came before, and how many went."""
+    left = lines.without_repeated_lines(table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "text", "removed_lines")
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without its 400-byte strings that occur elsewhere."""
+    left = strings.without_repeated_strings(table(spark, tables_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
+    return left.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -60,11 +60,17 @@ class _Powers:
 _powers = _Powers()
 
 
-def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hashes of the byte ranges ``data[start:end]``."""
+def running_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(sums[end] - sums[start]) * down[start]`` is the polynomial of ``data[start:end]``."""
     up, down = _powers.get(len(data) + 1)
     sums = np.zeros(len(data) + 1, U64)
     np.cumsum(BYTE_VALUES[data] * up[: len(data)], out=sums[1:])
+    return sums, down
+
+
+def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the byte ranges ``data[start:end]``."""
+    sums, down = running_sums(data)
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(U64))
 
 
@@ -92,11 +98,12 @@ def slices(batch: pa.RecordBatch, text: str, most: int = 1 << 21) -> Iterator[pa
 
 class Words:
     """Words of each row: ``hashes`` of all words in order, ``first[i]:first[i + 1]`` those
-    of row ``i``; A-Z are lower-cased."""
+    of row ``i``; A-Z are lower-cased unless ``lower`` is false. ``starts`` are their places
+    in the column's bytes."""
 
-    def __init__(self, column: pa.Array, word_bytes: np.ndarray = TOKEN_BYTES):
+    def __init__(self, column: pa.Array, word_bytes: np.ndarray = TOKEN_BYTES, lower: bool = True):
         data, offsets = column_bytes(column)
-        data = LOWER[data]
+        data = LOWER[data] if lower else data
         inside = np.zeros(len(data) + 1, bool)
         inside[:-1] = word_bytes[data]
         before = np.zeros(len(data) + 1, bool)
@@ -109,6 +116,7 @@ class Words:
         after[:] = ~inside[1:] | breaks[1:]
         ends = np.flatnonzero(inside[:-1] & after) + 1
         self.hashes = range_hashes(data, starts, ends)
+        self.starts, self.lengths = starts, ends - starts
         self.first = np.searchsorted(starts, offsets)
         self.counts = np.diff(self.first)
 
