@@ -56,8 +56,8 @@ def sets(column: pa.Array) -> list[np.ndarray]:
 
 
 def bitmap(shingles: np.ndarray) -> bytes:
-    """Each shingle flips one bit; between two and four bits a shingle, 64 at least."""
-    bits = max(64, 1 << int(2 * len(shingles) - 1).bit_length()) if len(shingles) else 64
+    """Each shingle flips one bit; between one and two bits a shingle, 64 at least."""
+    bits = max(64, 1 << int(len(shingles)).bit_length())
     flips = np.bincount((shingles & U64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(flips.astype(np.uint8), bitorder="little").tobytes()
 
@@ -284,18 +284,19 @@ def near_duplicate_classes(documents: DataFrame, text: str = "text", key: str =
     # Equal sets are one vertex, whose text is that of one of its documents.
     vertices = scratch.keep("vertices", nodes.filter("_size > 0").groupBy("_set").agg(F.min("_row").alias("_row"), F.first("_size").alias("size"), F.first("_bits").alias("bits")))
 
-    of = lambda n: nodes.select(F.col("_node").alias(f"node_{n}"), F.col("_set").alias(n), F.col("_size").alias(f"size_{n}"), F.col("_bits").alias(f"bits_{n}"))
+    set_of = lambda n: nodes.select(F.col("_node").alias(f"node_{n}"), F.col("_set").alias(n))
+    bits_of = lambda n: vertices.select(F.col("_set").alias(n), F.col("size").alias(f"size_{n}"), F.col("bits").alias(f"bits_{n}"))
     pairs = _unpacked(found, PAIRS, ["node_a", "node_b", "full"]).groupBy("node_a", "node_b").agg(F.max("full").alias("full"))
-    pairs = pairs.join(of("a"), "node_a").join(of("b"), "node_b").filter("a <> b")
-    close_pairs = pairs.select("a", "b", "full", "size_a", "size_b", "bits_a", "bits_b").mapInArrow(_bounded, "a long, b long, full long, differing long")
-    close_pairs = close_pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.max("full").alias("full"), F.min("differing").alias("differing"))
+    pairs = pairs.join(set_of("a"), "node_a").join(set_of("b"), "node_b").filter("a <> b")
+    pairs = pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.max("full").alias("full"))
+    close_pairs = pairs.join(bits_of("a"), "a").join(bits_of("b"), "b").select("a", "b", "full", "size_a", "size_b", "bits_a", "bits_b").mapInArrow(_bounded, "a long, b long, full long, differing long")
     # Of a large group's pairs the closest few of each text join most copies.
     rank = F.row_number().over(Window.partitionBy("a", "full").orderBy("differing", "b"))
     first = close_pairs.withColumn("rank", rank).filter("full = 1 OR rank <= 4").select("a", "b")
     links = scratch.keep("links", _verified(rows, vertices, first, scratch, "first"))
     classes = components(links.select(F.col("a").alias("u"), F.col("b").alias("v")), scratch, "classes")
 
-    apart = _tiles_apart(_unpacked(found, GROUPS, ["group", "_node", "band"]), nodes, classes)
+    apart = _tiles_apart(_unpacked(found, GROUPS, ["group", "_node", "band"]), nodes, vertices, classes)
     more = scratch.keep("more", _verified(rows, vertices, apart, scratch, "second"))
     if not more.isEmpty():
         every = links.union(more)
@@ -326,16 +327,16 @@ def _verified(rows: DataFrame, vertices: DataFrame, pairs: DataFrame, scratch: S
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(_linked, "a long, b long").distinct()
 
 
-def _tiles_apart(groups: DataFrame, nodes: DataFrame, classes: DataFrame) -> DataFrame:
+def _tiles_apart(groups: DataFrame, nodes: DataFrame, vertices: DataFrame, classes: DataFrame) -> DataFrame:
     """Pairs of large groups that are in different classes and may link.
 
     In each group the largest class needs no look inside, so only documents outside of it are
     compared with all others: tile by tile, where sizes are compatible."""
-    rows = groups.join(nodes.select("_node", "_set", "_size", "_bits"), "_node").groupBy("group", "_set").agg(F.first("band").alias("band"), F.first("_size").alias("size"), F.first("_bits").alias("bits"))
-    rows = rows.join(classes.select(F.col("u").alias("_set"), F.col("v").alias("class")), "_set", "left").withColumn("class", F.coalesce("class", "_set"))
+    named = nodes.select("_node", "_set").join(classes.select(F.col("u").alias("_set"), F.col("v").alias("class")), "_set", "left")
+    rows = groups.join(named.withColumn("class", F.coalesce("class", "_set")), "_node").groupBy("group", "_set", "class").agg(F.min("band").alias("band"))
     counts = rows.groupBy("group", "class").count()
     main = counts.groupBy("group").agg(F.max_by("class", F.struct("count", "class")).alias("main"), F.count("*").alias("classes")).filter("classes > 1")
-    rows = rows.join(main.select("group", "main"), "group")
+    rows = rows.join(main.select("group", "main"), "group").join(vertices.select("_set", "size", "bits"), "_set")
 
     def tiles(rows: DataFrame, name: str) -> DataFrame:
         slots = rows.groupBy("group", "band").agg(F.ceil(F.count("*") / TILE).alias("slots"))
