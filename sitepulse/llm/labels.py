@@ -22,14 +22,14 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, most: i
     of their keys, and class 1's share of all labels. Null keys and labels don't count; of
     several labels of one key the highest holds."""
     known = (
-        labels.select(F.col(key).alias("_key"), (F.col(label) > 0).cast("int").alias("label")).dropna()
-        .groupBy("_key").agg(F.max("label").alias("label"))
+        labels.select(F.col(key).alias("_key"), (F.col(label) > 0).cast("int").alias("_label")).dropna()
+        .groupBy("_key").agg(F.max("_label").alias("_label"))
     )
-    share = known.agg(F.avg("label")).first()[0] or 0.0
+    share = known.agg(F.avg("_label")).first()[0] or 0.0
     order = (F.xxhash64("_key"), "_key")
-    chosen = known.filter("label = 0").orderBy(*order).limit(most).union(known.filter("label = 1").orderBy(*order).limit(most))
-    sample = documents.join(F.broadcast(chosen), F.col(key) == F.col("_key"))
-    return sample.select(F.col(text).cast("string").alias("text"), "label"), share
+    chosen = known.filter("_label = 0").orderBy(*order).limit(most).union(known.filter("_label = 1").orderBy(*order).limit(most))
+    sample = documents.select(F.col(key), F.col(text)).join(F.broadcast(chosen), F.col(key) == F.col("_key"))
+    return sample.select(F.col(text).cast("string").alias("text"), F.col("_label").alias("label")), share
 
 
 def collected_features(sample: DataFrame, features: Callable[[pa.Array], np.ndarray], width: int, most: int) -> tuple[np.ndarray, np.ndarray]:

@@ -259,7 +259,7 @@ def _finish(shared):
         kinds = table["kind"].to_pylist()
         pairs = list(zip(kinds, table["a"].to_pylist(), table["b"].to_pylist()))
         facts = pa.ipc.open_stream(next(a for k, a, _ in pairs if k == ROWS)).read_all()
-        score, base, known = np.zeros(facts.num_rows), np.array(facts["_base"], float), np.array(facts["_known"], np.int64)
+        score, base, known = np.zeros(facts.num_rows), facts["_base"].to_numpy().astype(float), facts["_known"].to_numpy().copy()
         for kind, a, b in pairs:
             if kind == SHARES:
                 value, lows = np.frombuffer(a), np.frombuffer(b, np.uint32).reshape(DISCOUNTED, -1)

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -108,31 +109,40 @@ def repeated_offsets(group: np.ndarray, left: np.ndarray, left_n: np.ndarray, ri
     end earlier, after left_n and right_n bytes."""
     (left_order, left_shared), (right_order, right_shared) = _common(group, left, left_n), _common(group, right, right_n)
     index = np.arange(len(group))
+    # How much each row shares with its closest neighbour in each order.
+    most_left, most_right = np.empty(len(group), np.int64), np.empty(len(group), np.int64)
+    for order, shared, most in ((left_order, left_shared, most_left), (right_order, right_shared, most_right)):
+        most[order] = np.maximum(shared, np.append(shared[1:], -1))
     for before in range(REACH + 1):
         after = REACH - before
-        code = np.zeros(len(group), np.int64)
+        fits = np.flatnonzero((most_left >= before) & (most_right >= after))
+        if len(fits) < 2:
+            continue
+        code = np.zeros(len(fits), np.int64)
         for order, shared, need in ((left_order, left_shared, before), (right_order, right_shared, after)):
             same = np.empty(len(group), np.int64)
             # Neighbours that share enough are in one class, named by its first place.
             same[order] = np.maximum.accumulate(np.where(shared < need, index, 0))
-            code = code * len(group) + same
-        fits = np.flatnonzero((left_n >= before) & (right_n >= after))
-        _, place, many = np.unique(code[fits], return_inverse=True, return_counts=True)
-        yield before, fits[many[place] > 1]
+            code = code * len(group) + same[fits]
+        by_code = np.argsort(code)
+        equal = code[by_code][1:] == code[by_code][:-1]
+        again = np.concatenate([equal, [False]]) | np.concatenate([[False], equal])
+        yield before, fits[by_code[again]]
 
 
 def _merged(row: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
-    order = np.lexsort((start, row))
+    order = np.lexsort((end, start, row))
     row, start, end = row[order], start[order], end[order]
     if len(row):
-        # Each string has the same length, so ends are in order too.
+        # Ends are in the order of the starts within a row, see the callers.
         new = np.concatenate([[True], (row[1:] != row[:-1]) | (start[1:] > end[:-1])])
         last = np.append(np.flatnonzero(new)[1:] - 1, len(row) - 1)
         row, start, end = row[new], start[new], end[last]
     return pa.RecordBatch.from_arrays([pa.array(row, pa.int64()), pa.array(start, pa.int64()), pa.array(end, pa.int64())], names=["row_hash", "start", "end"])
 
 
-CONTEXT = "row_hash long, at long, anchor long, left_bytes binary, right_bytes binary"
+ANCHORS = "row_hash long, at long, end long, anchor long"
+CONTEXTS = "row_hash long, at long, anchor long, context long, left_bytes binary, right_bytes binary"
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, int, np.ndarray]]:
@@ -143,12 +153,31 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
                 yield batch, i, data[offsets[i] : offsets[i + 1]]
 
 
+def _context_hashes(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(start, end, hash) of the bytes that strings around each anchor can reach."""
+    start, end = np.maximum(at - REACH, 0), np.minimum(at + LENGTH, len(data))
+    sums, down = running_sums(data)
+    return start, end, mix(mix((sums[end] - sums[start]) * down[start]) + (at - start).astype(U64) * U64(1024) + (end - at).astype(U64))
+
+
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch, i, data in _texts(batches):
-        at, hashes = anchors(data)
-        if len(at):
-            row = batch.column("row_hash")[i].as_py()
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), row)), pa.array(at), pa.array(hashes.view(np.int64))], names=["row_hash", "at", "anchor"])
+    """Anchors (without end), and what is known to repeat: of anchors with equal bytes all
+    around them in one batch, only the first goes on, and the bytes around all of them repeat.
+    So copies and texts that repeat one word send few anchors."""
+    for whole in batches:
+        found = []
+        for batch, i, data in _texts([whole]):
+            at, hashes = anchors(data)
+            if len(at):
+                found.append((np.full(len(at), batch.column("row_hash")[i].as_py()), at, hashes.view(np.int64), *_context_hashes(data, at)))
+        if not found:
+            continue
+        row, at, anchor, start, end, context = (np.concatenate(x) for x in zip(*found))
+        _, first, place, many = np.unique(context, return_index=True, return_inverse=True, return_counts=True)
+        known = _merged(*(x[many[place] > 1] for x in (row, start, end)))
+        none = pa.nulls(known.num_rows, pa.int64())
+        yield pa.RecordBatch.from_arrays([*known.columns, none], names=["row_hash", "at", "end", "anchor"])
+        yield pa.RecordBatch.from_arrays([pa.array(row[first]), pa.array(at[first]), pa.nulls(len(first), pa.int64()), pa.array(anchor[first])], names=["row_hash", "at", "end", "anchor"])
 
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,9 +187,10 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         raw, row = data.tobytes(), batch.column("row_hash")[i].as_py()
         sums, down = running_sums(data)
         hashes = mix((sums[at + ANCHOR] - sums[at]) * down[at]).view(np.int64)
+        context = _context_hashes(data, at)[2].view(np.int64)
         yield pa.RecordBatch.from_arrays(
-            [pa.array([row] * len(at), pa.int64()), pa.array(at), pa.array(hashes), pa.array([raw[max(0, a - REACH) : a] for a in at], pa.binary()), pa.array([raw[a + ANCHOR : a + LENGTH] for a in at], pa.binary())],
-            names=["row_hash", "at", "anchor", "left_bytes", "right_bytes"],
+            [pa.array([row] * len(at), pa.int64()), pa.array(at), pa.array(hashes), pa.array(context), pa.array([raw[max(0, a - REACH) : a] for a in at], pa.binary()), pa.array([raw[a + ANCHOR : a + LENGTH] for a in at], pa.binary())],
+            names=["row_hash", "at", "anchor", "context", "left_bytes", "right_bytes"],
         )
 
 
@@ -171,15 +201,22 @@ def _matrix(values: list[bytes], backwards: bool) -> tuple[np.ndarray, np.ndarra
 
 def _repeats(table: pa.Table) -> pa.Table:
     """Repeated strings around the anchors of one part, as merged byte ranges."""
+    _, first, place, many = np.unique(table["context"].to_numpy(), return_index=True, return_inverse=True, return_counts=True)
+    rows, at = table["row_hash"].to_numpy(), table["at"].to_numpy()
+    left_all, right_all = (pc.binary_length(table[c]).to_numpy() for c in ("left_bytes", "right_bytes"))
+    # Where all bytes around are equal, all strings there repeat; one of each goes on.
+    equal = many[place] > 1
+    known = _merged(rows[equal], (at - left_all)[equal], (at + ANCHOR + right_all)[equal])
+    table, rows, at = table.take(pa.array(first)), rows[first], at[first]
+
     _, group = np.unique(table["anchor"].to_numpy(), return_inverse=True)
     (left, left_n), (right, right_n) = _matrix(table["left_bytes"].to_pylist(), True), _matrix(table["right_bytes"].to_pylist(), False)
-    rows, at = table["row_hash"].to_numpy(), table["at"].to_numpy()
-    found = [(hit, np.full(len(hit), before, np.int32)) for before, hit in repeated_offsets(group, left, left_n, right, right_n) if len(hit)]
+    found = [(hit, np.full(len(hit), before, np.int32)) for before, hit in repeated_offsets(group, left, left_n, right, right_n)]
     if not found:
-        return pa.Table.from_batches([_merged(*np.zeros((3, 0), np.int64))])
+        return pa.Table.from_batches([known])
     hit, before = (np.concatenate([x[i] for x in found]) for i in range(2))
     start = at[hit] - before
-    return pa.Table.from_batches([_merged(rows[hit], start, start + LENGTH)])
+    return pa.Table.from_batches([known, _merged(rows[hit], start, start + LENGTH)])
 
 
 def repeated_ranges(documents: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -189,14 +226,16 @@ def repeated_ranges(documents: DataFrame, text: str = "text", key: str = "doc_id
     spark = documents.sparkSession
     scratch = Scratch(spark, "strings")
     rows = documents.select(row_hash(F.col(key), F.col(text)).alias("row_hash"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("_text"))
-    found = scratch.keep("anchors", rows.mapInArrow(_anchor_rows, "row_hash long, at long, anchor long"))
+    found = scratch.keep("anchors", rows.mapInArrow(_anchor_rows, ANCHORS))
+    known = found.filter("end IS NOT NULL").select("row_hash", F.col("at").alias("start"), "end")
+    found = found.filter("end IS NULL").select("row_hash", "at", "anchor")
     again = found.groupBy("anchor").count().filter("count > 1").select("anchor")
     places = found.join(again, "anchor").groupBy("row_hash").agg(F.collect_list("at").alias("ats"))
-    contexts = rows.join(places, "row_hash").mapInArrow(_contexts, CONTEXT)
+    contexts = rows.join(places, "row_hash").mapInArrow(_contexts, CONTEXTS)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions")) * 4
     part = F.pmod(F.xxhash64("anchor"), F.lit(parts))
     ranges = contexts.groupBy(part.alias("part")).applyInArrow(_repeats, "row_hash long, start long, end long")
-    return ranges.groupBy("row_hash").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    return ranges.union(known).groupBy("row_hash").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
 
 
 def without_repeated_strings(documents: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
