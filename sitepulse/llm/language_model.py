@@ -29,8 +29,8 @@ from sitepulse.llm.words import U64, Words, mix, slices
 CLASSES = 1 << 17
 DISCOUNTED = 5
 #: Tokens for each part of the n-gram table, and for each packed block of documents.
-PART_TOKENS = 4_000_000
-BLOCK_TOKENS = 3_000_000
+PART_TOKENS = 2_000_000
+BLOCK_TOKENS = 1_500_000
 #: Twice as many and a bit for the training mark fit into 16 bits.
 BLOCK_ROWS = 15_000
 END = mix(np.array([0x656E64], U64))[0]
