@@ -133,15 +133,16 @@ def active_devices_hourly(readings: DataFrame, start=None, end=None, approximate
     """Distinct devices with an in-range row, for every hour from trunc(start) to
     trunc(end) inclusive; empty hours give 0.
 
-    ``approximate`` uses HyperLogLog++ sketches (relative standard deviation 1%), whose
-    partial aggregates are fixed-size however many devices report."""
+    ``approximate`` uses HyperLogLog sketches (relative standard deviation under 1%), whose
+    partial aggregates have a bounded size however many devices report and which count
+    small fleets all but exactly."""
     start, end = resolve_range(readings, start, end)
     if start is None:
         return readings.sparkSession.createDataFrame([], "time timestamp, count bigint")
     hours = _hours(readings.sparkSession, start, end)
     rows = time_range(readings, start, end)
     distinct = (
-        F.approx_count_distinct("du_id", 0.01) if approximate else F.count_distinct("du_id")
+        F.hll_sketch_estimate(F.hll_sketch_agg("du_id", 14)) if approximate else F.count_distinct("du_id")
     )
     counts = rows.groupBy(bucket_start("datetime", HOUR_US).alias("time")).agg(
         distinct.alias("_n")

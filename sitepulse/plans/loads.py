@@ -239,14 +239,21 @@ def record_intake(
 ) -> DataFrame:
     """Side effects of an intake pass: stage the outcomes, append accepted names to the
     ledger (once), add audit entries for rejected and unstable files (once per path and
-    status) and write the cleanup manifest. Returns the staged outcomes."""
+    status) and add newly accepted files to the cleanup manifest, which keeps the entries of
+    earlier passes. Returns the staged outcomes."""
     staged = stage(outcomes, f"{folder}/outcomes/{uuid.uuid4().hex}")
     append_to_ledger(spark, f"{folder}/ledger", staged.filter(F.col("status") == "accepted"), recorded_at)
     write_audit(spark, f"{folder}/audit", audit_entries(staged))
-    cleanup_manifest(staged, out_dir).write.mode("overwrite").parquet(f"{folder}/manifest")
+    listed = read_stored(spark, f"{folder}/manifest", MANIFEST, by_day=False)
+    new = cleanup_manifest(staged, out_dir).join(listed.select("raw_path"), "raw_path", "left_anti")
+    new = stage(new.select(*MANIFEST.names), f"{folder}/manifest_staging/{uuid.uuid4().hex}")
+    new.write.mode("append").parquet(f"{folder}/manifest")
     return staged
 
 
+MANIFEST = T.StructType([T.StructField(c, T.StringType()) for c in ("filename", "raw_path", "converted_path")])
+
+
 AUDIT_COLUMNS = ["logged_at", "path", "status", "message", "line"]
 # Stored audit log; ``status`` is the partition column.
 AUDIT = T.StructType(

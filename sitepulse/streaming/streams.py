@@ -34,13 +34,24 @@ KEY = ["datetime", "du_id"]
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(path)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(path) and files.getFileStatus(path).isDirectory()
+
+
 def table_stream(spark: SparkSession, folder: str, name: str, files: str | None = None, files_per_batch: int | None = None):
-    """Stream the Parquet files of table ``name`` found in ``folder`` (by default the
-    file ``<name>.parquet``; ``files`` is another glob). Files already present are the
-    backlog and are processed first."""
+    """Stream the Parquet files of table ``name`` in ``folder``: those of the folder
+    ``<name>.parquet``, or that file itself where the table is a single file. ``files`` is
+    another glob, for files directly in ``folder``. Files already present are the backlog
+    and are processed first."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    table = f"{folder}/{name}.parquet"
+    if files is None and _is_folder(spark, table):
+        return reader.parquet(table)
     return reader.option("pathGlobFilter", files or f"{name}.parquet").parquet(folder)
 
 
@@ -534,7 +545,8 @@ class FileIntake:
             accepted = self._load(accepted, staging, now)
         loads.append_to_ledger(spark, f"{folder}/ledger", accepted, now)
         loads.write_audit(spark, f"{folder}/audit", audit_entries(fresh))
-        manifest = cleanup_manifest(fresh)
+        # Only files that were loaded may be removed.
+        manifest = cleanup_manifest(accepted)
         old_manifest = _read_or_none(spark, f"{folder}/manifest")
         if old_manifest is not None:
             manifest = manifest.join(old_manifest.select("raw_path"), "raw_path", "left_anti")

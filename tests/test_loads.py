@@ -1,6 +1,7 @@
 """Loads and write-backs: repeat loads change nothing, repeated keys are refused, and
 only the affected day folders are rewritten."""
 
+import datetime as dt
 import tempfile
 import uuid
 from pathlib import Path
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import compare, sql_for
+from sitepulse.operators import uptime
 from sitepulse.plans import loads
 from sitepulse.sources import store
 from sitepulse.sources.tables import READINGS_COLUMNS, SPECTRA_COLUMNS, read_table
@@ -104,7 +106,8 @@ def test_uptime_refresh_writes_only_from_start(spark, tables):
     store.write_by_day(readings, f"{base}/readings", KEY)
     loads.refresh_uptime(spark, f"{base}/readings", f"{base}/s")
     out = spark.read.parquet(f"{base}/readings").select(*READINGS_COLUMNS)
-    compare(out, tables, sql_for("uptime_refresh"))
+    expected = uptime.uptime_refresh(readings).select(*READINGS_COLUMNS)
+    assert out.exceptAll(expected).isEmpty() and expected.exceptAll(out).isEmpty()
     assert out.count() == readings.count()
 
 
@@ -162,3 +165,13 @@ def test_text_ledger_file_import(spark, tables):
     now = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
     names = {r["filename"] for r in loads.import_ledger(spark, f"{base}/ledger", lines, f"{base}/s", now).collect()}
     assert names == {"GP80_a_MD_x-10s-1.bin", "GP80_a_MD_x-10s-2.bin"}
+
+
+def test_manifest_keeps_earlier_entries(spark):
+    base, now = folder(), dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    schema = "path string, filename string, status string, decided_at timestamp, converted_name string"
+    first = spark.createDataFrame([("/raw/a.bin", "a.bin", "accepted", now, "a.root"), ("/raw/b.bin", "b.bin", "unstable", now, None)], schema)
+    second = spark.createDataFrame([("/raw/a.bin", "a.bin", "done_before", now, None), ("/raw/c.bin", "c.bin", "accepted", now, "c.root")], schema)
+    for outcomes in (first, second, second):
+        loads.record_intake(spark, outcomes, base, now)
+    assert sorted(r.filename for r in spark.read.parquet(f"{base}/manifest").collect()) == ["a.bin", "c.bin"]

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import compare, sql_for
+from sitepulse import streaming
 from sitepulse.operators import intake
 from sitepulse.sources.tables import read_table
 from sitepulse.streaming import streams
@@ -208,3 +209,11 @@ def test_active_devices_with_watermark(spark, tables):
     # a watermark wider than the table's span drops nothing
     streams.run_active_devices(source, f"{folder}/out", f"{folder}/cp", watermark="3650 days")
     compare(streams.read_active_devices(spark, f"{folder}/out"), tables, sql_for("stream_active_devices"))
+
+
+@pytest.mark.parametrize("name", ["stream_active_devices", "stream_file_arrivals", "stream_file_stability", "stream_readings_rollup", "raw_file_intake_stream"])
+def test_tables_stored_as_folders(spark, tables, tmp_path_factory, name):
+    split = str(tmp_path_factory.mktemp("split"))
+    for table in ("readings", "samples", "arrivals", "polls", "processed_files"):
+        read_table(spark, tables, table).repartition(3).write.parquet(f"{split}/{table}.parquet")
+    compare(getattr(streaming, f"{name}_job")(spark, split), tables, sql_for(name))
