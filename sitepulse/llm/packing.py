@@ -77,7 +77,7 @@ def pack(documents: DataFrame, tokenizer: str, length: int = 2048, end_id: int =
     ``end_id`` alone. Repeated rows are packed as often as they occur; an empty table gives
     no rows. Only the last sequence can be shorter than ``length``."""
     scratch = Scratch(documents.sparkSession, "packing")
-    ids = scratch.keep("ids", tokenized(documents, tokenizer, end_id, text, list(keys)))
+    ids = scratch.keep("ids", tokenized(documents, tokenizer, end_id, text, list(keys)), compression="snappy")
 
     # One row for each task of the first pass, so the running total is small.
     totals = ids.groupBy("task").agg(F.sum("tokens").alias("total"))

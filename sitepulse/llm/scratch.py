@@ -19,10 +19,10 @@ class Scratch:
         self.root = new_folder(spark, name)
         self._paths: dict[str, str] = {}
 
-    def keep(self, name: str, df: DataFrame) -> DataFrame:
+    def keep(self, name: str, df: DataFrame, compression: str = "zstd") -> DataFrame:
         """Write ``df`` under ``name`` and return a read of the written table."""
         path = f"{self.root}/{name}"
-        df.write.option("compression", "zstd").parquet(path)
+        df.write.option("compression", compression).parquet(path)
         self._paths[name] = path
         return self.spark.read.schema(df.schema).parquet(path)
 
