@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -43,10 +44,12 @@ def collected_features(sample: DataFrame, features: Callable[[pa.Array], np.ndar
                 yield pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x in rows], pa.binary()), batch.column("label")], names=["row", "label"])
 
     got = sample.mapInArrow(run, "row binary, label int").limit(most).toArrow()
+    labels = got["label"].to_numpy() > 0
+    rows = np.frombuffer(b"".join(x.as_buffer() for x in got["row"]), np.float16).reshape(-1, width)
+    del got
     # Rows arrive in any order; sorting makes the fitted model the same each time.
-    pairs = sorted(zip(got["row"].to_pylist(), got["label"].to_pylist()))
-    rows = np.frombuffer(b"".join(x for x, _ in pairs), np.float16).reshape(-1, width)
-    return rows, np.array([y > 0 for _, y in pairs], np.float32)
+    order = np.argsort([zlib.crc32(x) for x in rows], kind="stable")
+    return rows[order], labels[order].astype(np.float32)
 
 
 def scored(documents: DataFrame, score: Callable[[pa.Array], np.ndarray], text: str, keep: tuple[str, ...]) -> DataFrame:
