@@ -38,10 +38,10 @@ class Encoder:
         table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
         self.fast = tiktoken.Encoding("latin", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         if UNUSUAL.search(text):
-            return self.full.encode(text, add_special_tokens=False).ids
-        return self.fast.encode_ordinary(text)
+            return np.array(self.full.encode(text, add_special_tokens=False).ids, "<u4")
+        return self.fast.encode_to_numpy(text, disallowed_special=())
 
 
 def tokenized(documents: DataFrame, tokenizer: str, end_id: int, text: str, keys: list[str]) -> DataFrame:
@@ -54,7 +54,7 @@ def tokenized(documents: DataFrame, tokenizer: str, end_id: int, text: str, keys
         for whole in batches:
             for at in range(0, whole.num_rows, 256):
                 batch = whole.slice(at, 256)
-                ids = [np.array([*encoder.encode(x or ""), end_id], "<u4") for x in batch.column(len(keys)).to_pylist()]
+                ids = [np.append(encoder.encode(x or ""), np.uint32(end_id)).astype("<u4", copy=False) for x in batch.column(len(keys)).to_pylist()]
                 ends = before + np.cumsum([len(x) for x in ids])
                 yield pa.RecordBatch.from_arrays(
                     [*batch.columns[: len(keys)], pa.array([x.tobytes() for x in ids], pa.binary()), pa.array([len(x) for x in ids], pa.int64()),
