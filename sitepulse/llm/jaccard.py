@@ -30,7 +30,7 @@ WORDS = 5
 #: Least similarity, in percent.
 PERCENT = 75
 #: Shingles held by one in so many documents come last in the order.
-COMMON = 1000
+COMMON = 10_000
 #: Groups up to this size are compared in full at once.
 SMALL = 8
 #: Documents of a tile.
@@ -56,8 +56,9 @@ def sets(column: pa.Array) -> list[np.ndarray]:
 
 
 def bitmap(shingles: np.ndarray) -> bytes:
-    """Each shingle flips one bit; between one and two bits a shingle, 64 at least."""
-    bits = max(64, 1 << int(len(shingles)).bit_length())
+    """Each shingle flips one bit; between one and two bits a shingle, and 512 at least, so
+    that few shingles of a short text fall on the same bit."""
+    bits = max(512, 1 << int(len(shingles)).bit_length())
     flips = np.bincount((shingles & U64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(flips.astype(np.uint8), bitorder="little").tobytes()
 
@@ -334,9 +335,11 @@ def _tiles_apart(groups: DataFrame, nodes: DataFrame, vertices: DataFrame, class
     compared with all others: tile by tile, where sizes are compatible."""
     named = nodes.select("_node", "_set").join(classes.select(F.col("u").alias("_set"), F.col("v").alias("class")), "_set", "left")
     rows = groups.join(named.withColumn("class", F.coalesce("class", "_set")), "_node").groupBy("group", "_set", "class").agg(F.min("band").alias("band"))
-    counts = rows.groupBy("group", "class").count()
-    main = counts.groupBy("group").agg(F.max_by("class", F.struct("count", "class")).alias("main"), F.count("*").alias("classes")).filter("classes > 1")
-    rows = rows.join(main.select("group", "main"), "group").join(vertices.select("_set", "size", "bits"), "_set")
+    counts = rows.groupBy("group", "class").agg(F.count("*").alias("count"), F.bit_xor(F.xxhash64("_set", "band")).alias("sets"))
+    main = counts.groupBy("group").agg(F.max_by("class", F.struct("count", "class")).alias("main"), F.count("*").alias("classes"), F.sum("count").alias("size"), F.bit_xor("sets").alias("sets"))
+    # The shingles of a passage have the same documents; one of them is enough.
+    main = main.filter("classes > 1").groupBy("size", "sets").agg(F.min(F.struct("group", "main")).alias("first")).select("first.group", "first.main")
+    rows = rows.join(main, "group").join(vertices.select("_set", "size", "bits"), "_set")
 
     def tiles(rows: DataFrame, name: str) -> DataFrame:
         slots = rows.groupBy("group", "band").agg(F.ceil(F.count("*") / TILE).alias("slots"))
