@@ -30,9 +30,13 @@ WORDS = 5
 #: Least similarity, in percent.
 PERCENT = 75
 #: Shingles held by one in so many documents come last in the order.
-COMMON = 10_000
+COMMON = 30_000
 #: Groups up to this size are compared in full at once.
 SMALL = 8
+#: A pair under several shingles is looked for among so many of each document's groups.
+FIRST_GROUPS = 16
+#: Bits of the filter that picks the texts to compare; fixed, so it fits any task.
+FILTER_BITS = 1 << 26
 #: Documents of a tile.
 TILE = 128
 PART_POSTINGS = 2_000_000
@@ -90,7 +94,7 @@ def common_shingles(documents: DataFrame) -> np.ndarray:
 
         def flush() -> pa.RecordBatch:
             shingles, n = np.unique(np.concatenate(waiting), return_counts=True)
-            often = n >= max(3, len(waiting) / COMMON)
+            often = n >= max(2, len(waiting) / COMMON)
             return pa.RecordBatch.from_arrays([pa.array(shingles[often].view(np.int64)), pa.array(n[often])], names=["shingle", "n"])
 
         for whole in batches:
@@ -240,17 +244,22 @@ def _bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs across two tiles, of different classes, whose bitmaps allow a link."""
+    """Pairs across two tiles, of different classes, whose bitmaps allow a link.
+
+    A pair that is known to meet in an earlier group too is left to that one; it always comes
+    out of the first group that both documents are in."""
     for batch in batches:
-        for left, right in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+        for group, left, right in zip(*(batch.column(i).to_pylist() for i in range(3))):
             width = min(len(x["bits"]) for x in left + right)
-            (a, sa, ca, ba), (b, sb, cb, bb) = (
-                (np.array([x["set"] for x in t]), np.array([x["size"] for x in t]), np.array([x["class"] for x in t]), np.concatenate([fold(np.frombuffer(x["bits"], np.uint8)[None], width) for x in t]))
+            (a, sa, ca, ga, ba), (b, sb, cb, gb, bb) = (
+                (*(np.array([x[c] for x in t]) for c in ("set", "size", "class", "groups")), np.concatenate([fold(np.frombuffer(x["bits"], np.uint8)[None], width) for x in t]))
                 for t in (left, right)
             )
             for i in range(len(a)):
-                ok = (cb != ca[i]) & close(sa[i], sb, np.bitwise_count(bb ^ ba[i]).sum(1, dtype=np.int64))
-                if ok.any():
+                ok = np.flatnonzero((cb != ca[i]) & close(sa[i], sb, np.bitwise_count(bb ^ ba[i]).sum(1, dtype=np.int64)))
+                if len(ok):
+                    earlier = ga[i][ga[i] < group]
+                    ok = ok[~(gb[ok][:, :, None] == earlier).any((1, 2))]
                     yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a[i], b[ok])), pa.array(np.maximum(a[i], b[ok]))], names=["a", "b"])
 
 
@@ -323,11 +332,31 @@ def _verified(rows: DataFrame, vertices: DataFrame, pairs: DataFrame, scratch: S
     """Those of the pairs (a, b) that link, by their whole texts."""
     pairs = scratch.keep(f"{name}-pairs", pairs)
     ends = pairs.select(F.explode(F.array("a", "b")).alias("_set")).distinct()
-    texts = scratch.keep(f"{name}-texts", rows.select("_row", "_text").join(vertices.select("_set", "_row").join(ends, "_set"), "_row").select("_set", "_text"))
+    wanted = scratch.keep(f"{name}-ends", vertices.select("_set", "_row").join(ends, "_set"))
+    texts = scratch.keep(f"{name}-texts", _maybe_in(rows.select("_row", "_text"), wanted).join(wanted, "_row").select("_set", "_text"))
     side = lambda n: texts.select(F.col("_set").alias(n), F.col("_text").alias(f"text_{n}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(_linked, "a long, b long").distinct()
 
 
+def _maybe_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows (_row, _text) whose _row is in ``wanted``, and a few others.
+
+    Most texts have no partner; a bitmap of the wanted rows keeps these out of the shuffle."""
+    bit = F.pmod("_row", F.lit(FILTER_BITS))
+    words = wanted.select(F.floor(bit / 32).cast("int").alias("word"), F.expr("shiftleft(1L, cast(pmod(_row, 32) as int))").alias("bit"))
+    words = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+    bits = np.zeros(FILTER_BITS // 32, np.uint32)
+    bits[words["word"].to_numpy()] = words["bits"].to_numpy().astype(np.uint32)
+    known = rows.sparkSession.sparkContext.broadcast(bits)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = np.asarray(batch.column(0)) % FILTER_BITS
+            yield batch.filter(pa.array((known.value[at // 32] >> (at % 32).astype(np.uint32)) & 1 == 1))
+
+    return rows.mapInArrow(run, rows.schema)
+
+
 def _tiles_apart(groups: DataFrame, nodes: DataFrame, vertices: DataFrame, classes: DataFrame) -> DataFrame:
     """Pairs of large groups that are in different classes and may link.
 
@@ -339,14 +368,18 @@ def _tiles_apart(groups: DataFrame, nodes: DataFrame, vertices: DataFrame, class
     main = counts.groupBy("group").agg(F.max_by("class", F.struct("count", "class")).alias("main"), F.count("*").alias("classes"), F.sum("count").alias("size"), F.bit_xor("sets").alias("sets"))
     # The shingles of a passage have the same documents; one of them is enough.
     main = main.filter("classes > 1").groupBy("size", "sets").agg(F.min(F.struct("group", "main")).alias("first")).select("first.group", "first.main")
-    rows = rows.join(main, "group").join(vertices.select("_set", "size", "bits"), "_set")
+    rows = rows.join(main, "group")
+    firsts = rows.groupBy("_set").agg(F.sort_array(F.collect_set("group")).alias("groups"))
+    # Filled up with a number that no group has.
+    firsts = firsts.select("_set", F.slice(F.concat("groups", F.array_repeat(F.lit((1 << 63) - 1), FIRST_GROUPS)), 1, FIRST_GROUPS).alias("groups"))
+    rows = rows.join(firsts, "_set").join(vertices.select("_set", "size", "bits"), "_set")
 
     def tiles(rows: DataFrame, name: str) -> DataFrame:
         slots = rows.groupBy("group", "band").agg(F.ceil(F.count("*") / TILE).alias("slots"))
         return (
             rows.join(slots, ["group", "band"]).groupBy("group", "band", F.pmod(F.xxhash64("_set"), F.col("slots")).alias("slot"))
-            .agg(F.collect_list(F.struct(F.col("_set").alias("set"), "size", "class", "bits")).alias(name)).select("group", F.col("band").alias(f"{name}_band"), name)
+            .agg(F.collect_list(F.struct(F.col("_set").alias("set"), "size", "class", "groups", "bits")).alias(name)).select("group", F.col("band").alias(f"{name}_band"), name)
         )
 
     both = tiles(rows.filter("class <> main"), "left").join(tiles(rows, "right"), "group").filter("abs(left_band - right_band) <= 4")
-    return both.select("left", "right").mapInArrow(_compare_tiles, "a long, b long").distinct()
+    return both.select("group", "left", "right").mapInArrow(_compare_tiles, "a long, b long").distinct()
