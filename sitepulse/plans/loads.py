@@ -28,6 +28,7 @@ from sitepulse.operators.uptime import (
     refreshed_uptime,
     uptime_baseline,
 )
+from sitepulse.sources import raw_files
 from sitepulse.sources.store import read_stored, write_by_day
 from sitepulse.sources.tables import (
     ANTENNAS,
@@ -150,7 +151,7 @@ def refresh_baselines(stored: DataFrame, recent: DataFrame, start, staging: str)
     first_us = time_range(recent, start, bounds="from").agg(F.min(F.unix_micros("datetime"))).first()[0]
     if first_us is None:
         return None
-    at_first = recent.filter(F.unix_micros("datetime") == F.lit(first_us)).select("du_id").distinct()
+    at_first = recent.filter(F.col("datetime") == F.timestamp_micros(F.lit(first_us))).select("du_id").distinct()
     at_first = stage(at_first, f"{staging}/first_slot_devices")
     lookback = F.lit(day0 - dt.timedelta(days=BASELINE_LOOKBACK_DAYS))
     near = stored.filter((F.col("day") >= lookback) & (F.col("day") <= F.lit(day0))).select(*READINGS_COLUMNS)
@@ -236,21 +237,53 @@ def record_intake(
     folder: str,
     recorded_at: dt.datetime,
     out_dir: str = "/data/converted",
+    readings_path: str | None = None,
+    reader=raw_files.read_sample_csv,
 ) -> DataFrame:
     """Side effects of an intake pass: stage the outcomes, append accepted names to the
     ledger (once), add audit entries for rejected and unstable files (once per path and
     status) and add newly accepted files to the cleanup manifest, which keeps the entries of
-    earlier passes. Returns the staged outcomes."""
+    earlier passes. Returns the staged outcomes.
+
+    With ``readings_path``, accepted files are first decoded by ``reader`` and loaded into that
+    readings table. A file that fails stays out of the ledger and the manifest, so that a later
+    pass tries it again."""
     staged = stage(outcomes, f"{folder}/outcomes/{uuid.uuid4().hex}")
-    append_to_ledger(spark, f"{folder}/ledger", staged.filter(F.col("status") == "accepted"), recorded_at)
+    accepted = staged.filter(F.col("status") == "accepted")
+    if readings_path is not None:
+        accepted = load_accepted(spark, accepted, folder, readings_path, f"{folder}/load_staging/{uuid.uuid4().hex}", recorded_at, reader)
+    append_to_ledger(spark, f"{folder}/ledger", accepted, recorded_at)
     write_audit(spark, f"{folder}/audit", audit_entries(staged))
     listed = read_stored(spark, f"{folder}/manifest", MANIFEST, by_day=False)
-    new = cleanup_manifest(staged, out_dir).join(listed.select("raw_path"), "raw_path", "left_anti")
+    new = cleanup_manifest(accepted, out_dir).join(listed.select("raw_path"), "raw_path", "left_anti")
     new = stage(new.select(*MANIFEST.names), f"{folder}/manifest_staging/{uuid.uuid4().hex}")
     new.write.mode("append").parquet(f"{folder}/manifest")
     return staged
 
 
+def load_accepted(
+    spark: SparkSession, accepted: DataFrame, folder: str, readings_path: str, staging: str, now: dt.datetime, reader=None
+) -> DataFrame:
+    """Decode the accepted files that the ledger in ``folder`` lacks and load their samples into
+    the readings table. Files that fail are audited as 'failed' and do not stop the others.
+    Returns the accepted files without those that failed."""
+    ledger = read_stored(spark, f"{folder}/ledger", PROCESSED_FILES, by_day=False)
+    new = accepted.join(ledger.select("filename"), "filename", "left_anti")
+    decoded = stage(raw_files.decode_files(new, reader or raw_files.read_sample_csv), f"{staging}/decoded")
+    load_environment(spark, readings_path, raw_files.samples_of(decoded), f"{staging}/load")
+    failed = stage(raw_files.failures_of(decoded), f"{staging}/failed")
+    at = utc(now)
+    entries = failed.select(
+        F.timestamp_micros(F.lit(int(at.timestamp() * 1_000_000))).alias("logged_at"),
+        "path",
+        F.lit("failed").alias("status"),
+        F.col("error").alias("message"),
+        F.concat_ws(" | ", F.lit(at.strftime("%Y-%m-%dT%H:%M:%S+00:00")), "path", "error").alias("line"),
+    )
+    write_audit(spark, f"{folder}/audit", entries)
+    return accepted.join(failed.select("path"), "path", "left_anti")
+
+
 MANIFEST = T.StructType([T.StructField(c, T.StringType()) for c in ("filename", "raw_path", "converted_path")])
 
 

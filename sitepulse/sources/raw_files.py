@@ -9,10 +9,12 @@ the others.
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,11 +26,23 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DECODED = T.StructType([*SAMPLES.fields, T.StructField("path", T.StringType()), T.StructField("error", T.StringType())])
 SAMPLE_COLUMNS = [f.name for f in SAMPLES.fields]
+FILES_PER_TASK = 8
+MOST_TASKS = 10_000
+
+
+def open_file(path: str):
+    """The bytes of a raw file: a path with a scheme (``hdfs://``, ``s3://``, ``file:/``) is
+    opened through that file system, any other as a mounted file."""
+    if re.match(r"[A-Za-z][\w+.-]*:/", path):
+        files, inner = fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", path))
+        return files.open_input_file(inner)
+    return open(path, "rb")
 
 
 def read_sample_csv(path: str) -> pd.DataFrame:
     """Samples of one CSV raw file: ts, du_id, temperature, voltage."""
-    frame = pd.read_csv(path)
+    with open_file(path) as file:
+        frame = pd.read_csv(file)
     missing = {"ts", "du_id", "temperature", "voltage"} - set(frame.columns)
     if missing:
         raise ValueError(f"missing columns {sorted(missing)}")
@@ -61,11 +75,12 @@ def _decoder(reader):
 
 
 def decode_files(paths: DataFrame, reader=read_sample_csv, partitions: int | None = None) -> DataFrame:
-    """Decoded sample rows (plus ``path`` and ``error``) of the files in ``paths.path``."""
+    """Decoded sample rows (plus ``path`` and ``error``) of the files in ``paths.path``. A list of
+    paths is small, whatever the files hold, so tasks are dealt by the number of files."""
     spread = paths.select("path").distinct()
-    if partitions:
-        spread = spread.repartition(partitions)
-    return spread.mapInPandas(_decoder(reader), DECODED)
+    if partitions is None:
+        partitions = min(-(-spread.count() // FILES_PER_TASK), MOST_TASKS)
+    return spread.repartition(max(partitions, 1)).mapInPandas(_decoder(reader), DECODED)
 
 
 def samples_of(decoded: DataFrame) -> DataFrame:

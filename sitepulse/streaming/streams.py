@@ -26,7 +26,7 @@ from sitepulse.operators.intake import (
 from sitepulse.operators.loader import merge_readings, rollup_readings
 from sitepulse.plans import loads
 from sitepulse.sources.store import read_stored, write_by_day
-from sitepulse.sources.tables import PROCESSED_FILES, READINGS_COLUMNS, SCHEMAS
+from sitepulse.sources.tables import READINGS_COLUMNS, SCHEMAS
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -77,40 +77,35 @@ def latest_per_key(changelog: DataFrame, keys: list[str], cols: list[str]) -> Da
 # ---- hourly active devices -------------------------------------------------------
 
 
-def active_device_counts(readings_stream: DataFrame, watermark: str | None = None) -> DataFrame:
-    """Streaming counts of distinct devices per UTC hour, updated as rows arrive.
+def active_device_hours(readings: DataFrame) -> DataFrame:
+    """Distinct (time, du_id, day): the UTC hours in which each device has readings."""
+    hours = readings.select(bucket_start("datetime", HOUR_US).alias("time"), "du_id").distinct()
+    return hours.withColumn("day", day_of("time"))
 
-    A (hour, device) pair is kept once in the deduplication state, so repeated rows
-    change nothing. Without a watermark every late row still counts and the state holds
-    one entry per (hour, device); with one, state older than the watermark is dropped."""
-    pairs = readings_stream.select(bucket_start("datetime", HOUR_US).alias("time"), "du_id", "datetime")
-    if watermark:
-        pairs = pairs.withWatermark("datetime", watermark)
-        pairs = pairs.dropDuplicatesWithinWatermark(["time", "du_id"])
-    else:
-        pairs = pairs.dropDuplicates(["time", "du_id"])
-    return pairs.groupBy("time").agg(F.count("*").alias("count"))
 
+def run_active_devices(readings_stream: DataFrame, out: str, checkpoint: str) -> None:
+    """Keep a table of the hours in which each device reported, by UTC day.
+
+    A batch adds the pairs that the table lacks. The stream itself keeps no state, so rows
+    count however late they arrive, and a replayed batch adds nothing."""
+    spark = readings_stream.sparkSession
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        found = active_device_hours(batch)
+        days = loads.day_list(found.select("day").distinct())
+        known = read_stored(spark, out, ACTIVE_HOURS).filter(F.col("day").isin(days))
+        found.join(known, ["time", "du_id"], "left_anti").write.mode("append").partitionBy("day").parquet(out)
 
-def run_active_devices(readings_stream: DataFrame, out: str, checkpoint: str, watermark: str | None = None) -> None:
     q = (
-        active_device_counts(readings_stream, watermark)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: _append_changelog(df, batch_id, out))
+        readings_stream.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(add)
         .trigger(availableNow=True)
         .start()
     )
     q.awaitTermination()
 
 
-COUNTS_LOG = T.StructType(
-    [
-        T.StructField("time", T.TimestampType()),
-        T.StructField("count", T.LongType()),
-        T.StructField("batch_id", T.LongType()),
-    ]
-)
+ACTIVE_HOURS = T.StructType([T.StructField("time", T.TimestampType()), T.StructField("du_id", T.LongType())])
 ARRIVALS_LOG = T.StructType(
     [
         T.StructField("path", T.StringType()),
@@ -141,8 +136,8 @@ OUTCOMES = T.StructType(
 
 
 def read_active_devices(spark: SparkSession, out: str) -> DataFrame:
-    log = read_stored(spark, out, COUNTS_LOG, by_day=False)
-    return log.groupBy("time").agg(F.max("count").cast("bigint").alias("count"))
+    hours = read_stored(spark, out, ACTIVE_HOURS).select("time", "du_id").distinct()
+    return hours.groupBy("time").agg(F.count("*").alias("count"))
 
 
 # ---- file arrivals -----------------------------------------------------------------
@@ -243,24 +238,10 @@ STABILITY_STATE = T.StructType(
 )
 
 
-def _stability_updater(with_timeout: bool):
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        return _stability_update(key, batches, state, with_timeout)
-
-    return update
-
-
-def _stability_update(
-    key, batches: Iterator[pd.DataFrame], state: GroupState, with_timeout: bool = False
-) -> Iterator[pd.DataFrame]:
-    # Per-path state: every poll seen so far (polling of a file stops once it is
-    # decided, so this stays small); the decision is recomputed from all of them, which
-    # makes the result independent of how polls were split into batches or ordered.
-    # With a watermark, the state is dropped once event time has passed the path's
-    # timeout: no poll that could still change the decision can arrive after that.
-    if state.hasTimedOut:
-        state.remove()
-        return
+def _stability_update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    # The decision is recomputed from the path's polls, so it does not depend on how they
+    # were split into batches or ordered. Polls after the first one past the timeout cannot
+    # change it, not even when an earlier first poll arrives late; they are not kept.
     times, sizes = ([], [])
     if state.exists:
         old = state.get
@@ -274,35 +255,30 @@ def _stability_update(
             seen.add(t)
             times.append(t)
             sizes.append(None if s is None or pd.isna(s) else int(s))
+    polls = sorted(zip(times, sizes), key=lambda poll: poll[0])
+    limit = polls[0][0] + STABILITY_TIMEOUT_SECONDS * SECOND_US
+    polls = polls[: sum(t <= limit for t, _ in polls) + 1]
+    times, sizes = [t for t, _ in polls], [size for _, size in polls]
     state.update((times, sizes))
-    if with_timeout and times:
-        target = (min(times) + STABILITY_TIMEOUT_SECONDS * SECOND_US) // 1000 + 1
-        state.setTimeoutTimestamp(max(target, state.getCurrentWatermarkMs() + 1))
     status, at, size = decide_stability(times, sizes)
     yield pd.DataFrame({"path": [key[0]], "status": [status], "decided_at_us": [at], "size": [size]}).astype(
         {"decided_at_us": "Int64", "size": "Int64"}
     )
 
 
-def file_stability_stream(polls_stream: DataFrame, watermark: str | None = None) -> DataFrame:
-    """Streaming stability decisions per path, judged on poll times (event time).
-
-    Without a watermark every path's polls stay in state (no late poll is ever
-    refused); with one (e.g. '10 minutes'), polls later than the watermark are dropped
-    and a path's state is removed once event time passes its timeout."""
-    if watermark:
-        polls_stream = polls_stream.withWatermark("polled_at", watermark)
-    polls = polls_stream.select("path", "polled_at", F.unix_micros("polled_at").alias("polled_us"), "size")
-    timeout = GroupStateTimeout.EventTimeTimeout if watermark else GroupStateTimeout.NoTimeout
+def file_stability_stream(polls_stream: DataFrame) -> DataFrame:
+    """Streaming stability decisions per path, judged on poll times (event time). State holds
+    a path's polls up to its timeout, so a decision stays and no late poll is refused."""
+    polls = polls_stream.select("path", F.unix_micros("polled_at").alias("polled_us"), "size")
     out = polls.groupBy("path").applyInPandasWithState(
-        _stability_updater(bool(watermark)), STABILITY_OUT, STABILITY_STATE, "update", timeout
+        _stability_update, STABILITY_OUT, STABILITY_STATE, "update", GroupStateTimeout.NoTimeout
     )
     return out.select("path", "status", F.timestamp_micros("decided_at_us").alias("decided_at"), "size")
 
 
-def run_file_stability(polls_stream: DataFrame, out: str, checkpoint: str, watermark: str | None = None) -> None:
+def run_file_stability(polls_stream: DataFrame, out: str, checkpoint: str) -> None:
     q = (
-        file_stability_stream(polls_stream, watermark)
+        file_stability_stream(polls_stream)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(lambda df, batch_id: _append_changelog(df, batch_id, out))
@@ -414,7 +390,7 @@ class UptimeRefresh:
         if stored is not None:
             # The last slot before the batch: look in the batch's first day and the day
             # before (pruned by day) and only fall back to all earlier days if needed.
-            earlier = stored.filter(F.unix_micros("datetime") < first_us)
+            earlier = stored.filter(F.col("datetime") < F.timestamp_micros(F.lit(first_us)))
             near = earlier.filter(F.col("day") >= F.lit(first_day - dt.timedelta(days=1)))
             before = near.agg(F.max(F.unix_micros("datetime")).alias("t")).first()["t"]
             if before is None:
@@ -542,7 +518,7 @@ class FileIntake:
         now = dt.datetime.now(dt.timezone.utc)
         accepted = fresh.filter("status = 'accepted'")
         if self.readings_path is not None:
-            accepted = self._load(accepted, staging, now)
+            accepted = loads.load_accepted(spark, accepted, folder, self.readings_path, staging, now, self.reader)
         loads.append_to_ledger(spark, f"{folder}/ledger", accepted, now)
         loads.write_audit(spark, f"{folder}/audit", audit_entries(fresh))
         # Only files that were loaded may be removed.
@@ -553,28 +529,6 @@ class FileIntake:
         loads.stage(manifest, f"{staging}/manifest").write.mode("append").parquet(f"{folder}/manifest")
 
 
-    def _load(self, accepted: DataFrame, staging: str, now: dt.datetime) -> DataFrame:
-        """Decode and load the accepted files the ledger does not hold yet; returns the
-        accepted files minus those that failed."""
-        from sitepulse.sources import raw_files
-
-        ledger = read_stored(self.spark, f"{self.folder}/ledger", PROCESSED_FILES, by_day=False)
-        new = accepted.join(ledger.select("filename"), "filename", "left_anti")
-        args = {} if self.reader is None else {"reader": self.reader}
-        decoded = loads.stage(raw_files.decode_files(new, **args), f"{staging}/decoded")
-        loads.load_environment(self.spark, self.readings_path, raw_files.samples_of(decoded), f"{staging}/load")
-        failed = loads.stage(raw_files.failures_of(decoded), f"{staging}/failed")
-        entries = failed.join(new.select("path", "filename", "decided_at"), "path").select(
-            F.timestamp_micros(F.lit(int(now.timestamp() * 1_000_000))).alias("logged_at"),
-            "path",
-            F.lit("failed").alias("status"),
-            F.col("error").alias("message"),
-            F.concat(F.lit(now.strftime("%Y-%m-%dT%H:%M:%S+00:00")), F.lit(" | "), F.col("path"), F.lit(" | "), F.col("error")).alias("line"),
-        )
-        loads.write_audit(self.spark, f"{self.folder}/audit", entries)
-        return accepted.join(failed.select("path"), "path", "left_anti")
-
-
 def run_file_intake(
     events: DataFrame,
     folder: str,

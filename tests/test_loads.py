@@ -175,3 +175,35 @@ def test_manifest_keeps_earlier_entries(spark):
     for outcomes in (first, second, second):
         loads.record_intake(spark, outcomes, base, now)
     assert sorted(r.filename for r in spark.read.parquet(f"{base}/manifest").collect()) == ["a.bin", "c.bin"]
+
+
+def test_intake_loads_files_and_retries_failed_ones(spark, tmp_path):
+    base, now = folder(), dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    header = "ts,du_id,temperature,voltage\n"
+    # made-up raw files: one with a sample, one that cannot be decoded at first
+    (tmp_path / "good.bin").write_text(header + "2024-01-01T00:00:10Z,5,20.0,12.5\n")
+    (tmp_path / "bad.bin").write_text("no samples\n")
+    schema = "path string, filename string, status string, decided_at timestamp, converted_name string"
+    outcomes = spark.createDataFrame([(f"{tmp_path}/{n}.bin", f"{n}.bin", "accepted", now, f"{n}.root") for n in ("good", "bad")], schema)
+    names = lambda table: sorted(r.filename for r in spark.read.parquet(f"{base}/{table}").collect())
+    for _ in range(2):
+        loads.record_intake(spark, outcomes, base, now, readings_path=f"{base}/readings")
+        assert names("ledger") == names("manifest") == ["good.bin"]
+        assert [(r.path, r.status) for r in loads.read_audit(spark, f"{base}/audit").collect()] == [(f"{tmp_path}/bad.bin", "failed")]
+    (tmp_path / "bad.bin").write_text(header + "2024-01-01T00:01:10Z,5,21.0,12.5\n")
+    loads.record_intake(spark, outcomes, base, now, readings_path=f"{base}/readings")
+    assert names("ledger") == names("manifest") == ["bad.bin", "good.bin"]
+    assert sorted((r.temperature, r.weight) for r in spark.read.parquet(f"{base}/readings").collect()) == [(20.0, 1), (21.0, 1)]
+
+
+def test_raw_files_are_decoded_by_several_tasks(spark, tmp_path):
+    from sitepulse.sources.raw_files import decode_files
+
+    paths = []
+    for k in range(40):
+        (tmp_path / f"{k}.bin").write_text(f"ts,du_id,temperature,voltage\n2024-01-01T00:00:10Z,{k},20.0,12.5\n")
+        paths.append((f"{'file:' if k % 2 else ''}{tmp_path}/{k}.bin",))
+    decoded = decode_files(spark.createDataFrame(paths, "path string")).withColumn("task", F.spark_partition_id())
+    rows = decoded.collect()
+    assert sorted(r.du_id for r in rows) == list(range(40)) and not any(r.error for r in rows)
+    assert len({r.task for r in rows}) > 1

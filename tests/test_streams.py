@@ -1,6 +1,7 @@
 """Streams over tables split into several files, run in several batches with restarts,
 end where the batch operators end."""
 
+import datetime as dt
 import tempfile
 import uuid
 
@@ -14,6 +15,9 @@ from sitepulse.sources.tables import read_table
 from sitepulse.streaming import streams
 
 
+T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+
+
 def split_table(spark, tables, name, parts, folder, order=None):
     """Write the table as ``parts`` files (rows shuffled by a hash, so late rows land in
     later batches) under ``folder``."""
@@ -113,8 +117,6 @@ def test_uptime_stream_matches_full_recompute(spark, tables):
 
 
 def test_file_intake_decodes_and_loads_accepted_files(spark):
-    import datetime as dt
-
     from sitepulse.operators.loader import rollup_readings
     from sitepulse.sources.tables import ARRIVALS, POLLS, PROCESSED_FILES
 
@@ -162,15 +164,27 @@ def test_file_intake_decodes_and_loads_accepted_files(spark):
     assert want.select(*loaded.columns).exceptAll(loaded).count() == 0
 
 
-def test_file_stability_with_watermark_drops_old_state(spark, tables):
+def write_batches(spark, folder, schema, batches):
+    for rows in batches:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_decided_file_keeps_its_decision(spark):
+    from sitepulse.sources.tables import POLLS
+
     folder = scratch()
-    src = split_table(spark, tables, "polls", 4, folder, order=F.lit(0))
-    source = streams.table_stream(spark, src, "polls", files="part-*", files_per_batch=1)
-    streams.run_file_stability(source, f"{folder}/out", f"{folder}/cp", watermark="1 hour")
+    at = lambda seconds: T0 + dt.timedelta(seconds=seconds)
+    # made-up polls: /raw/a is stable at 3 s and polled again long after; /raw/b times out
+    stable = [("/raw/a", at(s), 100) for s in range(4)]
+    write_batches(spark, f"{folder}/polls", POLLS, [
+        [*stable, ("/raw/b", at(10), 1)], [("/raw/a", at(920), 100), ("/raw/b", at(400), 2)], [("/raw/a", at(90_000), 7), ("/raw/b", at(500), 2)], [("/raw/b", at(5), 1)],
+    ])
+    source = streams.table_stream(spark, f"{folder}/polls", "polls", files="part-*", files_per_batch=1)
+    streams.run_file_stability(source, f"{folder}/out", f"{folder}/cp")
     got = streams.read_file_stability(spark, f"{folder}/out")
-    want = intake.file_stability(read_table(spark, tables, "polls"))
-    assert got.exceptAll(want.select(*got.columns)).count() == 0
-    assert want.select(*got.columns).exceptAll(got).count() == 0
+    want = intake.file_stability(spark.read.parquet(f"{folder}/polls")).select(*got.columns)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert {r.path: r.status for r in got.collect()} == {"/raw/a": "stable", "/raw/b": "unstable"}
 
 
 def test_directory_events_emit_each_file_once(spark):
@@ -202,13 +216,17 @@ def test_new_files_emitted_once_across_restarts(spark, tables):
     assert emitted.select("path").exceptAll(want).count() == 0
 
 
-def test_active_devices_with_watermark(spark, tables):
+def test_active_devices_count_once_and_however_late(spark):
     folder = scratch()
-    src = split_table(spark, tables, "readings", 3, folder)
-    source = streams.table_stream(spark, src, "readings", files="part-*", files_per_batch=1)
-    # a watermark wider than the table's span drops nothing
-    streams.run_active_devices(source, f"{folder}/out", f"{folder}/cp", watermark="3650 days")
-    compare(streams.read_active_devices(spark, f"{folder}/out"), tables, sql_for("stream_active_devices"))
+    rows = lambda *found: [(T0 + dt.timedelta(minutes=m), du) for m, du in found]
+    # device 1 reports in every batch of the first hour; device 2's row of that hour is days late
+    write_batches(spark, f"{folder}/readings", "datetime timestamp, du_id bigint", [
+        rows((0, 1)), rows((20, 1)), rows((50, 1), (59, 1)), rows((7000, 1)), rows((30, 2)),
+    ])
+    source = streams.table_stream(spark, f"{folder}/readings", "readings", files="part-*", files_per_batch=1)
+    streams.run_active_devices(source, f"{folder}/out", f"{folder}/cp")
+    got = streams.read_active_devices(spark, f"{folder}/out").orderBy("time").collect()
+    assert [r["count"] for r in got] == [2, 1]
 
 
 @pytest.mark.parametrize("name", ["stream_active_devices", "stream_file_arrivals", "stream_file_stability", "stream_readings_rollup", "raw_file_intake_stream"])
