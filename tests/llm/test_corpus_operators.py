@@ -146,6 +146,35 @@ def test_language_model_beats_unigrams(documents, corpus):
     assert all(np.isfinite(r.score) for r in language_model.score_texts(documents, F.lit(False)).collect())
 
 
+def test_every_word_has_its_own_bigrams(spark):
+    rng = random.Random(8)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.6))}" for _ in range(rng.randrange(60))) for _ in range(300)]
+    rows = [(i, t) for i, t in enumerate(texts)]
+    got = {r.doc_id: r for r in language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), F.col("doc_id") % 4 != 0).collect()}
+    lines_of = [["", *t.split(), ""] for t in texts]
+    pairs = Counter(p for i, w in enumerate(lines_of) if i % 4 for p in zip(w, w[1:]))
+    single, after = Counter(), {}
+    for (h, w), n in pairs.items():
+        single[w] += n
+        after.setdefault(h, {})[w] = n
+    tokens, once, twice = sum(single.values()), *(sum(n == r for n in single.values()) for r in (1, 2))
+    new = min(0.5, once / tokens)
+    unigram = lambda w: (1 - new) * single[w] / tokens if single[w] else new / max(1, once**2 / (2 * max(1, twice)))
+    spectrum = Counter(min(n, language_model.DISCOUNTED + 2) for n in pairs.values())
+    discounts = language_model.good_turing(np.array([spectrum[r] for r in range(language_model.DISCOUNTED + 3)]))
+    kept = lambda n: n * (discounts[n - 1] if n <= language_model.DISCOUNTED else 1)
+
+    def probability(h, w):
+        seen = after.get(h, {})
+        if w in seen:
+            return kept(seen[w]) / (single[h] + 1)
+        return (1 - sum(map(kept, seen.values())) / (single[h] + 1)) / (1 - sum(map(unigram, seen))) * unigram(w)
+
+    for i, w in enumerate(lines_of):
+        assert got[i].score == pytest.approx(sum(np.log10(probability(*p)) for p in zip(w, w[1:])))
+        assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(w) - 1, sum(single[x] > 0 for x in w[1:]), tokens)
+
+
 def test_backoff_is_normalised():
     size, counts = 5, {0: 3, 1: 1, 2: 7}
     unigram = np.array([0.3, 0.2, 0.25, 0.15, 0.1])
