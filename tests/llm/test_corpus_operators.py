@@ -175,6 +175,13 @@ def test_every_word_has_its_own_bigrams(spark):
         assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(w) - 1, sum(single[x] > 0 for x in w[1:]), tokens)
 
 
+def test_a_repeated_phrase_does_not_fill_one_part(spark):
+    texts = spark.createDataFrame([(i, "one phrase " * 5000) for i in range(40)], "doc_id long, _text string").withColumn("_train", F.lit(True)).coalesce(1)
+    shared = spark.sparkContext.broadcast(language_model.unigrams(language_model.word_counts(texts)))
+    dealt = texts.mapInArrow(language_model._deal(shared), language_model.PACKED).filter(F.col("kind") == language_model.BIGRAMS)
+    assert dealt.agg(F.sum(F.length("a") + F.length("b") + F.length("c") + F.length("d"))).first()[0] < 2000
+
+
 def test_backoff_is_normalised():
     size, counts = 5, {0: 3, 1: 1, 2: 7}
     unigram = np.array([0.3, 0.2, 0.25, 0.15, 0.1])
