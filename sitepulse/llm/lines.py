@@ -1,8 +1,9 @@
 """Removal of runs of lines that an earlier document, or the same one, already has.
 
-A passage is ``RUN`` consecutive lines, or one line of ``LONG`` bytes or more. Winnowing picks
-the least line hash of each window of ``RUN`` lines, and every long line; two copies of a
-passage pick the same line in it, so only picked lines have to be joined to find all repeats.
+A passage is ``RUN`` consecutive lines, or fewer that together have ``LONG`` bytes or
+``WORDS`` words. Winnowing picks the least line hash of each window of ``RUN`` lines, and every
+shorter passage as a whole; two copies of a passage have the same pick, so only picks have to
+be joined to find all repeats.
 Around the picks that occur twice or more, the whole passages are compared; where neighbouring
 passages repeat too they overlap, which extends a match both ways to its full length. The
 first occurrence stays, by the order of documents and lines; blank lines don't count."""
@@ -18,10 +19,11 @@ from pyspark.sql import functions as F
 
 from sitepulse.llm.jaccard import row_hash
 from sitepulse.llm.scratch import Scratch
-from sitepulse.llm.words import U64, Words, column_bytes, mix, slices
+from sitepulse.llm.words import TOKEN_BYTES, U64, Words, column_bytes, mix, slices
 
 RUN = 3
 LONG = 200
+WORDS = 40
 LINE_BYTES = np.array([b != 0x0A for b in range(256)])
 
 
@@ -33,18 +35,26 @@ def passages(column: pa.Array) -> tuple[np.ndarray, ...]:
     newlines = np.concatenate([[0], np.cumsum(data == 0x0A)])
     row = np.repeat(np.arange(len(column)), lines.counts)
     number = newlines[lines.starts] - newlines[offsets[row]]
-    h, n = lines.hashes, max(0, len(lines.hashes) - RUN + 1)
-    window = np.stack([h[j : j + n] for j in range(RUN)]) if n else np.zeros((RUN, 0), U64)
-    content = np.zeros(n, U64)
-    for x in window:
-        content = content * U64(0x9FB21C651E98DF25) + x
-    whole = row[:n] == row[RUN - 1 :][:n]
-    long = lines.lengths >= LONG
-    return (
-        np.concatenate([row[:n][whole], row[long]]), np.concatenate([number[:n][whole], number[long]]),
-        np.concatenate([number[RUN - 1 :][:n][whole] - number[:n][whole] + 1, np.ones(long.sum(), np.int64)]),
-        np.concatenate([window.min(0)[whole], h[long]]).view(np.int64), np.concatenate([mix(content[whole]), h[long]]).view(np.int64),
-    )
+    inside = TOKEN_BYTES[data]
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    begins[lines.starts] = inside[lines.starts]
+    words = np.concatenate([[0], np.cumsum(begins)])
+    words = words[lines.starts + lines.lengths] - words[lines.starts]
+    found = []
+    for size in range(1, RUN + 1):
+        n = max(0, len(row) - size + 1)
+        window = lambda x: [x[j : j + n] for j in range(size)]
+        use = row[:n] == row[size - 1 :][:n]
+        if size < RUN:
+            use &= (sum(window(lines.lengths)) >= LONG) | (sum(window(words)) >= WORDS)
+        content = np.zeros(n, U64)
+        for x in window(lines.hashes):
+            content = content * U64(0x9FB21C651E98DF25) + x
+        content = mix(content[use])
+        pick = np.min(window(lines.hashes), 0)[use] if size == RUN else content
+        found.append((row[:n][use], number[:n][use], (number[size - 1 :][:n] - number[:n] + 1)[use], pick.view(np.int64), content.view(np.int64)))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -89,6 +89,17 @@ def test_line_dedup_keeps_first_runs(documents, corpus):
     assert kept[(last, 3)] == "line 2\ntail 2"
 
 
+def test_line_dedup_finds_passages_on_few_lines(spark):
+    two = "\n".join(" ".join(words(n, n)) for n in (30, 33))
+    assert all(len(line) < 200 for line in two.split("\n"))
+    short_words = " ".join("abcdefghij"[i % 7] for i in range(55))
+    few = "a short line\nand another"
+    texts = [f"{p}\n{i} end" for p in (two, short_words, few) for i in range(2)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.removed_lines) for r in lines.without_repeated_lines(rows).collect()}
+    assert got == {0: (texts[0], 0), 1: ("1 end", 2), 2: (texts[2], 0), 3: ("1 end", 1), 4: (texts[4], 0), 5: (texts[5], 0)}
+
+
 def test_packing_round_trip(documents, corpus):
     path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k"
     pieces = packing.pack(documents, path, length=64).collect()
