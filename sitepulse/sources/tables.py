@@ -87,6 +87,24 @@ PROCESSED_FILES = T.StructType(
     ]
 )
 LEDGER_LINES = T.StructType([T.StructField("value", T.StringType())])
+# Decoded samples of each raw file; a record without ``ts`` or ``du_id`` could not be decoded.
+FILE_SAMPLES = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("du_id", T.LongType()),
+        T.StructField("temperature", T.DoubleType()),
+        T.StructField("voltage", T.DoubleType()),
+    ]
+)
+# Attempts to load a raw file; ``ok`` is NULL where no result was logged.
+LOAD_LOG = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("finished_at", T.TimestampType()),
+        T.StructField("ok", T.BooleanType()),
+    ]
+)
 
 SCHEMAS: dict[str, T.StructType] = {
     "readings": READINGS,
@@ -99,6 +117,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "polls": POLLS,
     "processed_files": PROCESSED_FILES,
     "ledger_lines": LEDGER_LINES,
+    "file_samples": FILE_SAMPLES,
+    "load_log": LOAD_LOG,
 }
 
 # Column order of the stored readings and spectra tables.

@@ -26,7 +26,7 @@ from sitepulse.operators.intake import (
 from sitepulse.operators.loader import merge_readings, rollup_readings
 from sitepulse.plans import loads
 from sitepulse.sources.store import read_stored, write_by_day
-from sitepulse.sources.tables import READINGS_COLUMNS, SCHEMAS
+from sitepulse.sources.tables import READINGS, READINGS_COLUMNS, SAMPLES, SCHEMAS
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -296,6 +296,9 @@ def read_file_stability(spark: SparkSession, out: str) -> DataFrame:
 # ---- readings rollup ---------------------------------------------------------------
 
 
+# A key's stored row before the stream touched it; ``_stored`` is false where there was none.
+FIRST_TOUCHED = T.StructType([*READINGS.fields, T.StructField("_stored", T.BooleanType())])
+
 class ReadingsRollup:
     """Upserts each micro-batch of decoded samples into a day-partitioned readings table.
 
@@ -316,14 +319,16 @@ class ReadingsRollup:
         spark = self.spark
         staging = f"{self.folder}/staging/{batch_id}-{uuid.uuid4().hex}"
         batch = batch.withColumn("day", day_of(bucket_start("ts", MINUTE_US)))
-        batch.write.mode("append").partitionBy("day").parquet(self.samples)
         keys = loads.stage(
             batch.select(bucket_start("ts", MINUTE_US).alias("datetime"), "du_id", "day").distinct(),
             f"{staging}/keys",
         )
         days = keys.select("day").distinct()
         day_values = loads.day_list(days)
-        samples = spark.read.parquet(self.samples).filter(F.col("day").isin(day_values))
+        if not day_values:
+            return
+        batch.write.mode("append").partitionBy("day").parquet(self.samples)
+        samples = read_stored(spark, self.samples, SAMPLES).filter(F.col("day").isin(day_values))
         samples = samples.withColumn("datetime", bucket_start("ts", MINUTE_US)).join(
             keys.select(*KEY), KEY, "left_semi"
         )
@@ -333,16 +338,13 @@ class ReadingsRollup:
         # none, so rows this stream wrote are never taken for original ones.
         # The base folder is partitioned by day like the table, so only the batch's days
         # are read.
-        base = _read_or_none(spark, self.base)
-        first_touch = keys.select(*KEY, "day")
-        if base is not None:
-            known = base.filter(F.col("day").isin(day_values)).select(*KEY)
-            first_touch = first_touch.join(known, KEY, "left_anti")
+        known = read_stored(spark, self.base, FIRST_TOUCHED).filter(F.col("day").isin(day_values)).select(*KEY)
+        first_touch = keys.select(*KEY, "day").join(known, KEY, "left_anti")
         originals = stored.withColumn("_stored", F.lit(True))
         new_base = first_touch.join(originals, KEY, "left").withColumn("_stored", F.coalesce("_stored", F.lit(False)))
         loads.stage(new_base, f"{staging}/new_base").write.mode("append").partitionBy("day").parquet(self.base)
         base_rows = (
-            spark.read.parquet(self.base)
+            read_stored(spark, self.base, FIRST_TOUCHED)
             .filter(F.col("day").isin(day_values))
             .filter("_stored")
             .join(keys.select(*KEY), KEY, "left_semi")

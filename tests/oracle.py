@@ -20,6 +20,8 @@ MONITORING_TABLES = [
     "polls",
     "processed_files",
     "ledger_lines",
+    "file_samples",
+    "load_log",
 ]
 SQL_FOLDERS = [
     Path(__file__).resolve().parent.parent / "sitepulse" / "operators",

@@ -6,7 +6,9 @@ import tempfile
 import pytest
 
 from sitepulse import jobs, streaming
-from sitepulse.sources.tables import SCHEMAS
+from sitepulse.sources import store
+from sitepulse.sources.tables import SCHEMAS, read_table
+from sitepulse.streaming import streams
 
 JOBS = [
     fn
@@ -26,3 +28,13 @@ def empty_dir(spark):
 @pytest.mark.parametrize("job", JOBS, ids=lambda f: f.__name__)
 def test_job_on_empty_tables(spark, empty_dir, job):
     assert job(spark, empty_dir).count() >= 0
+
+
+def test_stored_readings_survive_an_empty_sample_stream(spark, empty_dir, data_dir):
+    readings = read_table(spark, str(data_dir / "sf0.001"), "readings")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    store.write_by_day(readings, f"{folder}/readings", ["datetime", "du_id"])
+    streams.run_readings_rollup(streams.table_stream(spark, empty_dir, "samples"), folder, f"{folder}/checkpoint")
+    after = store.read_stored(spark, f"{folder}/readings", readings.schema).drop("day")
+    assert after.count() == readings.count() > 0
+    assert after.exceptAll(readings).isEmpty() and readings.exceptAll(after).isEmpty()
