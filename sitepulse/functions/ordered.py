@@ -87,3 +87,18 @@ def with_running_max(
     d = d.join(days, [*keys, _DAY], "left")
     d = d.withColumn(out_col, F.greatest("_sp_in_day", "_sp_before"))
     return d.drop(_DAY, "_sp_in_day", "_sp_before")
+
+
+def with_running_sum(df: DataFrame, keys: Sequence[str], time_col: str, value_col: str, out_col: str) -> DataFrame:
+    """Add the sum of ``value_col`` over the key's rows up to and including this one, in
+    ``time_col`` order; ``time_col`` must be unique within a key."""
+    keys = list(keys)
+    d = _with_day(df, time_col, keys)
+    w = Window.partitionBy(*keys, _DAY).orderBy(time_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    d = d.withColumn("_sp_in_day", F.sum(value_col).over(w))
+    days = d.groupBy(*keys, _DAY).agg(F.sum(value_col).alias("_sp_day_sum"))
+    wd = Window.partitionBy(*keys).orderBy(_DAY) if keys else Window.orderBy(_DAY)
+    wd = wd.rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(*keys, _DAY, F.coalesce(F.sum("_sp_day_sum").over(wd), F.lit(0)).alias("_sp_before"))
+    d = d.join(days, [*keys, _DAY], "left")
+    return d.withColumn(out_col, F.col("_sp_in_day") + F.col("_sp_before")).drop(_DAY, "_sp_in_day", "_sp_before")

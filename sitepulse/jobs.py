@@ -13,8 +13,21 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitepulse.operators import availability, health, intake, loader, ranges, series, spectra, uptime
-from sitepulse.plans import loads
+from sitepulse.operators import (
+    availability,
+    file_loads,
+    health,
+    intake,
+    interference,
+    loader,
+    neighbours,
+    ranges,
+    series,
+    site_report,
+    spectra,
+    uptime,
+)
+from sitepulse.plans import arrived_files, loads
 from sitepulse.sources import store
 from sitepulse.sources.tables import (
     READINGS,
@@ -122,6 +135,10 @@ def threshold_bands(spark, tables_dir):
     return availability.threshold_bands(data_taking_pct(spark, tables_dir))
 
 
+def array_live_periods(spark, tables_dir):
+    return availability.array_live_periods(_t(spark, tables_dir, "readings"), _t(spark, tables_dir, "antennas"))
+
+
 # ---- uptime ------------------------------------------------------------------------
 
 
@@ -228,6 +245,15 @@ def voltage_dropouts(spark, tables_dir):
     return health.voltage_dropouts(_t(spark, tables_dir, "readings"))
 
 
+def neighbour_temperature_bias(spark, tables_dir):
+    return neighbours.neighbour_temperature_bias(_t(spark, tables_dir, "readings"), _t(spark, tables_dir, "antennas"))
+
+
+def site_daily_report(spark, tables_dir):
+    names = ("readings", "antennas", "spectra", "arrivals", "polls", "processed_files")
+    return site_report.site_daily_report(*[_t(spark, tables_dir, name) for name in names])
+
+
 def device_anomaly_scores(spark, tables_dir):
     return health.device_anomaly_scores(
         _t(spark, tables_dir, "readings"), _t(spark, tables_dir, "spectra"), _t(spark, tables_dir, "frequencies")
@@ -277,6 +303,20 @@ def spectrum_peak_frequencies(spark, tables_dir):
     return spectra.spectrum_peak_frequencies(weighted_spectrum(spark, tables_dir))
 
 
+def spectrum_snapshots(spark, tables_dir):
+    return spectra.spectrum_snapshots(_t(spark, tables_dir, "spectra"), _t(spark, tables_dir, "frequencies"))
+
+
+def interference_survey(spark, tables_dir):
+    return interference.interference_survey(_t(spark, tables_dir, "spectra"), _t(spark, tables_dir, "frequencies"))
+
+
+def temperature_corrected_power(spark, tables_dir):
+    return spectra.temperature_corrected_power(
+        _t(spark, tables_dir, "spectra"), _t(spark, tables_dir, "frequencies"), _t(spark, tables_dir, "readings")
+    )
+
+
 def frequency_axes(spark, tables_dir):
     return spectra.frequency_axes(_t(spark, tables_dir, "spectra"), _t(spark, tables_dir, "frequencies"))
 
@@ -388,6 +428,24 @@ def processed_ledger(spark, tables_dir):
     )
 
 
+def load_arrived_files(spark, tables_dir):
+    """Load the arrived files into a stored copy of readings and record what became of them;
+    returns the readings after the load."""
+    folder, path = _stored_readings(spark, tables_dir, "load_arrived_files")
+    _t(spark, tables_dir, "processed_files").write.parquet(f"{folder}/ledger")
+    arrived = [_t(spark, tables_dir, name) for name in ("arrivals", "polls", "file_samples")]
+    arrived_files.load_arrived_files(spark, folder, *arrived, _now())
+    return store.read_stored(spark, path, READINGS).select(*READINGS_COLUMNS)
+
+
+def file_load_audit(spark, tables_dir):
+    return file_loads.file_load_audit(_t(spark, tables_dir, "file_samples"), _t(spark, tables_dir, "readings"))
+
+
+def intake_latency_daily(spark, tables_dir):
+    return file_loads.intake_latency_daily(*[_t(spark, tables_dir, name) for name in ("arrivals", "polls", "load_log")])
+
+
 def sample_quality_report(spark, tables_dir):
     return intake.sample_quality_report(_t(spark, tables_dir, "samples"))
 

@@ -12,9 +12,11 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitepulse.functions.ordered import with_neighbours, with_running_max, with_running_sum
 from sitepulse.functions.timefn import (
     HOUR_US,
     MINUTE_US,
+    SECOND_US,
     bucket_start,
     to_micros,
     trunc_hour,
@@ -150,3 +152,36 @@ def active_devices_hourly(readings: DataFrame, start=None, end=None, approximate
     return hours.join(counts, "time", "left").select(
         "time", F.coalesce("_n", F.lit(0)).cast("bigint").alias("count")
     )
+
+
+def array_live_periods(readings: DataFrame, antennas: DataFrame, percent: float = 80, gap_seconds: float = 120) -> DataFrame:
+    """Longest periods in which at least ``percent`` of the registered devices ran at once,
+    so that the array's data is usable: start, end, length, fewest and most devices running
+    and the running time of all devices together.
+
+    A device runs from a reading to its next one if they are at most ``gap_seconds`` apart.
+    Starts and ends of running are summed per instant before they are put in order, and the
+    order is cut into hours (see ``functions.ordered``), so the fleet's whole history never
+    passes through one task."""
+    registered = antennas.select(F.col("du_id").cast("bigint")).distinct()
+    total = registered.agg(F.count("*").alias("_registered"))
+    rows = readings.select("datetime", "du_id").join(small(registered), "du_id", "left_semi")
+    rows = with_neighbours(rows, ["du_id"], "datetime", next_col="_next")
+    runs = rows.filter(F.unix_micros("_next") - F.unix_micros("datetime") <= int(round(gap_seconds * SECOND_US)))
+    ends = runs.selectExpr("stack(2, datetime, 1, _next, -1) as (at, step)")
+    steps = ends.groupBy("at").agg(F.sum("step").alias("step")).filter("step != 0")
+    running = with_running_sum(with_neighbours(steps, [], "at", next_col="until"), [], "at", "step", "n")
+
+    def live(n):
+        return (n >= 1) & (n * 100 >= F.col("_registered") * percent)
+
+    # The table of the number of registered devices has one row.
+    running = running.crossJoin(F.broadcast(total)).filter(live(F.col("n")))
+    begins = F.when(~live(F.col("n") - F.col("step")), F.col("at"))
+    periods = with_running_max(running.withColumn("_begins", begins), [], "at", "_begins", "period_start")
+    length = (F.unix_micros("until") - F.unix_micros("at")) / SECOND_US
+    found = periods.groupBy("period_start").agg(
+        F.max("until").alias("period_end"), F.min("n").alias("min_devices"), F.max("n").alias("max_devices"), F.sum(length * F.col("n")).alias("device_seconds")
+    )
+    seconds = (F.unix_micros("period_end") - F.unix_micros("period_start")) / SECOND_US
+    return found.select("period_start", "period_end", seconds.alias("seconds"), "min_devices", "max_devices", "device_seconds")

@@ -9,7 +9,7 @@ Order of checks: hidden, already processed, stability, name pattern.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitepulse.functions.text import (
@@ -33,15 +33,16 @@ UNSTABLE_MESSAGE = "Unstable/timeout"
 CONVERTED_DIR = "/data/converted"
 
 
+def file_route(filename: str, pattern: str = RAW_FILE_PATTERN) -> Column:
+    """'hidden', 'accepted' or 'rejected' by a base name."""
+    hidden = F.col(filename).startswith(".")
+    return F.when(hidden, "hidden").when(matches_glob(filename, pattern), "accepted").otherwise("rejected")
+
+
 def route_files(arrivals: DataFrame, pattern: str = RAW_FILE_PATTERN) -> DataFrame:
     """Route each distinct path to 'hidden', 'accepted' or 'rejected' by its base name."""
     paths = arrivals.select("path").distinct().withColumn("filename", base_name("path"))
-    route = (
-        F.when(F.col("filename").startswith("."), "hidden")
-        .when(matches_glob("filename", pattern), "accepted")
-        .otherwise("rejected")
-    )
-    return paths.select("path", "filename", route.alias("route"))
+    return paths.select("path", "filename", file_route("filename", pattern).alias("route"))
 
 
 def unprocessed_files(arrivals: DataFrame, processed_files: DataFrame) -> DataFrame:

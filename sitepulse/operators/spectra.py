@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitepulse.functions.timefn import day_of, ts_lit, utc
+from sitepulse.functions.timefn import MINUTE_US, SECOND_US, day_of, ts_lit, utc
 from sitepulse.operators.ranges import resolve_range, select_spectra, small
 from sitepulse.sources.tables import time_bounds
 
@@ -34,10 +34,12 @@ def explode_spectra(
     return explode_selected(chosen, frequencies)
 
 
-def explode_selected(chosen: DataFrame, frequencies: DataFrame) -> DataFrame:
+def explode_selected(chosen: DataFrame, frequencies: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """As ``explode_spectra``, over all rows of ``chosen`` and with its columns ``keep``."""
     axes = small(frequencies.select("len", "freq"))
     joined = chosen.join(axes, "len", "inner")
     exploded = joined.select(
+        *keep,
         "datetime",
         "du_id",
         "weight",
@@ -45,6 +47,7 @@ def explode_selected(chosen: DataFrame, frequencies: DataFrame) -> DataFrame:
         F.posexplode("freq").alias("_pos", "freq"),
     )
     return exploded.select(
+        *keep,
         "datetime",
         "du_id",
         "weight",
@@ -95,6 +98,66 @@ def spectra_time_options(spectra: DataFrame, start=None, end=None) -> DataFrame:
     return everything.union(times).distinct().orderBy(F.col("time_str").desc())
 
 
+def spectrum_snapshots(spectra: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """The weighted spectrum behind every choice of ``spectra_time_options``: 'All', and each
+    whole second named there with the spectra up to a minute before and after it.
+
+    A table with one row per minute lists the choices that can select a spectrum of that
+    minute. Every spectrum meets one such row, however many devices report at once, and
+    takes those choices whose interval holds its own time."""
+    second = F.floor(F.unix_micros("datetime") / SECOND_US)
+    minute = F.floor(F.unix_micros("datetime") / MINUTE_US)
+    choices = spectra.select(second.alias("_choice")).distinct()
+    own = F.floor(F.col("_choice") / 60)
+    listed = choices.select("_choice", F.explode(F.sequence(own - 1, own + 1)).alias("_minute"))
+    listed = listed.groupBy("_minute").agg(F.collect_list("_choice").alias("_choices"))
+    away = lambda choice: F.abs(F.unix_micros("datetime") - choice * SECOND_US)
+    # NULL stands for 'All'; the texts are made once the means are taken.
+    chosen = F.concat(F.filter("_choices", lambda c: away(c) <= MINUTE_US), F.array(F.lit(None).cast("bigint")))
+    selected = spectra.withColumn("_minute", minute).join(small(listed), "_minute").withColumn("_choice", F.explode(chosen))
+    rows = explode_selected(selected, frequencies, keep=("_choice",)).filter(F.col("freq") > MIN_FREQUENCY)
+    means = rows.groupBy("_choice", "du_id", "freq").agg(*[_weighted(k) for k in CHANNELS])
+    text = F.coalesce(F.date_format(F.timestamp_seconds("_choice"), "yyyy-MM-dd HH:mm:ss"), F.lit("All"))
+    return means.select(text.alias("time_str"), "du_id", "freq", *[f"chan_{k}" for k in CHANNELS])
+
+
+def temperature_corrected_power(
+    spectra: DataFrame, frequencies: DataFrame, readings: DataFrame, within_seconds: float = 60
+) -> DataFrame:
+    """Power of every spectrum's channels in decibels, with and without the effect of the
+    device's temperature: its amplifiers drift with it, so a straight line is fitted to
+    power over temperature for each device and channel and taken off again.
+
+    A spectrum takes the temperature of the reading nearest in time, at most
+    ``within_seconds`` away (the earlier of two equally near). Readings and spectra meet in
+    time buckets of that width, so no device's history is held together."""
+    width = int(round(within_seconds * SECOND_US))
+    bucket = F.floor(F.unix_micros("datetime") / max(width, 1))
+    totals = channel_power_series(spectra, frequencies).drop("weight")
+    t = F.col("temperature")
+    finite = t.isNotNull() & ~F.isnan(t) & (F.abs(t) != float("inf"))
+    warm = readings.filter(finite).select("du_id", F.unix_micros("datetime").alias("_read"), "temperature", bucket.alias("_bucket"))
+    near = totals.select("du_id", "datetime", F.explode(F.sequence(bucket - 1, bucket + 1)).alias("_bucket"))
+    away = F.abs(F.unix_micros("datetime") - F.col("_read"))
+    near = near.join(warm, ["du_id", "_bucket"]).filter(away <= width)
+    nearest = near.groupBy("du_id", "datetime").agg(F.min_by("temperature", F.struct(away, "_read")).alias("temperature"))
+
+    pairs = ", ".join(f"{k}, total_{k}" for k in CHANNELS)
+    rows = totals.join(nearest, ["du_id", "datetime"], "left")
+    rows = rows.selectExpr("datetime", "du_id", "temperature", f"stack({len(CHANNELS)}, {pairs}) as (channel, total)")
+    rows = rows.filter((F.col("total") > 0) & ~F.isnan("total") & (F.col("total") != float("inf")))
+    rows = rows.withColumn("power_db", F.log10("total") * 10)
+    known = rows.filter(F.col("temperature").isNotNull())
+    lines = known.groupBy("du_id", "channel").agg(
+        F.when(F.min("temperature") < F.max("temperature"), F.regr_slope("power_db", "temperature")).otherwise(0.0).alias("_slope"),
+        F.avg("temperature").alias("_mean"),
+    )
+    corrected = F.col("power_db") - F.col("_slope") * (F.col("temperature") - F.col("_mean"))
+    return rows.join(lines, ["du_id", "channel"], "left").select(
+        "datetime", "du_id", F.col("channel").cast("int").alias("channel"), "power_db", "temperature", corrected.alias("corrected_db")
+    )
+
+
 def add_months(value: dt.datetime, months: int) -> dt.datetime:
     """Calendar month arithmetic; the day is clamped to the target month's length."""
     total = value.year * 12 + (value.month - 1) + months

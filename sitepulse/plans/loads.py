@@ -66,6 +66,17 @@ def day_list(days: DataFrame) -> list:
     return sorted({r["day"] for r in days.select("day").distinct().collect()})
 
 
+def merged_days(
+    spark: SparkSession, table_path: str, incoming: DataFrame, merge, columns: list[str], staging: str
+) -> DataFrame:
+    """``incoming`` merged into the stored rows of its days: the whole new content of those
+    days, written to ``staging``/merged. The stored table is not changed."""
+    incoming = stage(incoming, f"{staging}/incoming")
+    days = incoming.select(day_of("datetime").alias("day"))
+    stored = _stored_days(spark, table_path, days, columns).select(*columns)
+    return stage(merge(stored, incoming).select(*columns), f"{staging}/merged")
+
+
 def upsert_days(
     spark: SparkSession,
     table_path: str,
@@ -76,11 +87,7 @@ def upsert_days(
     what: str,
 ) -> None:
     """Merge ``incoming`` into the stored rows of its days and rewrite only those days."""
-    incoming = stage(incoming, f"{staging}/incoming")
-    days = incoming.select(day_of("datetime").alias("day"))
-    stored = _stored_days(spark, table_path, days, columns).select(*columns)
-    merged = stage(merge(stored, incoming).select(*columns), f"{staging}/merged")
-    write_by_day(merged, table_path, KEY, what=what)
+    write_by_day(merged_days(spark, table_path, incoming, merge, columns, staging), table_path, KEY, what=what)
 
 
 def load_environment(spark: SparkSession, readings_path: str, samples: DataFrame, staging: str) -> None:
