@@ -3,12 +3,27 @@ documents, pages, benchmark and labels, one Parquet dataset each."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitepulse.llm import decontamination, fingerprints, jaccard, language_model, lines, packing, quality, strings, toxicity, urls
+from sitepulse.llm import (
+    bpe,
+    decontamination,
+    fingerprints,
+    jaccard,
+    language_model,
+    lines,
+    packing,
+    quality,
+    resampling,
+    strings,
+    toxicity,
+    urls,
+    vector_codes,
+)
 from sitepulse.llm.labels import crc_bucket
 
 #: Rules of the URL job, as (verdict, host/path).
@@ -110,3 +125,24 @@ def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     left = strings.without_repeated_strings(table(spark, tables_dir, "documents"))
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
     return left.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every text's token ids and of what they decode to."""
+    codec = bpe.Codec(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k")
+    found = codec.decode(codec.encode(table(spark, tables_dir, "documents")))
+    return found.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def vector_codes_and_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four-byte codes of all embeddings, what they lose, and a digest of the codebooks."""
+    coded, books = vector_codes.compress(table(spark, tables_dir, "embeddings"))
+    numbers = "" if books is None else ",".join(map(str, books.entries.ravel().tolist()))
+    digest = hashlib.sha256(numbers.encode()).hexdigest()
+    return coded.select("vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def drawn_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents drawn by how much their words look like those of the benchmark."""
+    found = resampling.resample(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
