@@ -1,5 +1,7 @@
 """The SQL table functions return what the DataFrame operators return."""
 
+import re
+
 from sitepulse.operators import uptime
 from sitepulse.plans.sql_functions import register_uptime_functions
 from sitepulse.sources.tables import read_table, time_bounds
@@ -25,3 +27,14 @@ def test_functions_match_operators(spark, data_dir):
         spark.sql(f"SELECT * FROM device_uptime_in_range_all({args})"), uptime.uptime_in_range(readings, lo, hi)
     )
     assert same(spark.sql(f"SELECT * FROM get_uptimes_series({args})"), uptime.uptime_series_filled(readings, lo, hi))
+
+
+def test_windows_hold_slices_only(spark, data_dir):
+    readings = read_table(spark, str(data_dir / "sf0.001"), "readings")
+    register_uptime_functions(spark, readings, view="readings_in_slices")
+    calls = ["compute_uptime_series()", "devices_uptime()", "device_uptime_in_range_all(TIMESTAMP'2025-01-01', TIMESTAMP'2026-01-01')"]
+    for call in calls:
+        plan = spark.sql(f"SELECT * FROM {call}")._jdf.queryExecution().optimizedPlan().toString()
+        windows = re.findall(r"windowspecdefinition\((.*?), specifiedwindowframe", plan)
+        # Each is cut into slices, or orders the summary with one row per slice.
+        assert windows and all("day#" in w or "hour#" in w for w in windows)
