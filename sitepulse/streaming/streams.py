@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from sitepulse.functions.text import RAW_FILE_PATTERN
-from sitepulse.functions.timefn import HOUR_US, MINUTE_US, SECOND_US, bucket_start, day_of
+from sitepulse.functions.text import RAW_FILE_PATTERN, base_name
+from sitepulse.functions.timefn import HOUR_US, MINUTE_US, SECOND_US, bucket_start, day_of, ts_lit
 from sitepulse.operators.intake import (
     STABILITY_TIMEOUT_SECONDS,
     STABLE_POLLS,
@@ -25,13 +25,13 @@ from sitepulse.operators.intake import (
 )
 from sitepulse.operators.loader import merge_readings, rollup_readings
 from sitepulse.plans import loads
+from sitepulse.plans.uptime_repair import changed_spans, repair_uptime
 from sitepulse.sources.store import read_stored, write_by_day
-from sitepulse.sources.tables import READINGS, READINGS_COLUMNS, SAMPLES, SCHEMAS
+from sitepulse.sources.tables import PROCESSED_FILES, READINGS, READINGS_COLUMNS, SAMPLES, SCHEMAS
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 KEY = ["datetime", "du_id"]
-EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def _is_folder(spark: SparkSession, path: str) -> bool:
@@ -55,15 +55,6 @@ def table_stream(spark: SparkSession, folder: str, name: str, files: str | None
     return reader.option("pathGlobFilter", files or f"{name}.parquet").parquet(folder)
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-
-
 def _append_changelog(df: DataFrame, batch_id: int, path: str) -> None:
     df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
 
@@ -130,7 +121,7 @@ OUTCOMES = T.StructType(
         T.StructField("status", T.StringType()),
         T.StructField("decided_at", T.TimestampType()),
         T.StructField("converted_name", T.StringType()),
-        T.StructField("bucket", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
     ]
 )
 
@@ -238,10 +229,19 @@ STABILITY_STATE = T.StructType(
 )
 
 
+def bounded_polls(times: list[int], sizes: list) -> tuple[list[int], list]:
+    """The polls in order, up to the first one past the timeout. Later ones cannot change the
+    decision, not even when an earlier first poll arrives late."""
+    polls = sorted(zip(times, sizes), key=lambda poll: poll[0])
+    if polls:
+        limit = polls[0][0] + STABILITY_TIMEOUT_SECONDS * SECOND_US
+        polls = polls[: sum(t <= limit for t, _ in polls) + 1]
+    return [t for t, _ in polls], [size for _, size in polls]
+
+
 def _stability_update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     # The decision is recomputed from the path's polls, so it does not depend on how they
-    # were split into batches or ordered. Polls after the first one past the timeout cannot
-    # change it, not even when an earlier first poll arrives late; they are not kept.
+    # were split into batches or ordered.
     times, sizes = ([], [])
     if state.exists:
         old = state.get
@@ -255,10 +255,7 @@ def _stability_update(key, batches: Iterator[pd.DataFrame], state: GroupState) -
             seen.add(t)
             times.append(t)
             sizes.append(None if s is None or pd.isna(s) else int(s))
-    polls = sorted(zip(times, sizes), key=lambda poll: poll[0])
-    limit = polls[0][0] + STABILITY_TIMEOUT_SECONDS * SECOND_US
-    polls = polls[: sum(t <= limit for t, _ in polls) + 1]
-    times, sizes = [t for t, _ in polls], [size for _, size in polls]
+    times, sizes = bounded_polls(times, sizes)
     state.update((times, sizes))
     status, at, size = decide_stability(times, sizes)
     yield pd.DataFrame({"path": [key[0]], "status": [status], "decided_at_us": [at], "size": [size]}).astype(
@@ -370,9 +367,9 @@ def run_readings_rollup(samples_stream: DataFrame, folder: str, checkpoint: str)
 
 
 class UptimeRefresh:
-    """Upserts each batch of readings into the stored table and recomputes stored
-    uptime from the last slot before the batch's earliest row (or from that row when
-    nothing precedes it), so late rows repair the runs they break."""
+    """Upserts each batch of readings into the stored table and repairs stored uptime from the
+    last slot before every added row, as far as the change reaches (see
+    ``plans.uptime_repair``)."""
 
     def __init__(self, spark: SparkSession, readings_path: str, folder: str):
         self.spark = spark
@@ -383,32 +380,14 @@ class UptimeRefresh:
         spark = self.spark
         staging = f"{self.folder}/staging/{batch_id}-{uuid.uuid4().hex}"
         batch = loads.stage(batch.select(*READINGS_COLUMNS).dropDuplicates(KEY), f"{staging}/batch")
-        first_us = batch.agg(F.min(F.unix_micros("datetime")).alias("t")).first()["t"]
-        if first_us is None:
+        spans = changed_spans(batch)
+        if not spans:
             return
-        first_day = (EPOCH + dt.timedelta(microseconds=first_us)).date()
-        stored = _read_or_none(spark, self.readings)
-        start_us = first_us
-        if stored is not None:
-            # The last slot before the batch: look in the batch's first day and the day
-            # before (pruned by day) and only fall back to all earlier days if needed.
-            earlier = stored.filter(F.col("datetime") < F.timestamp_micros(F.lit(first_us)))
-            near = earlier.filter(F.col("day") >= F.lit(first_day - dt.timedelta(days=1)))
-            before = near.agg(F.max(F.unix_micros("datetime")).alias("t")).first()["t"]
-            if before is None:
-                before = earlier.agg(F.max(F.unix_micros("datetime")).alias("t")).first()["t"]
-            if before is not None:
-                start_us = before
-        days = batch.select(day_of("datetime").alias("day")).distinct()
-        if stored is not None:
-            current = loads._stored_days(spark, self.readings, days).select(*READINGS_COLUMNS)
-            kept = current.join(batch.select(*KEY), KEY, "left_anti")
-            upserted = loads.stage(kept.unionByName(batch), f"{staging}/upserted")
-        else:
-            upserted = batch
+        current = loads._stored_days(spark, self.readings, batch.select(day_of("datetime").alias("day"))).select(*READINGS_COLUMNS)
+        kept = current.join(batch.select(*KEY), KEY, "left_anti")
+        upserted = loads.stage(kept.unionByName(batch), f"{staging}/upserted")
         write_by_day(upserted, self.readings, KEY, what="readings")
-        start = EPOCH + dt.timedelta(microseconds=start_us)
-        loads.refresh_uptime(spark, self.readings, f"{staging}/refresh", start)
+        repair_uptime(spark, self.readings, spans, f"{staging}/repair")
 
 
 def run_uptime_refresh(readings_stream: DataFrame, readings_path: str, folder: str, checkpoint: str) -> None:
@@ -425,10 +404,6 @@ def run_uptime_refresh(readings_stream: DataFrame, readings_path: str, folder: s
 # ---- file intake ---------------------------------------------------------------------
 
 
-INTAKE_EVENTS = "kind string, path string, reason string, seen_at timestamp, polled_at timestamp, size bigint"
-OUTCOME_BUCKETS = 64
-
-
 def intake_events(arrivals_stream: DataFrame, polls_stream: DataFrame) -> DataFrame:
     """Arrival events and size polls as one stream of (kind, path, ...) rows."""
     a = arrivals_stream.select(
@@ -450,16 +425,76 @@ def intake_events(arrivals_stream: DataFrame, polls_stream: DataFrame) -> DataFr
     return a.unionByName(p)
 
 
+# Per file name: its paths with their polls (as in STABILITY_STATE), whether each has arrived,
+# and what was told of it last.
+INTAKE_STATE = T.StructType(
+    [
+        T.StructField("paths", T.ArrayType(T.StringType())),
+        T.StructField("times", T.ArrayType(T.ArrayType(T.LongType()))),
+        T.StructField("sizes", T.ArrayType(T.ArrayType(T.LongType()))),
+        T.StructField("arrived", T.ArrayType(T.BooleanType())),
+        T.StructField("told", T.ArrayType(T.StringType())),
+    ]
+)
+DECISIONS = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("filename", T.StringType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("decided_at_us", T.LongType()),
+        # True for the first path of the name that became stable.
+        T.StructField("first_stable", T.BooleanType()),
+    ]
+)
+
+
+def _intake_update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    files = {}
+    if state.exists:
+        files = {path: [list(times), list(sizes), arrived, told] for path, times, sizes, arrived, told in zip(*state.get)}
+    for rows in batches:
+        for path, kind, t, size in zip(rows["path"], rows["kind"], rows["polled_us"].tolist(), rows["size"].tolist()):
+            file = files.setdefault(path, [[], [], False, ""])
+            if kind == "arrival":
+                file[2] = True
+            elif int(t) not in file[0]:
+                file[0].append(int(t))
+                file[1].append(None if pd.isna(size) else int(size))
+    known = any(file[3].startswith("stable") for file in files.values())
+    out = []
+    for path in sorted(files):
+        times, sizes, arrived, told = file = files[path]
+        file[0], file[1] = bounded_polls(times, sizes)
+        status, at, _ = decide_stability(*file[:2])
+        if arrived and told != f"{status} {at}":
+            first = status == "stable" and not known
+            known, file[3] = known or first, f"{status} {at}"
+            out.append((path, key[0], status, at, first))
+    state.update((list(files), *map(list, zip(*files.values()))))
+    yield pd.DataFrame(out, columns=DECISIONS.names).astype({"decided_at_us": "Int64"})
+
+
+def file_decisions(events: DataFrame) -> DataFrame:
+    """New stability decisions of arrived files. State is kept per file name and holds the polls
+    up to each path's timeout, so a batch costs as much as the files it is about, however many
+    came before."""
+    rows = events.select(base_name("path").alias("filename"), "path", "kind", F.unix_micros("polled_at").alias("polled_us"), "size")
+    out = rows.groupBy("filename").applyInPandasWithState(_intake_update, DECISIONS, INTAKE_STATE, "update", GroupStateTimeout.NoTimeout)
+    return out.withColumn("decided_at", F.timestamp_micros("decided_at_us")).drop("decided_at_us")
+
+
 class FileIntake:
-    """Per micro-batch of intake events: store the events, recompute the outcome of
-    every path the batch touched from all of its events, upsert the outcomes (bucketed
-    by path hash, only touched buckets rewritten), append newly accepted names to the
-    ledger once, audit rejected and unstable files once and extend the cleanup
-    manifest. Outcomes judge 'done_before' against the ledger as it was at start.
+    """Records the files on which a micro-batch brought a decision: their outcomes in a
+    changelog, newly accepted names in the ledger once, audit entries of rejected and unstable
+    files, and the cleanup manifest. Outcomes judge 'done_before' against the ledger as it was
+    at start.
+
+    The stream tells each decision once, so earlier records are not read again. Only a batch
+    that is repeated after a failure compares with them.
 
     With ``readings_path``, newly accepted files are also decoded on the executors
-    (``decode``, default CSV samples) and loaded into that readings table; a file that
-    fails to decode is audited as 'failed', kept on disk and left out of the ledger."""
+    (``reader``, default CSV samples) and loaded into that readings table; a file that fails
+    to decode is audited as 'failed', kept on disk and left out of the ledger."""
 
     def __init__(
         self,
@@ -475,60 +510,32 @@ class FileIntake:
         self.readings_path = readings_path
         self.reader = reader
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+    def __call__(self, decisions: DataFrame, batch_id: int) -> None:
         spark, folder = self.spark, self.folder
+        begun = f"{folder}/begun/{batch_id}"
+        repeated = _is_folder(spark, begun)
         staging = f"{folder}/staging/{batch_id}-{uuid.uuid4().hex}"
-        bucket = F.pmod(F.xxhash64("path"), F.lit(OUTCOME_BUCKETS)).cast("bigint")
-        batch = loads.stage(batch.withColumn("bucket", bucket), f"{staging}/batch")
-        batch.filter("kind = 'arrival'").select("path", "reason", "seen_at", "bucket").write.mode(
-            "append"
-        ).partitionBy("bucket").parquet(f"{folder}/arrivals")
-        batch.filter("kind = 'poll'").select("path", "polled_at", "size", "bucket").write.mode(
-            "append"
-        ).partitionBy("bucket").parquet(f"{folder}/polls")
-        touched = batch.select("path", "bucket").distinct()
-        buckets = touched.select("bucket").distinct()
-        arrivals = _read_or_none(spark, f"{folder}/arrivals")
-        if arrivals is None:
-            return
-        arrivals = arrivals.join(F.broadcast(buckets), "bucket", "left_semi").join(touched, ["path", "bucket"], "left_semi")
-        polls = _read_or_none(spark, f"{folder}/polls")
-        if polls is None:
-            polls = spark.createDataFrame([], "path string, polled_at timestamp, size bigint")
-        else:
-            polls = polls.join(F.broadcast(buckets), "bucket", "left_semi").join(touched, ["path", "bucket"], "left_semi")
-            polls = polls.dropDuplicates(["path", "polled_at"])
-        from sitepulse.operators.intake import file_stability
-
-        ledger_at_start = spark.read.parquet(f"{folder}/ledger_at_start")
-        fresh = intake_status(arrivals, file_stability(polls), ledger_at_start, self.pattern)
-        fresh = loads.stage(fresh.withColumn("bucket", bucket), f"{staging}/fresh")
-        old = _read_or_none(spark, f"{folder}/outcomes")
-        if old is not None:
-            old = old.join(F.broadcast(buckets), "bucket", "left_semi").join(fresh.select("path"), "path", "left_anti")
-            merged = old.select(*fresh.columns).unionByName(fresh)
-        else:
-            merged = fresh
-        merged = loads.stage(merged, f"{staging}/merged")
-        (
-            merged.repartition("bucket")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(f"{folder}/outcomes")
-        )
+        decisions = loads.stage(decisions, f"{staging}/decisions")
+        loads.stage(decisions.select("path").limit(0), begun)
+        ledger_at_start = read_stored(spark, f"{folder}/ledger_at_start", PROCESSED_FILES, by_day=False)
+        fresh = loads.stage(intake_status(decisions, decisions, ledger_at_start, self.pattern), f"{staging}/fresh")
+        _append_changelog(fresh, batch_id, f"{folder}/outcomes")
+
         now = dt.datetime.now(dt.timezone.utc)
         accepted = fresh.filter("status = 'accepted'")
         if self.readings_path is not None:
             accepted = loads.load_accepted(spark, accepted, folder, self.readings_path, staging, now, self.reader)
-        loads.append_to_ledger(spark, f"{folder}/ledger", accepted, now)
-        loads.write_audit(spark, f"{folder}/audit", audit_entries(fresh))
-        # Only files that were loaded may be removed.
-        manifest = cleanup_manifest(accepted)
-        old_manifest = _read_or_none(spark, f"{folder}/manifest")
-        if old_manifest is not None:
-            manifest = manifest.join(old_manifest.select("raw_path"), "raw_path", "left_anti")
-        loads.stage(manifest, f"{staging}/manifest").write.mode("append").parquet(f"{folder}/manifest")
+        names = accepted.join(decisions.filter("first_stable").select("path"), "path", "left_semi")
+        entries, removable = audit_entries(fresh), cleanup_manifest(accepted)
+        if repeated:
+            loads.append_to_ledger(spark, f"{folder}/ledger", names, now)
+            loads.write_audit(spark, f"{folder}/audit", entries)
+            listed = read_stored(spark, f"{folder}/manifest", loads.MANIFEST, by_day=False)
+            removable = loads.stage(removable.join(listed, "raw_path", "left_anti").select(*loads.MANIFEST.names), f"{staging}/manifest")
+        else:
+            names.select("filename", ts_lit(now).alias("date_record")).write.mode("append").parquet(f"{folder}/ledger")
+            entries.write.mode("append").partitionBy("status").parquet(f"{folder}/audit")
+        removable.write.mode("append").parquet(f"{folder}/manifest")
 
 
 def run_file_intake(
@@ -541,7 +548,8 @@ def run_file_intake(
 ) -> None:
     spark = events.sparkSession
     q = (
-        events.writeStream.option("checkpointLocation", checkpoint)
+        file_decisions(events).writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
         .foreachBatch(FileIntake(spark, folder, pattern, readings_path, reader))
         .trigger(availableNow=True)
         .start()
@@ -550,6 +558,5 @@ def run_file_intake(
 
 
 def read_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    return read_stored(spark, f"{folder}/outcomes", OUTCOMES, by_day=False).select(
-        "path", "filename", "status", "decided_at", "converted_name"
-    )
+    log = read_stored(spark, f"{folder}/outcomes", OUTCOMES, by_day=False)
+    return latest_per_key(log, ["path"], ["filename", "status", "decided_at", "converted_name"])

@@ -2,6 +2,7 @@
 end where the batch operators end."""
 
 import datetime as dt
+import pathlib
 import tempfile
 import uuid
 
@@ -164,6 +165,57 @@ def test_file_intake_decodes_and_loads_accepted_files(spark):
     assert want.select(*loaded.columns).exceptAll(loaded).count() == 0
 
 
+def test_a_late_row_rewrites_only_days_whose_uptime_changes(spark):
+    from sitepulse.operators.uptime import refreshed_uptime
+    from sitepulse.sources.tables import READINGS, READINGS_COLUMNS
+
+    folder, day = scratch(), dt.timedelta(days=1)
+    row = lambda t, device: (t, device, 20.0, 12.0, 1, None, None)
+    hours = [h for h in range(9 * 24) if h != 90]  # a reading each hour; device 1 pauses on the fifth day
+    rows = [row(T0 + dt.timedelta(hours=h), d) for h in hours for d in (1, 2) if d == 2 or h != 100 and h != 30]
+    files = lambda: {p.name: sorted(f.name for f in p.iterdir()) for p in pathlib.Path(f"{folder}/readings").glob("day=*")}
+    written = []
+    # First a late row fills device 1's pause on the second day. Then one comes at a time of its own, which is a break for both.
+    for batch in (rows, [row(T0 + dt.timedelta(hours=30), 1)], [row(T0 + dt.timedelta(hours=150, minutes=30), 1)]):
+        before = files() if written else {}
+        write_batches(spark, f"{folder}/source", READINGS, [batch])
+        source = streams.table_stream(spark, f"{folder}/source", "readings", files="part-*")
+        streams.run_uptime_refresh(source, f"{folder}/readings", folder, f"{folder}/cp")
+        written.append({int(d[-2:]) for d, names in files().items() if names != before.get(d)})
+        stored = spark.read.parquet(f"{folder}/readings").select(*READINGS_COLUMNS)
+        want = {(r.datetime, r.du_id): r.uptime for r in refreshed_uptime(stored.withColumn("uptime", F.lit(None).cast("decimal(20,6)")), T0).collect()}
+        assert {(r.datetime, r.du_id): r.uptime for r in stored.collect()} == want
+    assert written == [set(range(1, 10)), {2, 3, 4, 5}, {7, 8, 9}]
+
+
+def test_repeated_intake_batch_records_nothing_twice(spark):
+    from sitepulse.sources.tables import PROCESSED_FILES
+
+    folder = scratch()
+    spark.createDataFrame([], PROCESSED_FILES).write.parquet(f"{folder}/ledger_at_start")
+    rows = [(f"/raw/{n}", n, "stable", True, T0) for n in ("GP80_x_MD_a-10s-1.bin", "b.txt")] + [("/raw/c.txt", "c.txt", "unstable", False, T0)]
+    decisions = spark.createDataFrame(rows, "path string, filename string, status string, first_stable boolean, decided_at timestamp")
+    for _ in range(2):
+        streams.FileIntake(spark, folder)(decisions, 0)
+        assert [spark.read.parquet(f"{folder}/{t}").count() for t in ("ledger", "manifest", "audit")] == [1, 1, 2]
+        assert {r.filename[0]: r.status for r in streams.read_outcomes(spark, folder).collect()} == {"G": "accepted", "b": "rejected", "c": "unstable"}
+
+
+def test_one_name_in_two_folders_is_recorded_once(spark):
+    from sitepulse.sources.tables import ARRIVALS, POLLS, PROCESSED_FILES
+
+    folder, name = scratch(), "GP80_x_MD_a-10s-1.bin"
+    for ledger in ("ledger_at_start", "ledger"):
+        spark.createDataFrame([], PROCESSED_FILES).write.parquet(f"{folder}/{ledger}")
+    polls = lambda path: [(path, T0 + dt.timedelta(seconds=s), 5) for s in range(4)]
+    write_batches(spark, f"{folder}/a", ARRIVALS, [[(f"/{d}/{name}", "created", T0)] for d in "xy"])
+    write_batches(spark, f"{folder}/p", POLLS, [polls(f"/{d}/{name}") for d in "xyz"])  # nothing arrived in folder z
+    events = streams.intake_events(*[streams.table_stream(spark, f"{folder}/{t[0]}", t, files="part-*", files_per_batch=1) for t in ("arrivals", "polls")])
+    streams.run_file_intake(events, folder, f"{folder}/cp")
+    assert sorted((r.path[1], r.status) for r in streams.read_outcomes(spark, folder).collect()) == [("x", "accepted"), ("y", "accepted")]
+    assert spark.read.parquet(f"{folder}/ledger").count() == 1 and spark.read.parquet(f"{folder}/manifest").count() == 2
+
+
 def write_batches(spark, folder, schema, batches):
     for rows in batches:
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
