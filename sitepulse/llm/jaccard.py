@@ -1,6 +1,8 @@
 """Near-duplicate classes: documents linked by the Jaccard similarity of their word shingles.
 
-Candidates. Shingles are put in one order, widely shared ones last. Two sets as similar as
+Candidates. A shingle that only one set holds is in no overlap, so a set with more than a
+quarter of such shingles has no partner at all. One pass finds these sets, and only the others
+go on; texts that share a passage or a chance phrase thus don't meet. Shingles are put in one order, widely shared ones last. Two sets as similar as
 asked for share one of their first few shingles, so documents are dealt out by these, and only
 documents of compatible size under one shingle can link. Small groups are compared in full.
 In a large group each document is first compared with a few others, which joins most copies
@@ -40,6 +42,10 @@ FILTER_BITS = 1 << 26
 #: Documents of a tile.
 TILE = 128
 PART_POSTINGS = 2_000_000
+#: Characters of text for each part of the postings, so that a part fits into a task.
+PART_TEXT = 1 << 26
+#: Eighths of all shingles that tell whether a set can have a partner; over a quarter of all.
+COUNTED = 3
 BLOCK_ROWS = 30_000
 PACKED = "part int, kind int, a binary, b binary, c binary"
 POSTINGS, ROWS, PAIRS, GROUPS = range(4)
@@ -114,8 +120,71 @@ def common_shingles(documents: DataFrame) -> np.ndarray:
     return shingles[np.lexsort((shingles, n))]
 
 
-def _deal(common, parts: int):
-    """Documents to postings (first shingles in the common order), packed by part."""
+def _fingerprint(shingles: np.ndarray) -> int:
+    """Number of a set; 0 for the empty one."""
+    if not len(shingles):
+        return 0
+    return int(mix(np.array([np.bitwise_xor.reduce(mix(shingles + U64(7))) + U64(len(shingles))], U64)).view(np.int64)[0])
+
+
+def sets_with_partners(documents: DataFrame, parts: int) -> DataFrame:
+    """(_set): fingerprints of the sets that can be similar to another one.
+
+    Only ``COUNTED`` of 8 parts of all shingles are looked at. Of those of one set, at least
+    ``needed`` must be in other sets too, or more than a quarter of it is its own."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, waiting, count = set(), [], 0
+
+        def flush() -> pa.RecordBatch:
+            keys, owners = np.concatenate([x for _, x, _ in waiting]), np.repeat([f for f, _, _ in waiting], [len(x) for _, x, _ in waiting])
+            part = (keys >> U64(32)) % U64(parts)
+            order = np.argsort(part, kind="stable")
+            edges = np.searchsorted(part[order], np.arange(parts + 1, dtype=U64))
+            keys, owners = keys.astype(np.uint32)[order], owners.astype(np.int64)[order]
+            rows = [(p, POSTINGS, keys[a:b].tobytes(), owners[a:b].tobytes(), b"") for p, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if b > a]
+            needs = [np.array(x, np.int64).tobytes() for x in zip(*((f, -needed) for f, _, needed in waiting))]
+            rows.append((len(waiting) % parts, ROWS, *needs, b""))
+            waiting.clear()
+            return _packed(rows)
+
+        for whole in batches:
+            for batch in slices(whole, "_text"):
+                for x in sets(batch.column("_text")):
+                    fingerprint = _fingerprint(x)
+                    if fingerprint and fingerprint not in seen:
+                        seen.add(fingerprint)
+                        counted = mix(x)
+                        counted = counted[counted % U64(8) < COUNTED]
+                        waiting.append((fingerprint, counted, len(counted) - len(x) * (100 - PERCENT) // 100))
+                        count += len(counted)
+                if count > PART_POSTINGS:
+                    yield flush()
+                    count = 0
+        if waiting:
+            yield flush()
+
+    def shared(table: pa.Table) -> pa.Table:
+        """How many shingles of each set other sets hold too, and what it needs."""
+        kinds = np.asarray(table["kind"])
+        rows, needs = table.filter(kinds == POSTINGS), table.filter(kinds == ROWS)
+        keys, owners = np.frombuffer(b"".join(rows["a"].to_pylist()), np.uint32), np.frombuffer(b"".join(rows["b"].to_pylist()), np.int64)
+        order = np.argsort(keys, kind="stable")
+        keys, owners = keys[order], owners[order]
+        same = keys[1:] == keys[:-1]
+        found, n = np.unique(owners[np.concatenate([[False], same]) | np.concatenate([same, [False]])] if len(keys) else owners, return_counts=True)
+        return pa.table({
+            "_set": np.concatenate([found, np.frombuffer(b"".join(needs["a"].to_pylist()), np.int64)]),
+            "n": np.concatenate([n.astype(np.int64), np.frombuffer(b"".join(needs["b"].to_pylist()), np.int64)]),
+        })
+
+    counts = documents.select("_text").mapInArrow(run, PACKED).groupBy("part").applyInArrow(shared, "_set long, n long")
+    return counts.groupBy("_set").agg(F.sum("n").alias("n")).filter("n >= 0").select("_set")
+
+
+def _deal(common, parts: int, partners):
+    """Documents to postings (first shingles in the common order), packed by part. Only sets
+    marked in the bitmap ``partners`` have postings."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = np.argsort(common.value)
@@ -137,9 +206,9 @@ def _deal(common, parts: int):
                 found, fingerprints, maps = sets(batch.column("_text")), [], []
                 for i, x in enumerate(found):
                     n = len(x)
-                    fingerprints.append(int(mix(np.array([np.bitwise_xor.reduce(mix(x + U64(7))) + U64(n)], U64)).view(np.int64)[0]) if n else 0)
+                    fingerprints.append(_fingerprint(x))
                     maps.append(bitmap(x))
-                    if not n or fingerprints[-1] in seen:
+                    if not n or fingerprints[-1] in seen or not marked(partners.value, np.array([fingerprints[-1]]))[0]:
                         continue
                     seen.add(fingerprints[-1])
                     if len(late):
@@ -286,9 +355,11 @@ def near_duplicate_classes(documents: DataFrame, text: str = "text", key: str =
     spark = documents.sparkSession
     scratch = Scratch(spark, "jaccard")
     rows = documents.select(F.col(key).alias("_key"), row_hash(F.col(key), F.col(text)).alias("_row"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("_text"))
+    size = rows.agg(F.sum(F.length("_text"))).first()[0] or 0
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 8, size // PART_TEXT)
+    partners = marks(sets_with_partners(rows, parts), "_set")
     common = spark.sparkContext.broadcast(common_shingles(rows))
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 8)
-    found = scratch.keep("found", rows.mapInArrow(_deal(common, parts), PACKED).groupBy("part").applyInArrow(_match, PACKED))
+    found = scratch.keep("found", rows.mapInArrow(_deal(common, parts, partners), PACKED).groupBy("part").applyInArrow(_match, PACKED))
     key_type = rows.schema["_key"].dataType.simpleString()
     nodes = scratch.keep("nodes", _unpacked_rows(found, f"_key {key_type}, _row long, _node long, _size long, _set long, _bits binary"))
     # Equal sets are one vertex, whose text is that of one of its documents.
@@ -338,21 +409,31 @@ def _verified(rows: DataFrame, vertices: DataFrame, pairs: DataFrame, scratch: S
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(_linked, "a long, b long").distinct()
 
 
+def marks(wanted: DataFrame, column: str):
+    """Broadcast bitmap of ``FILTER_BITS`` in which each number of ``column`` has a bit."""
+    bit = F.pmod(column, F.lit(FILTER_BITS))
+    words = wanted.select(F.floor(bit / 32).cast("int").alias("word"), F.expr(f"shiftleft(1L, cast(pmod({column}, 32) as int))").alias("bit"))
+    words = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+    bits = np.zeros(FILTER_BITS // 32, np.uint32)
+    bits[words["word"].to_numpy()] = words["bits"].to_numpy().astype(np.uint32)
+    return wanted.sparkSession.sparkContext.broadcast(bits)
+
+
+def marked(bits: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """Whether each number's bit is set: true for all that were marked, and for a few others."""
+    at = numbers % FILTER_BITS
+    return (bits[at // 32] >> (at % 32).astype(np.uint32)) & 1 == 1
+
+
 def _maybe_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows (_row, _text) whose _row is in ``wanted``, and a few others.
 
     Most texts have no partner; a bitmap of the wanted rows keeps these out of the shuffle."""
-    bit = F.pmod("_row", F.lit(FILTER_BITS))
-    words = wanted.select(F.floor(bit / 32).cast("int").alias("word"), F.expr("shiftleft(1L, cast(pmod(_row, 32) as int))").alias("bit"))
-    words = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
-    bits = np.zeros(FILTER_BITS // 32, np.uint32)
-    bits[words["word"].to_numpy()] = words["bits"].to_numpy().astype(np.uint32)
-    known = rows.sparkSession.sparkContext.broadcast(bits)
+    known = marks(wanted, "_row")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = np.asarray(batch.column(0)) % FILTER_BITS
-            yield batch.filter(pa.array((known.value[at // 32] >> (at % 32).astype(np.uint32)) & 1 == 1))
+            yield batch.filter(pa.array(marked(known.value, np.asarray(batch.column(0)))))
 
     return rows.mapInArrow(run, rows.schema)
 

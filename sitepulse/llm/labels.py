@@ -52,6 +52,41 @@ def collected_features(sample: DataFrame, features: Callable[[pa.Array], np.ndar
     return rows[order], labels[order].astype(np.float32)
 
 
+class SparseRows:
+    """Rows of mostly zeros: columns and values of the cells that aren't."""
+
+    def __init__(self, columns: list[bytes], values: list[bytes], width: int):
+        self.width = width
+        self.ends = np.cumsum([0, *(len(x) // 4 for x in columns)])
+        self.columns, self.values = np.frombuffer(b"".join(columns), np.uint32), np.frombuffer(b"".join(values), np.float16)
+
+    def __len__(self) -> int:
+        return len(self.ends) - 1
+
+    def dense(self, rows: np.ndarray) -> np.ndarray:
+        """These rows in full."""
+        out = np.zeros((len(rows), self.width), np.float32)
+        for i, r in enumerate(rows):
+            cells = slice(self.ends[r], self.ends[r + 1])
+            out[i, self.columns[cells]] = self.values[cells]
+        return out
+
+
+def collected_sparse(sample: DataFrame, features: Callable[[pa.Array], np.ndarray], width: int, most: int) -> tuple[SparseRows, np.ndarray]:
+    """As ``collected_features``, for wide features of which a text has few."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in slices(whole, "text"):
+                cells = [(np.flatnonzero(x).astype(np.uint32).tobytes(), x[x != 0].tobytes()) for x in features(batch.column("text")).astype(np.float16)]
+                columns, values = zip(*cells)
+                yield pa.RecordBatch.from_arrays([pa.array(columns, pa.binary()), pa.array(values, pa.binary()), batch.column("label")], names=["columns", "values", "label"])
+
+    got = sample.mapInArrow(run, "columns binary, values binary, label int").limit(most).toArrow().to_pylist()
+    got.sort(key=lambda r: (zlib.crc32(r["columns"] + r["values"]), r["label"]))
+    return SparseRows([r["columns"] for r in got], [r["values"] for r in got], width), np.array([r["label"] > 0 for r in got], np.float32)
+
+
 def scored(documents: DataFrame, score: Callable[[pa.Array], np.ndarray], text: str, keep: tuple[str, ...]) -> DataFrame:
     """Columns ``keep`` of every document and its score."""
 

@@ -122,6 +122,8 @@ def resample(
     noise = F.floor(F.ln(-F.ln(chance)) * -1000)
     scored = weigh(documents, gains, longest, text, key).withColumn("score", F.col("weight") + noise).withColumn("_short", F.col("n_words") < least_words)
 
+    # Written first, as ordering by ranges reads its input twice.
+    scored = scratch.keep("scored", scored)
     order = [F.col("_short").asc(), F.col("score").desc(), F.col("key").asc()]
     ordered = scored.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_place", F.monotonically_increasing_id())
     ordered = scratch.keep("ordered", ordered)

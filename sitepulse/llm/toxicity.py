@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from sitepulse.llm.labels import collected_features, labelled_sample, scored
+from sitepulse.llm.labels import SparseRows, collected_sparse, labelled_sample, scored
 from sitepulse.llm.words import TOKEN_BYTES, U64, column_bytes, mix, running_sums
 
 BUCKETS = 1 << 14
@@ -63,7 +63,7 @@ class SubwordSoftmax:
     bias: float
 
     @classmethod
-    def fit(cls, rows: np.ndarray, labels: np.ndarray, share: float | None = None, epochs: int = 12, rate: float = 0.02, batch: int = 128, seed: int = 7) -> SubwordSoftmax:
+    def fit(cls, rows: SparseRows, labels: np.ndarray, share: float | None = None, epochs: int = 12, rate: float = 0.02, batch: int = 128, seed: int = 7) -> SubwordSoftmax:
         if not len(rows) or labels.min() == labels.max():
             return cls(np.zeros(BUCKETS, np.float32), 0.0 if not len(rows) else (4.0 if labels[0] else -4.0))
         random = np.random.default_rng(seed)
@@ -75,7 +75,7 @@ class SubwordSoftmax:
             order = random.permutation(len(rows))
             for at in range(0, len(rows), batch):
                 pick = order[at : at + batch]
-                x = rows[pick].astype(np.float32)
+                x = rows.dense(pick)
                 mean = np.hstack([x @ embedding, np.ones((len(pick), 1), np.float32)])
                 raw = mean @ softmax
                 error = np.exp(raw - raw.max(1, keepdims=True))
@@ -107,7 +107,7 @@ class SubwordSoftmax:
 def fit_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic") -> SubwordSoftmax:
     """Model of a bounded sample of the labelled documents, ``SAMPLE`` of each class."""
     sample, share = labelled_sample(documents, labels, label, SAMPLE)
-    return SubwordSoftmax.fit(*collected_features(sample, bags, BUCKETS, 2 * SAMPLE), share)
+    return SubwordSoftmax.fit(*collected_sparse(sample, bags, BUCKETS, 2 * SAMPLE), share)
 
 
 def score_toxicity(documents: DataFrame, model: SubwordSoftmax, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
