@@ -37,6 +37,8 @@ COMMON = 30_000
 SMALL = 8
 #: A pair under several shingles is looked for among so many of each document's groups.
 FIRST_GROUPS = 16
+#: Random orders in which the documents of large groups meet their neighbours.
+ORDERS = 8
 #: Bits of the filter that picks the texts to compare; fixed, so it fits any task.
 FILTER_BITS = 1 << 26
 #: Documents of a tile.
@@ -249,8 +251,9 @@ def _match(table: pa.Table) -> pa.Table:
     _, place, many = np.unique(keys, return_inverse=True, return_counts=True)
     keep = many[place] > 1
     keys, nodes, sizes, many = keys[keep], nodes[keep], sizes[keep].astype(np.int32), many[place[keep]]
-    # Under each shingle by size, and in another random order for each shingle.
-    order = np.lexsort((mix(nodes.view(U64) * U64(31) + keys), sizes, keys))
+    # Under each shingle by size, and in a random order. The shingles of a part share one, so
+    # that a document meets the same few others under all of them.
+    order = np.lexsort((mix(nodes.view(U64) * U64(31) + U64(part % ORDERS)), sizes, keys))
     keys, nodes, sizes, many = keys[order], nodes[order], sizes[order], many[order]
     pairs = []
     for lag in range(1, SMALL):
