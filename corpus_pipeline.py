@@ -18,33 +18,52 @@ from sitepulse.llm.scratch import Scratch
 LEAST_QUALITY = 0.5
 
 
+class Renamed:
+    """Documents under column names that no operator uses itself, so that any other columns
+    pass through a stage unchanged. ``text`` and ``key`` are the new names of text and doc_id."""
+
+    def __init__(self, docs: DataFrame):
+        self.names = {name: f"column_{i}" for i, name in enumerate(docs.columns)}
+        self.docs = docs.toDF(*self.names.values())
+        self.text, self.key = self.names["text"], self.names["doc_id"]
+
+    def back(self, docs: DataFrame) -> DataFrame:
+        return docs.select(*[F.col(new).alias(name) for name, new in self.names.items()])
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents whose labelled neighbours are mostly of low quality."""
-    model = quality.fit_quality(docs, table(spark, tables_dir, "labels"))
-    scored = quality.score_quality(docs, model, keep=tuple(docs.columns))
-    return scored.filter(F.col("score") >= LEAST_QUALITY).select(*docs.columns)
+    own = Renamed(docs)
+    model = quality.fit_quality(docs.select("doc_id", "text"), table(spark, tables_dir, "labels"))
+    scored = quality.score_quality(own.docs, model, text=own.text, keep=tuple(own.docs.columns))
+    return own.back(scored.filter(F.col("score") >= LEAST_QUALITY))
 
 
 def new_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Removes repeated runs of lines, and documents that have nothing else."""
-    left = lines.without_repeated_lines(docs)
-    left = left.filter((F.col("removed_lines") == 0) | (F.trim("text") != "")).drop("removed_lines")
-    return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """Removes repeated runs of lines, and documents that have nothing else. Where documents
+    have a column n_chars, it follows the text."""
+    own = Renamed(docs)
+    left = lines.without_repeated_lines(own.docs, own.text, own.key)
+    left = own.back(left.filter((F.col("removed_lines") == 0) | (F.trim(own.text) != "")))
+    return left.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else left
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps one document of each near-duplicate component."""
-    found = jaccard.near_duplicate_classes(docs).filter("representative").groupBy(F.col("row_hash").alias("_row")).agg(F.count("*").alias("_times"))
-    kept = docs.withColumn("_row", jaccard.row_hash(F.col("doc_id"), F.col("text"))).join(found, "_row")
+    own = Renamed(docs)
+    classes = jaccard.near_duplicate_classes(own.docs, own.text, own.key).filter("representative")
+    found = classes.groupBy(F.col("row_hash").alias("_row")).agg(F.count("*").alias("_times"))
+    kept = own.docs.withColumn("_row", jaccard.row_hash(F.col(own.key), F.col(own.text))).join(found, "_row")
     # Only rows that are repeated as a whole need a second look.
     once, more = kept.filter("_times = 1"), kept.filter("_times > 1").dropDuplicates(["_row"])
-    return once.union(more).select(*docs.columns)
+    return own.back(once.union(more))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that hold passages of benchmark items."""
-    found = decontamination.find_passages(docs, table(spark, tables_dir, "benchmark"), keep=tuple(docs.columns))
-    return found.filter(F.size("items") == 0).select(*docs.columns)
+    own = Renamed(docs)
+    found = decontamination.find_passages(own.docs, table(spark, tables_dir, "benchmark"), text=own.text, keep=tuple(own.docs.columns))
+    return own.back(found.filter(F.size("items") == 0))
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
