@@ -17,10 +17,13 @@ def _stars(edges: DataFrame, large: bool) -> DataFrame:
     return moved.join(least, "u").select(F.col("v").alias("u"), F.col("least").alias("v")).filter("u <> v").distinct()
 
 
-def components(edges: DataFrame, scratch: Scratch, name: str) -> DataFrame:
+def components(edges: DataFrame, scratch: Scratch, name: str, rounds: int | None = None) -> DataFrame:
     """(u, v): every vertex of ``edges`` (bigint columns u, v) that is not the least of its
     component, with that least vertex. Each round is written, so rounds don't pile up in
-    one plan; groups of any size spread over the tasks."""
+    one plan; groups of any size spread over the tasks.
+
+    With ``rounds``, it ends after so many. The edges then connect what they did before, but a
+    vertex may still have several, to lesser ones of its component."""
     edges = scratch.keep(f"{name}-0", edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).filter("u <> v").distinct())
     sign = lambda df: tuple(df.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
     round_, before = 0, sign(edges)
@@ -28,6 +31,8 @@ def components(edges: DataFrame, scratch: Scratch, name: str) -> DataFrame:
         round_ += 1
         edges = scratch.keep(f"{name}-{round_}", _stars(_stars(edges, True), False))
         scratch.drop(f"{name}-{round_ - 1}")
+        if round_ == rounds:
+            break
         after = sign(edges)
         if after == before:
             break

@@ -39,6 +39,8 @@ SMALL = 8
 FIRST_GROUPS = 16
 #: Random orders in which the documents of large groups meet their neighbours.
 ORDERS = 8
+#: Shingles under which they do so.
+MEETINGS = 8
 #: Bits of the filter that picks the texts to compare; fixed, so it fits any task.
 FILTER_BITS = 1 << 26
 #: Documents of a tile.
@@ -255,6 +257,12 @@ def _match(table: pa.Table) -> pa.Table:
     # that a document meets the same few others under all of them.
     order = np.lexsort((mix(nodes.view(U64) * U64(31) + U64(part % ORDERS)), sizes, keys))
     keys, nodes, sizes, many = keys[order], nodes[order], sizes[order], many[order]
+    # Documents of large groups meet their neighbours under some shingles only, about as many
+    # for long texts as for short ones.
+    leads = np.exp(sizes * BAND) * (100 - PERCENT) / 100
+    some = (many <= SMALL) | (mix(keys) % np.maximum(1, leads / MEETINGS).astype(U64) == 0)
+    all_keys, all_nodes, all_sizes, all_many = keys, nodes, sizes, many
+    keys, nodes, sizes, many = keys[some], nodes[some], sizes[some], many[some]
     pairs = []
     for lag in range(1, SMALL):
         same = (keys[lag:] == keys[:-lag]) & (sizes[lag:] - sizes[:-lag] <= 4) & ((many[lag:] <= SMALL) | (lag <= 2))
@@ -265,9 +273,9 @@ def _match(table: pa.Table) -> pa.Table:
     a, b, full = a[order], b[order], full[order]
     new = np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])]) if len(a) else np.zeros(0, bool)
     out.append((part, PAIRS, a[new].tobytes(), b[new].tobytes(), full[new].astype(np.int64).tobytes()))
-    large = many > SMALL
-    group = keys[large].astype(np.int64) * 100_000 + part
-    out.append((part, GROUPS, group.tobytes(), nodes[large].tobytes(), sizes[large].astype(np.int64).tobytes()))
+    large = all_many > SMALL
+    group = all_keys[large].astype(np.int64) * 100_000 + part
+    out.append((part, GROUPS, group.tobytes(), all_nodes[large].tobytes(), all_sizes[large].astype(np.int64).tobytes()))
     return pa.Table.from_batches([_packed(out)])
 
 
@@ -378,13 +386,13 @@ def near_duplicate_classes(documents: DataFrame, text: str = "text", key: str =
     rank = F.row_number().over(Window.partitionBy("a", "full").orderBy("differing", "b"))
     first = close_pairs.withColumn("rank", rank).filter("full = 1 OR rank <= 4").select("a", "b")
     links = scratch.keep("links", _verified(rows, vertices, first, scratch, "first"))
-    classes = components(links.select(F.col("a").alias("u"), F.col("b").alias("v")), scratch, "classes")
+    # Two rounds join most copies. Classes that are still apart cost comparisons, not links.
+    edges = components(links.select(F.col("a").alias("u"), F.col("b").alias("v")), scratch, "classes", rounds=2)
+    classes = edges.groupBy("u").agg(F.min("v").alias("v"))
 
     apart = _tiles_apart(_unpacked(found, GROUPS, ["group", "_node", "band"]), nodes, vertices, classes)
     more = scratch.keep("more", _verified(rows, vertices, apart, scratch, "second"))
-    if not more.isEmpty():
-        every = links.union(more)
-        classes = components(every.select(F.col("a").alias("u"), F.col("b").alias("v")), scratch, "all-classes")
+    classes = components(edges.union(more.select(F.col("a").alias("u"), F.col("b").alias("v"))), scratch, "all-classes")
 
     member = nodes.select("_key", "_row", "_size", "_set", "_node").join(classes.select(F.col("u").alias("_set"), F.col("v").alias("_class")), "_set", "left")
     # Documents without shingles are classes of their own.
