@@ -14,7 +14,8 @@ def _stars(edges: DataFrame, large: bool) -> DataFrame:
     sides = both if large else both.filter("v < u")
     least = sides.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("least"))
     moved = sides.filter("v > u") if large else sides.union(least.select("u", F.col("u").alias("v")))
-    return moved.join(least, "u").select(F.col("v").alias("u"), F.col("least").alias("v")).filter("u <> v").distinct()
+    # Merged, as a broadcast in each round would pile up in the driver's memory.
+    return moved.join(least.hint("merge"), "u").select(F.col("v").alias("u"), F.col("least").alias("v")).filter("u <> v").distinct()
 
 
 def components(edges: DataFrame, scratch: Scratch, name: str, rounds: int | None = None) -> DataFrame:
