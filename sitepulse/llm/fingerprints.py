@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PARAGRAPH = 24
+#: Bits of a paragraph's hash.
+LEAF = 0xFFFFF
 PIECES = rf"[^.!?]{{1,{PARAGRAPH}}}[.!?]*|[.!?]+"
 
 
@@ -21,7 +23,7 @@ def merkle_tree(text: Column) -> Column:
     sections = F.split(F.coalesce(text, F.lit("")), "\n")
     return F.struct(
         F.transform(sections, lambda s: F.md5(s)).alias("sections"),
-        F.transform(sections, lambda s: F.transform(F.regexp_extract_all(s, F.lit(PIECES), F.lit(0)), lambda x: F.hash(x))).alias("paragraphs"),
+        F.transform(sections, lambda s: F.transform(F.regexp_extract_all(s, F.lit(PIECES), F.lit(0)), lambda x: F.hash(x).bitwiseAND(LEAF))).alias("paragraphs"),
     )
 
 
@@ -31,7 +33,7 @@ def root(tree: Column) -> Column:
 
 def fingerprint_text(tree: Column) -> Column:
     """The root's hash, then the paragraphs' hashes by section, as text."""
-    leaves = F.transform(tree["paragraphs"], lambda s: F.array_join(F.transform(s, lambda x: F.hex(x.bitwiseAND(0xFFFFF))), "."))
+    leaves = F.transform(tree["paragraphs"], lambda s: F.array_join(F.transform(s, lambda x: F.hex(x)), "."))
     return F.concat(root(tree), F.lit(":"), F.array_join(leaves, "/"))
 
 
