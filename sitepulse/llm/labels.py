@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from sitepulse.llm.words import slices
 
+#: Text bytes and rows whose features are held at once; a row has thousands of features.
+BLOCK = {"most": 1 << 19, "rows": 256}
+
 
 def crc_bucket(key: Column, modulus: int) -> Column:
     """Fixed split of rows: the CRC-32 of the key's text, modulo ``modulus``; null is as empty."""
@@ -39,7 +42,7 @@ def collected_features(sample: DataFrame, features: Callable[[pa.Array], np.ndar
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in slices(whole, "text"):
+            for batch in slices(whole, "text", **BLOCK):
                 rows = features(batch.column("text")).astype(np.float16)
                 yield pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x in rows], pa.binary()), batch.column("label")], names=["row", "label"])
 
@@ -77,7 +80,7 @@ def collected_sparse(sample: DataFrame, features: Callable[[pa.Array], np.ndarra
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in slices(whole, "text"):
+            for batch in slices(whole, "text", **BLOCK):
                 cells = [(np.flatnonzero(x).astype(np.uint32).tobytes(), x[x != 0].tobytes()) for x in features(batch.column("text")).astype(np.float16)]
                 columns, values = zip(*cells)
                 yield pa.RecordBatch.from_arrays([pa.array(columns, pa.binary()), pa.array(values, pa.binary()), batch.column("label")], names=["columns", "values", "label"])
@@ -92,7 +95,7 @@ def scored(documents: DataFrame, score: Callable[[pa.Array], np.ndarray], text:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in slices(whole, "_text"):
+            for batch in slices(whole, "_text", **BLOCK):
                 values = np.clip(score(batch.column("_text")).astype(np.float64), 0, 1)
                 yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(values)], names=[*batch.schema.names[1:], "_score"])
 

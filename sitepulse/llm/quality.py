@@ -55,8 +55,8 @@ class NeighbourVotes:
     def fit(cls, rows: np.ndarray, labels: np.ndarray) -> NeighbourVotes:
         rows = rows.astype(np.float32)
         weights = np.log((1 + len(rows)) / (1 + (rows > 0).sum(0))).astype(np.float32) + 0.1
-        rows = rows * weights
-        rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
+        rows *= weights
+        rows /= np.maximum(np.sqrt(np.einsum("ij,ij->i", rows, rows)), 1e-9)[:, None]
         _, vectors = np.linalg.eigh(rows.T @ rows)
         projection = np.ascontiguousarray(vectors[:, ::-1][:, :DIMENSIONS])
         return cls(weights, projection, cls.unit(rows @ projection), labels)

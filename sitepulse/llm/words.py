@@ -85,13 +85,13 @@ def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def slices(batch: pa.RecordBatch, text: str, most: int = 1 << 21) -> Iterator[pa.RecordBatch]:
-    """The batch in runs of rows of about ``most`` text bytes (one row at least), which
-    bounds the working memory; texts are never cut."""
+def slices(batch: pa.RecordBatch, text: str, most: int = 1 << 21, rows: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of at most ``rows`` rows and about ``most`` text bytes (one row at
+    least), which bounds the working memory; texts are never cut."""
     _, offsets = column_bytes(batch.column(text))
     at = 0
     while at < batch.num_rows:
-        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most, "right")) - 1)
+        end = max(at + 1, min(at + rows, int(np.searchsorted(offsets, offsets[at] + most, "right")) - 1))
         yield batch.slice(at, end - at)
         at = end
 
