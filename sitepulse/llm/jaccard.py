@@ -48,6 +48,7 @@ TILE = 128
 PART_POSTINGS = 2_000_000
 #: Characters of text for each part of the postings, so that a part fits into a task.
 PART_TEXT = 1 << 26
+LEAST_PARTS = 16
 #: Eighths of all shingles that tell whether a set can have a partner; over a quarter of all.
 COUNTED = 3
 BLOCK_ROWS = 30_000
@@ -220,7 +221,7 @@ def _deal(common, parts: int, partners):
                         last = late[at] == x
                         x = np.concatenate([x[~last], x[last][np.argsort(place[at[last]])]])
                     first = mix(x[: n - -(-PERCENT * n // 100) + 1])
-                    block.append((first, np.full(len(first), base + i, np.int64), np.full(len(first), int(np.log(n) / BAND), np.uint16)))
+                    block.append((first, _with_lead(base + i, first), np.full(len(first), int(np.log(n) / BAND), np.uint16)))
                 facts = batch.drop_columns(["_text"])
                 for name, values, kind in (("_node", np.arange(base, base + len(found)), pa.int64()), ("_size", [len(x) for x in found], pa.int64()), ("_set", fingerprints, pa.int64()), ("_bits", maps, pa.binary())):
                     facts = facts.append_column(name, pa.array(values, kind))
@@ -237,6 +238,13 @@ def _deal(common, parts: int, partners):
     return run
 
 
+def _with_lead(node: int, first: np.ndarray) -> np.ndarray:
+    """(node, lead) of each posting: the document's very first shingle, 0 under that one itself."""
+    out = np.stack([np.full(len(first), node, np.int64), np.full(len(first), first[0]).view(np.int64)], 1)
+    out[0, 1] = 0
+    return out
+
+
 def _packed(rows: list[tuple]) -> pa.RecordBatch:
     types = [pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
     columns = zip(*rows) if rows else [[]] * 5
@@ -249,23 +257,26 @@ def _match(table: pa.Table) -> pa.Table:
     out = [(part, ROWS, a, b"", b"") for a in table.filter(kinds == ROWS)["a"].to_pylist()]
     rows = table.filter(kinds == POSTINGS)
     keys, nodes, sizes = (np.frombuffer(b"".join(rows[c].to_pylist()), t) for c, t in (("a", np.uint32), ("b", np.int64), ("c", np.uint16)))
+    nodes, leads = nodes.reshape(-1, 2).T
     # Most shingles are in one document alone.
     _, place, many = np.unique(keys, return_inverse=True, return_counts=True)
     keep = many[place] > 1
-    keys, nodes, sizes, many = keys[keep], nodes[keep], sizes[keep].astype(np.int32), many[place[keep]]
+    keys, nodes, leads, sizes, many = keys[keep], nodes[keep], leads[keep], sizes[keep].astype(np.int32), many[place[keep]]
     # Under each shingle by size, and in a random order. The shingles of a part share one, so
     # that a document meets the same few others under all of them.
     order = np.lexsort((mix(nodes.view(U64) * U64(31) + U64(part % ORDERS)), sizes, keys))
-    keys, nodes, sizes, many = keys[order], nodes[order], sizes[order], many[order]
+    keys, nodes, leads, sizes, many = keys[order], nodes[order], leads[order], sizes[order], many[order]
     # Documents of large groups meet their neighbours under some shingles only, about as many
     # for long texts as for short ones.
-    leads = np.exp(sizes * BAND) * (100 - PERCENT) / 100
-    some = (many <= SMALL) | (mix(keys) % np.maximum(1, leads / MEETINGS).astype(U64) == 0)
+    postings = np.exp(sizes * BAND) * (100 - PERCENT) / 100
+    some = (many <= SMALL) | (mix(keys) % np.maximum(1, postings / MEETINGS).astype(U64) == 0)
     all_keys, all_nodes, all_sizes, all_many = keys, nodes, sizes, many
-    keys, nodes, sizes, many = keys[some], nodes[some], sizes[some], many[some]
+    keys, nodes, leads, sizes, many = keys[some], nodes[some], leads[some], sizes[some], many[some]
     pairs = []
     for lag in range(1, SMALL):
-        same = (keys[lag:] == keys[:-lag]) & (sizes[lag:] - sizes[:-lag] <= 4) & ((many[lag:] <= SMALL) | (lag <= 2))
+        same = (keys[lag:] == keys[:-lag]) & (sizes[lag:] - sizes[:-lag] <= 4)
+        # Two documents with the same lead meet under it, and need not under other shingles.
+        same &= np.where(many[lag:] <= SMALL, (leads[lag:] != leads[:-lag]) | (leads[lag:] == 0), lag <= 2)
         a, b = nodes[:-lag][same], nodes[lag:][same]
         pairs.append(np.stack([np.minimum(a, b), np.maximum(a, b), many[lag:][same] <= SMALL]))
     a, b, full = np.concatenate(pairs, 1) if pairs else np.zeros((3, 0), np.int64)
@@ -367,7 +378,7 @@ def near_duplicate_classes(documents: DataFrame, text: str = "text", key: str =
     scratch = Scratch(spark, "jaccard")
     rows = documents.select(F.col(key).alias("_key"), row_hash(F.col(key), F.col(text)).alias("_row"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("_text"))
     size = rows.agg(F.sum(F.length("_text"))).first()[0] or 0
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 8, size // PART_TEXT)
+    parts = max(LEAST_PARTS, size // PART_TEXT)
     partners = marks(sets_with_partners(rows, parts), "_set")
     common = spark.sparkContext.broadcast(common_shingles(rows))
     found = scratch.keep("found", rows.mapInArrow(_deal(common, parts, partners), PACKED).groupBy("part").applyInArrow(_match, PACKED))
