@@ -396,13 +396,14 @@ def near_duplicate_classes(documents: DataFrame, text: str = "text", key: str =
     # Of a large group's pairs the closest few of each text join most copies.
     rank = F.row_number().over(Window.partitionBy("a", "full").orderBy("differing", "b"))
     first = close_pairs.withColumn("rank", rank).filter("full = 1 OR rank <= 4").select("a", "b")
-    links = scratch.keep("links", _verified(rows, vertices, first, scratch, "first"))
+    links = _verified(rows, vertices, first, scratch, "links")
     # Two rounds join most copies. Classes that are still apart cost comparisons, not links.
     edges = components(links.select(F.col("a").alias("u"), F.col("b").alias("v")), scratch, "classes", rounds=2)
     classes = edges.groupBy("u").agg(F.min("v").alias("v"))
 
-    apart = _tiles_apart(_unpacked(found, GROUPS, ["group", "_node", "band"]), nodes, vertices, classes)
-    more = scratch.keep("more", _verified(rows, vertices, apart, scratch, "second"))
+    apart = _tiles_apart(_unpacked(found, GROUPS, ["group", "_node", "band"]), nodes, vertices, classes, scratch)
+    more = _verified(rows, vertices, apart, scratch, "more-links")
+    scratch.drop("found", "vertices", "groups", "groups-apart", "sets-apart")
     classes = components(edges.union(more.select(F.col("a").alias("u"), F.col("b").alias("v"))), scratch, "all-classes")
 
     member = nodes.select("_key", "_row", "_size", "_set", "_node").join(classes.select(F.col("u").alias("_set"), F.col("v").alias("_class")), "_set", "left")
@@ -422,13 +423,16 @@ def row_hash(key, text):
 
 
 def _verified(rows: DataFrame, vertices: DataFrame, pairs: DataFrame, scratch: Scratch, name: str) -> DataFrame:
-    """Those of the pairs (a, b) that link, by their whole texts."""
+    """Those of the pairs (a, b) that link, by their whole texts; written under ``name``."""
     pairs = scratch.keep(f"{name}-pairs", pairs)
     ends = pairs.select(F.explode(F.array("a", "b")).alias("_set")).distinct()
     wanted = scratch.keep(f"{name}-ends", vertices.select("_set", "_row").join(ends, "_set"))
     texts = scratch.keep(f"{name}-texts", _maybe_in(rows.select("_row", "_text"), wanted).join(wanted, "_row").select("_set", "_text"))
     side = lambda n: texts.select(F.col("_set").alias(n), F.col("_text").alias(f"text_{n}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(_linked, "a long, b long").distinct()
+    both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
+    links = scratch.keep(name, both.mapInArrow(_linked, "a long, b long").distinct())
+    scratch.drop(f"{name}-pairs", f"{name}-ends", f"{name}-texts")
+    return links
 
 
 def marks(wanted: DataFrame, column: str):
@@ -460,22 +464,24 @@ def _maybe_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, rows.schema)
 
 
-def _tiles_apart(groups: DataFrame, nodes: DataFrame, vertices: DataFrame, classes: DataFrame) -> DataFrame:
+def _tiles_apart(groups: DataFrame, nodes: DataFrame, vertices: DataFrame, classes: DataFrame, scratch: Scratch) -> DataFrame:
     """Pairs of large groups that are in different classes and may link.
 
     In each group the largest class needs no look inside, so only documents outside of it are
-    compared with all others: tile by tile, where sizes are compatible."""
+    compared with all others: tile by tile, where sizes are compatible. What several steps read
+    is written, which keeps plans short."""
     named = nodes.select("_node", "_set").join(classes.select(F.col("u").alias("_set"), F.col("v").alias("class")), "_set", "left")
     rows = groups.join(named.withColumn("class", F.coalesce("class", "_set")), "_node").groupBy("group", "_set", "class").agg(F.min("band").alias("band"))
+    rows = scratch.keep("groups", rows)
     counts = rows.groupBy("group", "class").agg(F.count("*").alias("count"), F.bit_xor(F.xxhash64("_set", "band")).alias("sets"))
     main = counts.groupBy("group").agg(F.max_by("class", F.struct("count", "class")).alias("main"), F.count("*").alias("classes"), F.sum("count").alias("size"), F.bit_xor("sets").alias("sets"))
     # The shingles of a passage have the same documents; one of them is enough.
     main = main.filter("classes > 1").groupBy("size", "sets").agg(F.min(F.struct("group", "main")).alias("first")).select("first.group", "first.main")
-    rows = rows.join(main, "group")
+    rows = scratch.keep("groups-apart", rows.join(main, "group"))
     firsts = rows.groupBy("_set").agg(F.sort_array(F.collect_set("group")).alias("groups"))
     # Filled up with a number that no group has.
     firsts = firsts.select("_set", F.slice(F.concat("groups", F.array_repeat(F.lit((1 << 63) - 1), FIRST_GROUPS)), 1, FIRST_GROUPS).alias("groups"))
-    rows = rows.join(firsts, "_set").join(vertices.select("_set", "size", "bits"), "_set")
+    rows = scratch.keep("sets-apart", rows.join(firsts, "_set").join(vertices.select("_set", "size", "bits"), "_set"))
 
     def tiles(rows: DataFrame, name: str) -> DataFrame:
         slots = rows.groupBy("group", "band").agg(F.ceil(F.count("*") / TILE).alias("slots"))
