@@ -9,6 +9,7 @@ import tempfile
 import uuid
 
 from sitepulse import jobs
+from sitepulse.operators import loader, ranges
 from sitepulse.sources import store
 from sitepulse.sources.tables import read_table
 
@@ -61,3 +62,14 @@ def test_broadcast_only_below_checked_size(spark):
     assert "BroadcastExchange" in plan(facts.join(small(devices, limit=100), "du_id"))
     # above the limit the frame comes back unhinted and the planner picks the join
     assert small(devices, limit=10) is devices
+
+
+# ---- partitions follow the rows ---------------------------------------------------------
+
+
+def test_tasks_of_the_sample_rollup_stay_small(spark, monkeypatch):
+    monkeypatch.setattr(ranges, "TASK_ROWS", 10)
+    samples = spark.range(400).selectExpr("timestamp_seconds(id * 20) AS ts", "id % 7 AS du_id", "1.5D AS temperature", "2.5D AS voltage", "'f' AS file_name")
+    rolled = loader.rollup_readings(samples)
+    assert rolled.rdd.getNumPartitions() == 41
+    assert rolled.agg({"weight": "sum"}).first()[0] == 400
