@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitepulse.functions.timefn import MINUTE_US, SECOND_US, day_of, ts_lit, utc
-from sitepulse.operators.ranges import resolve_range, select_spectra, small
+from sitepulse.operators.ranges import resolve_range, select_spectra, small, spread
 from sitepulse.sources.tables import time_bounds
 
 CHANNELS = range(4)
@@ -23,6 +23,8 @@ CHANNELS = range(4)
 MIN_FREQUENCY = 0.1
 # Default sample rate used to build a missing frequency axis (unit opaque).
 DEFAULT_RATE = 500.0
+# Seconds of spectrum choices that are prepared together; a spectrum can be in two such slots.
+SLOT_SECONDS = 600
 
 
 def explode_spectra(
@@ -56,6 +58,12 @@ def explode_selected(chosen: DataFrame, frequencies: DataFrame, keep: tuple[str,
     )
 
 
+def axis_positions(spectra: DataFrame, frequencies: DataFrame, times=1) -> int:
+    """Rows that ``explode_selected`` makes when every spectrum counts ``times`` times."""
+    joined = spectra.join(small(frequencies.select("len", "freq")), "len")
+    return joined.agg(F.sum(F.size("freq") * times)).first()[0] or 0
+
+
 def _weighted(k: int):
     p, w = F.col(f"p{k}"), F.col("weight")
     ratio = F.try_divide(F.sum(p * w), F.sum(w))
@@ -104,21 +112,31 @@ def spectrum_snapshots(spectra: DataFrame, frequencies: DataFrame) -> DataFrame:
 
     A table with one row per minute lists the choices that can select a spectrum of that
     minute. Every spectrum meets one such row, however many devices report at once, and
-    takes those choices whose interval holds its own time."""
+    takes those choices whose interval holds its own time. Spectra move whole, to the slots
+    of their choices, and are only there repeated for each choice and frequency."""
     second = F.floor(F.unix_micros("datetime") / SECOND_US)
     minute = F.floor(F.unix_micros("datetime") / MINUTE_US)
     choices = spectra.select(second.alias("_choice")).distinct()
     own = F.floor(F.col("_choice") / 60)
     listed = choices.select("_choice", F.explode(F.sequence(own - 1, own + 1)).alias("_minute"))
-    listed = listed.groupBy("_minute").agg(F.collect_list("_choice").alias("_choices"))
+    listed = listed.groupBy("_minute").agg(F.collect_list("_choice").alias("_listed"))
     away = lambda choice: F.abs(F.unix_micros("datetime") - choice * SECOND_US)
-    # NULL stands for 'All'; the texts are made once the means are taken.
-    chosen = F.concat(F.filter("_choices", lambda c: away(c) <= MINUTE_US), F.array(F.lit(None).cast("bigint")))
-    selected = spectra.withColumn("_minute", minute).join(small(listed), "_minute").withColumn("_choice", F.explode(chosen))
-    rows = explode_selected(selected, frequencies, keep=("_choice",)).filter(F.col("freq") > MIN_FREQUENCY)
-    means = rows.groupBy("_choice", "du_id", "freq").agg(*[_weighted(k) for k in CHANNELS])
-    text = F.coalesce(F.date_format(F.timestamp_seconds("_choice"), "yyyy-MM-dd HH:mm:ss"), F.lit("All"))
-    return means.select(text.alias("time_str"), "du_id", "freq", *[f"chan_{k}" for k in CHANNELS])
+    slot = lambda choice: F.floor(choice / SLOT_SECONDS)
+    near = spectra.withColumn("_minute", minute).join(small(listed), "_minute")
+    near = near.withColumn("_choices", F.filter("_listed", lambda c: away(c) <= MINUTE_US)).drop("_listed", "_minute")
+    size = axis_positions(near, frequencies, F.size("_choices"))
+    slots = near.withColumn("_slot", F.explode(F.array_distinct(F.transform("_choices", slot))))
+    slots = spread(slots, size, "du_id", "_slot")
+    selected = slots.withColumn("_choice", F.explode(F.filter("_choices", lambda c: slot(c) == F.col("_slot"))))
+
+    def means(chosen: DataFrame, *keys: str) -> DataFrame:
+        rows = explode_selected(chosen, frequencies, keep=keys).filter(F.col("freq") > MIN_FREQUENCY)
+        return rows.groupBy(*keys, "du_id", "freq").agg(*[_weighted(k) for k in CHANNELS])
+
+    columns = ["du_id", "freq", *[f"chan_{k}" for k in CHANNELS]]
+    text = F.date_format(F.timestamp_seconds("_choice"), "yyyy-MM-dd HH:mm:ss")
+    everything = means(spectra).select(F.lit("All").alias("time_str"), *columns)
+    return everything.union(means(selected, "_slot", "_choice").select(text.alias("time_str"), *columns))
 
 
 def temperature_corrected_power(

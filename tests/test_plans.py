@@ -8,8 +8,9 @@ import re
 import tempfile
 import uuid
 
+import fixtures as fx
 from sitepulse import jobs
-from sitepulse.operators import loader, ranges
+from sitepulse.operators import loader, ranges, spectra
 from sitepulse.sources import store
 from sitepulse.sources.tables import read_table
 
@@ -73,3 +74,18 @@ def test_tasks_of_the_sample_rollup_stay_small(spark, monkeypatch):
     rolled = loader.rollup_readings(samples)
     assert rolled.rdd.getNumPartitions() == 41
     assert rolled.agg({"weight": "sum"}).first()[0] == 400
+
+
+def _spectra(spark, n):
+    return spark.range(n).selectExpr(
+        "timestamp_seconds(id * 40) AS datetime", "id % 2 AS du_id", "4 AS len", *[f"array(1D, 2D + id, 3D) AS powers_{k}" for k in range(4)], "1 AS weight", "CAST(NULL AS array<bigint>) AS ts_list"
+    )
+
+
+def test_spectra_are_repeated_for_choices_only_after_they_moved(spark, monkeypatch):
+    monkeypatch.setattr(ranges, "TASK_ROWS", 10)
+    found = spectra.spectrum_snapshots(_spectra(spark, 60), fx.frequencies(spark))
+    text = plan(found)
+    assert re.search(r"hashpartitioning\(du_id#\d+L?, _slot#", text) and not re.search(r"hashpartitioning\([^)]*_choice[^)]*freq", text)
+    # Choices at the ends have one neighbour within a minute, all others two.
+    assert found.filter("freq = 10 AND time_str <> 'All'").count() == 2 * 60
