@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitepulse.functions.timefn import col_of
+from sitepulse.operators.ranges import spread
 
 #: Slices per factor e between two values: a slice spans 0.4 % of a value.
 SLICES = 256
@@ -27,10 +28,11 @@ def value_slice(value: str | Column) -> Column:
     return F.when(x == 0, F.lit(0)).when(x > 0, size).otherwise(-size).cast("bigint")
 
 
-def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, ranks: dict[str, Callable[[Column], Column]]) -> DataFrame:
+def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, ranks: dict[str, Callable[[Column], Column]], rows: int | None = None) -> DataFrame:
     """The values of given ranks among all values of each key: ``keys`` and one column for
     each entry of ``ranks``, whose function turns the number of values into the rank wanted
-    (from 1). NULL and NaN are skipped; a key without values has no row. Keys are not NULL."""
+    (from 1). NULL and NaN are skipped; a key without values has no row. Keys are not NULL.
+    Given the number of ``rows``, as many tasks put them in order as they need."""
     keys = list(keys)
     at = F.col(value)
     counted = df.filter(at.isNotNull() & ~F.isnan(at.cast("double"))).groupBy(*keys, at.alias("_value")).agg(F.count("*").alias("_n"))
@@ -45,6 +47,8 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, ranks: dict[
     wanted = slices.filter(F.array_contains(F.array(*holds), True))
     wanted = wanted.select(*keys, "_slice", before.alias("_before"), *[f"_rank_{i}" for i in range(len(ranks))])
     in_slice = Window.partitionBy(*keys, "_slice").orderBy("_value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    if rows is not None:
+        counted = spread(counted, rows, *keys, "_slice")
     placed = counted.join(wanted, [*keys, "_slice"]).withColumn("_last", F.col("_before") + F.sum("_n").over(in_slice))
     found = [
         F.max(F.when((F.col(f"_rank_{i}") > F.col("_last") - F.col("_n")) & (F.col(f"_rank_{i}") <= F.col("_last")), F.col("_value"))).alias(name)
@@ -53,10 +57,10 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, ranks: dict[
     return placed.groupBy(*keys).agg(*found)
 
 
-def exact_medians(df: DataFrame, keys: Sequence[str], value: str, name: str = "median") -> DataFrame:
+def exact_medians(df: DataFrame, keys: Sequence[str], value: str, name: str = "median", rows: int | None = None) -> DataFrame:
     """``keys`` and the median of their values; the mean of the middle two for an even count."""
     middle = {"_low": lambda n: F.floor((n + 1) / 2), "_high": lambda n: F.floor(n / 2) + 1}
-    halves = exact_quantiles(df, keys, value, middle)
+    halves = exact_quantiles(df, keys, value, middle, rows)
     return halves.select(*keys, ((F.col("_low") + F.col("_high")) / 2).alias(name))
 
 

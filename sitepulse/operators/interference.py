@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from sitepulse.functions.quantiles import exact_medians
 from sitepulse.functions.timefn import HOUR_US, bucket_start
-from sitepulse.operators.spectra import CHANNELS, MIN_FREQUENCY, explode_selected
+from sitepulse.operators.ranges import spread
+from sitepulse.operators.spectra import CHANNELS, MIN_FREQUENCY, axis_positions, explode_selected
 
 
 def channel_powers(spectra: DataFrame, frequencies: DataFrame) -> DataFrame:
@@ -27,8 +28,10 @@ def interference_survey(spectra: DataFrame, frequencies: DataFrame, factor: floa
     One device with raised power is a fault of that device; the same frequency raised on
     many devices in one hour comes from outside."""
     place = ["du_id", "channel", "freq"]
-    powers = channel_powers(spectra, frequencies)
-    usual = exact_medians(powers, place, "power", "usual")
+    rows = len(CHANNELS) * axis_positions(spectra, frequencies)
+    # The medians and the hourly maxima both group by place, so powers move there once.
+    powers = spread(channel_powers(spectra, frequencies), rows, *place)
+    usual = exact_medians(powers, place, "power", "usual", rows)
     hourly = powers.groupBy(bucket_start("datetime", HOUR_US).alias("hour"), *place).agg(F.max("power").alias("highest"))
     raised = (F.col("highest") > F.col("usual") * factor).cast("bigint")
     found = hourly.join(usual, place).groupBy("hour", "channel", "freq").agg(F.count("*").alias("n_devices"), F.sum(raised).alias("n_raised"))

@@ -10,7 +10,7 @@ import uuid
 
 import fixtures as fx
 from sitepulse import jobs
-from sitepulse.operators import loader, ranges, spectra
+from sitepulse.operators import interference, loader, ranges, spectra
 from sitepulse.sources import store
 from sitepulse.sources.tables import read_table
 
@@ -89,3 +89,10 @@ def test_spectra_are_repeated_for_choices_only_after_they_moved(spark, monkeypat
     assert re.search(r"hashpartitioning\(du_id#\d+L?, _slot#", text) and not re.search(r"hashpartitioning\([^)]*_choice[^)]*freq", text)
     # Choices at the ends have one neighbour within a minute, all others two.
     assert found.filter("freq = 10 AND time_str <> 'All'").count() == 2 * 60
+
+
+def test_interference_deals_powers_out_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(ranges, "TASK_ROWS", 10)
+    text = plan(interference.interference_survey(_spectra(spark, 60), fx.frequencies(spark)))
+    positions = len(fx.frequencies(spark).filter("len = 4").first().freq)
+    assert re.search(rf"hashpartitioning\(du_id#\d+L?, channel#\d+, freq#\d+, {60 * 4 * positions // 10 + 1}\)", text)
