@@ -231,3 +231,10 @@ def test_empty_tables(spark, documents):
     assert language_model.score_texts(none, F.lit(True)).count() == 0
     assert packing.pack(none, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k").count() == 0
     assert fingerprints.with_next(none, "text", {}).count() == 0
+
+
+def test_bitmaps_of_long_sets_rule_out_pairs_just_below_the_limit():
+    # Sets of 400 numbers, 335 of them shared: similarity 72 %.
+    numbers = jaccard.mix(np.arange(465, dtype=np.uint64))
+    a, b = jaccard.bitmap(numbers[:400]), jaccard.bitmap(numbers[65:])
+    assert not jaccard.close(np.array([400]), np.array([400]), jaccard._differing([a], [b]))[0]
