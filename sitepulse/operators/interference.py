@@ -30,10 +30,12 @@ def interference_survey(spectra: DataFrame, frequencies: DataFrame, factor: floa
     place = ["du_id", "channel", "freq"]
     rows = len(CHANNELS) * axis_positions(spectra, frequencies)
     # The medians and the hourly maxima both group by place, so powers move there once.
-    powers = spread(channel_powers(spectra, frequencies), rows, *place)
+    # Spark deals doubles out again for each grouping and join, but not their exact text.
+    powers = channel_powers(spectra, frequencies).withColumn("freq", F.col("freq").cast("string"))
+    powers = spread(powers, rows, *place)
     usual = exact_medians(powers, place, "power", "usual", rows)
     hourly = powers.groupBy(bucket_start("datetime", HOUR_US).alias("hour"), *place).agg(F.max("power").alias("highest"))
     raised = (F.col("highest") > F.col("usual") * factor).cast("bigint")
     found = hourly.join(usual, place).groupBy("hour", "channel", "freq").agg(F.count("*").alias("n_devices"), F.sum(raised).alias("n_raised"))
     many = (F.col("n_raised") >= 2) & (F.col("n_raised") >= F.col("n_devices") * share)
-    return found.select("hour", F.col("channel").cast("int").alias("channel"), "freq", "n_devices", "n_raised", many.alias("interference"))
+    return found.select("hour", F.col("channel").cast("int").alias("channel"), F.col("freq").cast("double").alias("freq"), "n_devices", "n_raised", many.alias("interference"))
