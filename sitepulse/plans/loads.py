@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from sitepulse.functions.timefn import day_of, utc
 from sitepulse.operators.intake import audit_entries, cleanup_manifest, ledger_import
 from sitepulse.operators.loader import merge_readings, merge_spectra, rollup_readings, trace_power_spectra
-from sitepulse.operators.ranges import small, time_range
+from sitepulse.operators.ranges import small, spread, time_range
 from sitepulse.operators.spectra import frequency_axes
 from sitepulse.operators.uptime import (
     default_refresh_start,
@@ -74,7 +74,10 @@ def merged_days(
     incoming = stage(incoming, f"{staging}/incoming")
     days = incoming.select(day_of("datetime").alias("day"))
     stored = _stored_days(spark, table_path, days, columns).select(*columns)
-    return stage(merge(stored, incoming).select(*columns), f"{staging}/merged")
+    # Both sides are written tables, so counting them reads no rows.
+    rows = stored.count() + incoming.count()
+    merged = merge(spread(stored, rows, *KEY), spread(incoming, rows, *KEY))
+    return stage(merged.select(*columns), f"{staging}/merged")
 
 
 def upsert_days(

@@ -11,6 +11,7 @@ import uuid
 import fixtures as fx
 from sitepulse import jobs
 from sitepulse.operators import interference, loader, ranges, spectra
+from sitepulse.plans import loads
 from sitepulse.sources import store
 from sitepulse.sources.tables import read_table
 
@@ -76,6 +77,19 @@ def test_tasks_of_the_sample_rollup_stay_small(spark, monkeypatch):
     assert rolled.agg({"weight": "sum"}).first()[0] == 400
 
 
+def test_tasks_of_a_load_stay_small(spark, monkeypatch):
+    monkeypatch.setattr(ranges, "TASK_ROWS", 10)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    samples = spark.range(400).selectExpr("timestamp_seconds(id * 60) AS ts", "id % 7 AS du_id", "1.5D AS temperature", "2.5D AS voltage", "'f' AS file_name")
+    store.write_by_day(loader.rollup_readings(samples), f"{folder}/readings", ["datetime", "du_id"])
+    assert len(spark.read.parquet(f"{folder}/readings").inputFiles()) > 30
+    text = []
+    monkeypatch.setattr(loads, "stage", lambda df, path, write=loads.stage: text.append(plan(df)) or write(df, path))
+    loads.load_environment(spark, f"{folder}/readings", samples, f"{folder}/staging")
+    assert len(re.findall(r"hashpartitioning\(datetime#\d+, du_id#\d+L?, 81\)", text[-1])) == 2
+    assert spark.read.parquet(f"{folder}/readings").agg({"weight": "sum"}).first()[0] == 400
+
+
 def _spectra(spark, n):
     return spark.range(n).selectExpr(
         "timestamp_seconds(id * 40) AS datetime", "id % 2 AS du_id", "4 AS len", *[f"array(1D, 2D + id, 3D) AS powers_{k}" for k in range(4)], "1 AS weight", "CAST(NULL AS array<bigint>) AS ts_list"
