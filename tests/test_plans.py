@@ -77,6 +77,13 @@ def test_tasks_of_the_sample_rollup_stay_small(spark, monkeypatch):
     assert rolled.agg({"weight": "sum"}).first()[0] == 400
 
 
+def test_many_samples_are_sent_without_sorting_them(spark, monkeypatch):
+    monkeypatch.setattr(ranges, "TASK_ROWS", 10)
+    for n, parts in ((4000, 200), (40_000, 1001)):
+        samples = spark.range(n).selectExpr("timestamp_seconds(id) AS ts", "id % 7 AS du_id", "1.5D AS temperature", "2.5D AS voltage", "'f' AS file_name")
+        assert re.search(rf"hashpartitioning\(du_id#\d+L?, datetime#\d+, {parts}\)", plan(loader.rollup_readings(samples)))
+
+
 def test_tasks_of_a_load_stay_small(spark, monkeypatch):
     monkeypatch.setattr(ranges, "TASK_ROWS", 10)
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
